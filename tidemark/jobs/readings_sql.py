@@ -208,3 +208,26 @@ SELECT key, count(*) AS count, sum(value)::BIGINT AS sum, max(value) AS max,
        min(t) AS min_t, max(t) AS max_t
 FROM readings GROUP BY key
 """
+
+WINDOW_TEXT_SQL = _READINGS + """
+, w AS (SELECT *, t - (((t % 10) + 10) % 10) AS ws FROM marked),
+s AS (
+  SELECT key, ws, count(*) AS n, sum(value)::BIGINT AS total, max(value) AS mx, list(t ORDER BY t) AS ev
+  FROM w WHERE NOT coalesce(m IS NOT NULL AND ws + 10 <= m - 3, false) GROUP BY key, ws
+)
+SELECT 'WINDOW [' || ws || 's, ' || (ws + 10) || 's) key=' || key || ' count=' || n || ' sum=' || total
+       || ' max=' || mx || ' events=[' || array_to_string(ev, ', ') || ']' AS line
+FROM s
+"""
+
+LATE_DATA_TEXT_SQL = _READINGS + _LATE.format(delay=0) + """
+, s AS (
+  SELECT key, ws, count(*) AS n, sum(value)::BIGINT AS total, max(value) AS mx, list(t ORDER BY t) AS ev
+  FROM w WHERE NOT late GROUP BY key, ws
+)
+SELECT 'WINDOW [' || ws || 's, ' || (ws + 10) || 's) key=' || key || ' count=' || n || ' sum=' || total
+       || ' max=' || mx || ' events=[' || array_to_string(ev, ', ') || ']' AS line
+FROM s
+UNION ALL
+SELECT 'LATE event key=' || key || ' time=' || t || 's value=' || value || ' (side output)' FROM w WHERE late
+"""
