@@ -159,18 +159,22 @@ def sessions_batch(
 # --------------------------------------------------------------------------
 
 
-def replay_sessions(rows: pd.DataFrame, gap: int, delay: int) -> list[tuple]:
+def replay_sessions(
+    rows: pd.DataFrame, gap: int, delay: int, initial: list[list] | None = None
+) -> list[list]:
     """Replay one key's readings in arrival order against the watermark.
 
-    ``rows`` holds ``seq, key, t, value, m`` of readings that can only meet
-    each other (one batch session of one key). A reading proposes
+    ``rows`` holds ``seq, t, value, m`` of one key. A reading proposes
     ``[t, t + gap)``; it merges with every open session it overlaps or
     touches; with none, it starts a new session unless ``t + gap <= m - delay``,
     in which case it is dropped. A session is open while its end is above
-    ``m - delay``. Returns ``(start, end, times, values)`` per session.
+    ``m - delay``; closed sessions never merge again. ``initial`` holds
+    sessions still open before the first row. Returns sessions as
+    ``[start, end, times, sum, max]`` with times ascending.
     """
     rows = rows.sort_values("seq", kind="mergesort")
-    sessions: list[list] = []  # [start, end, times, values, open]
+    # Each session: [start, end, times, sum, max, open]
+    sessions: list[list] = [[s[0], s[1], list(s[2]), s[3], s[4], True] for s in (initial or [])]
     ts = rows["t"].to_numpy()
     vs = rows["value"].to_numpy()
     ms = rows["m"].to_numpy()
@@ -181,24 +185,29 @@ def replay_sessions(rows: pd.DataFrame, gap: int, delay: int) -> list[tuple]:
         limit = None if mnull[i] else int(ms[i]) - delay
         if limit is not None:
             for sess in sessions:
-                if sess[4] and sess[1] <= limit:
-                    sess[4] = False
-        touching = [s for s in sessions if s[4] and s[0] <= t + gap and t <= s[1]]
+                if sess[5] and sess[1] <= limit:
+                    sess[5] = False
+        touching = [x for x in sessions if x[5] and x[0] <= t + gap and t <= x[1]]
         if touching:
-            merged = [min(s[0] for s in touching + [[t]]), max(max(s[1] for s in touching), t + gap),
-                      [], [], True]
-            for s in touching:
-                merged[2].extend(s[2])
-                merged[3].extend(s[3])
-                sessions.remove(s)
-            merged[2].append(t)
-            merged[3].append(v)
+            merged = [
+                min([t] + [x[0] for x in touching]),
+                max([t + gap] + [x[1] for x in touching]),
+                [t],
+                v,
+                v,
+                True,
+            ]
+            for x in touching:
+                merged[2].extend(x[2])
+                merged[3] += x[3]
+                merged[4] = max(merged[4], x[4])
+                sessions.remove(x)
             sessions.append(merged)
         elif limit is not None and t + gap <= limit:
             continue
         else:
-            sessions.append([t, t + gap, [t], [v], True])
-    return [(s[0], s[1], sorted(s[2]), s[3]) for s in sessions]
+            sessions.append([t, t + gap, [t], v, v, True])
+    return [[x[0], x[1], sorted(x[2]), x[3], x[4]] for x in sessions]
 
 
 def sessions_with_watermark(
@@ -248,8 +257,8 @@ def sessions_with_watermark(
     def replay(pdf: pd.DataFrame) -> pd.DataFrame:
         key = pdf["key"].iloc[0]
         out = []
-        for start, end, times, values in replay_sessions(pdf, g, dl):
-            out.append((key, start, end, len(times), int(sum(values)), int(max(values)), times))
+        for start, end, times, total, top in replay_sessions(pdf, g, dl):
+            out.append((key, start, end, len(times), total, top, times))
         return pd.DataFrame(out, columns=WINDOW_COLUMNS)
 
     replayed = (
