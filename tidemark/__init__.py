@@ -9,3 +9,12 @@ same rules run over tables (batch) and over Structured Streaming sources.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run in Python workers (grouped-map and stateful pandas
+# functions) are shipped by value, so executors need no installed copy of
+# this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

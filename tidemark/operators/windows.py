@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import floor_to
+from tidemark.sources.sink import work_dir
 
 WINDOW_COLUMNS = ["key", "window_start", "window_end", "count", "sum", "max", "events"]
 WINDOW_SCHEMA = (
@@ -90,43 +91,44 @@ def session_starts(
     Within a key, rows sorted by time belong to one session while consecutive
     times are at most ``gap`` apart (windows ``[t, t + gap)`` that overlap or
     touch merge). To keep a hot key from landing in one task, time is cut into
-    slices of ``slice_seconds``; each (key, slice) is scanned on its own and
-    two small per-(key, slice) tables carry the previous slice's last time and
-    the last session start across slice borders.
+    slices of ``slice_seconds``. Rows are shuffled once, on (key, slice); each
+    slice finds the session starts inside it, and one small table with a row
+    per (key, slice) carries the previous slice's last time and the last
+    session start across slice borders.
     """
     _check_positive(gap=gap, slice_seconds=slice_seconds)
+    g = F.lit(int(gap))
     s = "_slice"
-    d = df.withColumn(s, F.floor(F.col(time) / F.lit(int(slice_seconds))).cast("long"))
+    t = F.col(time)
+    d = df.withColumn(s, F.floor(t / F.lit(int(slice_seconds))).cast("long"))
     w = Window.partitionBy(key, s).orderBy(time)
-    ws = Window.partitionBy(key).orderBy(s)
-
-    # Pass 1: the previous time of the key, across slice borders.
     d = d.withColumn("_prev", F.lag(time).over(w))
-    last_in_slice = d.groupBy(key, s).agg(F.max(time).alias("_slice_max"))
-    prev_slice = last_in_slice.select(key, s, F.lag("_slice_max").over(ws).alias("_prev_slice_max"))
-    d = d.join(prev_slice, on=[key, s], how="left")
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_slice_max"))
-    d = d.withColumn(
-        "_start_t", F.when(prev.isNull() | (F.col(time) - prev > F.lit(int(gap))), F.col(time))
+    # Per slice: first and last time, and the last start after its first row.
+    summary = d.groupBy(key, s).agg(
+        F.min(time).alias("_first"),
+        F.max(time).alias("_last"),
+        F.max(F.when(F.col("_prev").isNotNull() & (t - F.col("_prev") > g), t)).alias("_inner"),
     )
-
-    # Pass 2: the latest session start at or before each row.
+    ws = Window.partitionBy(key).orderBy(s)
+    prev_last = F.lag("_last").over(ws)
+    summary = summary.select(
+        key, s, "_inner", "_first",
+        (prev_last.isNull() | (F.col("_first") - prev_last > g)).alias("_first_starts"),
+    ).withColumn(
+        "_slice_last_start",
+        F.coalesce("_inner", F.when(F.col("_first_starts"), F.col("_first"))),
+    ).select(
+        key, s, "_first_starts",
+        F.max("_slice_last_start").over(ws.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
+    )
+    d = d.join(summary, on=[key, s], how="left")
+    start_t = F.when(
+        F.col("_prev").isNull(), F.when(F.col("_first_starts"), t)
+    ).otherwise(F.when(t - F.col("_prev") > g, t))
     # A range frame takes in every row with an equal time, so ties agree on
     # their session whatever order the sort gives them.
-    d = d.withColumn(
-        "_local_start",
-        F.max("_start_t").over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
-    )
-    starts = d.groupBy(key, s).agg(F.max("_start_t").alias("_slice_start"))
-    carry = starts.select(
-        key,
-        s,
-        F.max("_slice_start").over(ws.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_start"),
-    )
-    d = d.join(carry, on=[key, s], how="left")
-    return d.select(
-        *df.columns, F.coalesce("_local_start", "_carry_start").alias("session_start")
-    )
+    local = F.max(start_t).over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return d.select(*df.columns, F.coalesce(local, F.col("_carry")).alias("session_start"))
 
 
 def sessions_batch(
@@ -232,6 +234,10 @@ def sessions_with_watermark(
         raise ValueError("delay must be >= 0")
     behind = F.col("m").isNotNull() & (F.col("t") <= F.col("m") - F.lit(int(delay)))
     rows = session_starts(df.withColumn("_behind", behind), gap, slice_seconds=slice_seconds)
+    # Both branches below read these rows; write them once to the session's
+    # checkpoint folder so the watermark and sessions are not computed twice.
+    work_dir(df.sparkSession)
+    rows = rows.checkpoint(eager=True)
     summary = (
         rows.groupBy("key", "session_start")
         .agg(
@@ -255,16 +261,21 @@ def sessions_with_watermark(
     g, dl = int(gap), int(delay)
 
     def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        key = pdf["key"].iloc[0]
         out = []
-        for start, end, times, total, top in replay_sessions(pdf, g, dl):
-            out.append((key, start, end, len(times), total, top, times))
+        for (key, _), rows in pdf.groupby(["key", "session_start"], sort=False):
+            for start, end, times, total, top in replay_sessions(rows, g, dl):
+                out.append((key, start, end, len(times), total, top, times))
         return pd.DataFrame(out, columns=WINDOW_COLUMNS)
 
+    # Sessions to replay are grouped by a hash of (key, session start): one
+    # Python call handles many sessions, and the sessions of a hot key spread
+    # over all groups. Each session stays whole inside one group.
+    groups = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
     replayed = (
         rows.join(to_replay, on=["key", "session_start"], how="left_semi")
         .select("seq", "key", "t", "value", "m", "session_start")
-        .groupBy("key", "session_start")
+        .withColumn("_group", F.pmod(F.xxhash64("key", "session_start"), F.lit(groups)))
+        .groupBy("_group")
         .applyInPandas(replay, WINDOW_SCHEMA)
     )
     return clean_out.unionByName(replayed)
