@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.jobs.common import publish, publish_result
 from tidemark.operators import parse, render, running
 from tidemark.plans.prefix import plan_buckets
-from tidemark.sources.tables import pair_lines
+from tidemark.sources.tables import pair_lines, read_table
 
 
 def pairs_frame(spark: SparkSession, tables: str) -> DataFrame:
@@ -36,7 +36,7 @@ def pair_rejects(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def keyed_running_average_frame(spark: SparkSession, tables: str) -> DataFrame:
-    b = plan_buckets(pair_lines(spark, tables).select("seq"), "seq")
+    b = plan_buckets(read_table(spark, tables, "pair_lines").select("seq"), "seq")
     d = running.running_average(pairs_frame(spark, tables), bucketing=b)
     return d.select("seq", "key", "value", "count", "sum", "avg")
 

@@ -11,7 +11,7 @@ from tidemark.jobs.common import publish, publish_result
 from tidemark.operators import parse, windows
 from tidemark.operators.watermark import closed_before, lag_behind, with_own_max, with_shared_max
 from tidemark.plans.prefix import Bucketing, plan_buckets, running_aggregates
-from tidemark.sources.tables import reading_lines
+from tidemark.sources.tables import read_table, reading_lines
 
 WATERMARK_DELAYS = (0, 1, 3, 10, 30, 60, 300, 900, 3600)
 LAG_BUCKETS = (0, 1, 10, 60, 600, 3600, 86400)
@@ -28,7 +28,7 @@ def readings_frame(spark: SparkSession, tables: str, extra: tuple[str, ...] = ()
 
 def seq_bucketing(spark: SparkSession, tables: str) -> Bucketing:
     """Bucket plan for ``seq``, from the raw table's ``seq`` column alone."""
-    return plan_buckets(reading_lines(spark, tables).select("seq"), "seq")
+    return plan_buckets(read_table(spark, tables, "reading_lines").select("seq"), "seq")
 
 
 def watermarked_frame(

@@ -62,9 +62,9 @@ def scenario_lines(spark: SparkSession, tables: str, req: ScenarioRequest) -> Da
         if batch:
             return render.word_count_lines(W.word_count_final_frame(spark, tables))
         from tidemark.plans.prefix import plan_buckets
-        from tidemark.sources.tables import text_lines
+        from tidemark.sources.tables import read_table
 
-        b = plan_buckets(text_lines(spark, tables).select("doc_id"), "doc_id")
+        b = plan_buckets(read_table(spark, tables, "text_lines").select("doc_id"), "doc_id")
         rolled = running.rolling_count(W.words_frame(spark, tables), "word", ["doc_id", "line_no", "pos"], b)
         return render.word_count_lines(rolled)
     if r.name == "partitioning":

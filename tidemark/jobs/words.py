@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.jobs.common import publish
 from tidemark.operators import parse, render, running
 from tidemark.plans.prefix import plan_buckets
-from tidemark.sources.tables import text_lines
+from tidemark.sources.tables import read_table, text_lines
 
 
 def words_frame(spark: SparkSession, tables: str) -> DataFrame:
@@ -27,7 +27,7 @@ def word_count_final(spark: SparkSession, tables: str) -> DataFrame:
 def word_count_rolling(spark: SparkSession, tables: str) -> DataFrame:
     """Per word occurrence, the word's running total in input order
     (doc_id, line_no, pos)."""
-    b = plan_buckets(text_lines(spark, tables).select("doc_id"), "doc_id")
+    b = plan_buckets(read_table(spark, tables, "text_lines").select("doc_id"), "doc_id")
     d = running.rolling_count(words_frame(spark, tables), "word", ["doc_id", "line_no", "pos"], b)
     return publish(d.select("doc_id", "line_no", "pos", "word", "count"), "word_count_rolling")
 

@@ -161,55 +161,64 @@ def sessions_batch(
 # --------------------------------------------------------------------------
 
 
-def replay_sessions(
-    rows: pd.DataFrame, gap: int, delay: int, initial: list[list] | None = None
+def replay_session_rows(
+    ts: list[int],
+    vs: list[int],
+    ms: list[int | None],
+    gap: int,
+    delay: int,
+    initial: list[list] | None = None,
 ) -> list[list]:
-    """Replay one key's readings in arrival order against the watermark.
-
-    ``rows`` holds ``seq, t, value, m`` of one key. A reading proposes
-    ``[t, t + gap)``; it merges with every open session it overlaps or
-    touches; with none, it starts a new session unless ``t + gap <= m - delay``,
-    in which case it is dropped. A session is open while its end is above
-    ``m - delay``; closed sessions never merge again. ``initial`` holds
-    sessions still open before the first row. Returns sessions as
-    ``[start, end, times, sum, max]`` with times ascending.
+    """Replay one key's readings, given in arrival order, against the watermark.
+
+    ``ts``, ``vs`` and ``ms`` are the readings' times, values and ``m`` (None
+    for the first reading of all). A reading proposes ``[t, t + gap)``; it
+    merges with every open session it overlaps or touches; with none, it
+    starts a new session unless ``t + gap <= m - delay``, in which case it is
+    dropped. A session is open while its end is above ``m - delay``; closed
+    sessions never merge again. ``initial`` holds sessions still open before
+    the first reading, as ``[start, end, times, sum, max]``. Returns the
+    sessions in that form, times ascending.
     """
-    rows = rows.sort_values("seq", kind="mergesort")
-    # Each session: [start, end, times, sum, max, open]
-    sessions: list[list] = [[s[0], s[1], list(s[2]), s[3], s[4], True] for s in (initial or [])]
-    ts = rows["t"].to_numpy()
-    vs = rows["value"].to_numpy()
-    ms = rows["m"].to_numpy()
-    mnull = rows["m"].isna().to_numpy()
-    for i in range(len(rows)):
-        t = int(ts[i])
-        v = int(vs[i])
-        limit = None if mnull[i] else int(ms[i]) - delay
-        if limit is not None:
-            for sess in sessions:
-                if sess[5] and sess[1] <= limit:
-                    sess[5] = False
-        touching = [x for x in sessions if x[5] and x[0] <= t + gap and t <= x[1]]
+    # Each session: [start, end, times, sum, max]; ``closed`` keeps the rest.
+    opened: list[list] = [[s[0], s[1], list(s[2]), s[3], s[4]] for s in (initial or [])]
+    closed: list[list] = []
+    for t, v, m in zip(ts, vs, ms):
+        limit = None if m is None else m - delay
+        if limit is not None and opened:
+            still = []
+            for sess in opened:
+                (still if sess[1] > limit else closed).append(sess)
+            opened = still
+        touching = [x for x in opened if x[0] <= t + gap and t <= x[1]]
         if touching:
-            merged = [
-                min([t] + [x[0] for x in touching]),
-                max([t + gap] + [x[1] for x in touching]),
-                [t],
-                v,
-                v,
-                True,
-            ]
+            merged = [t, t + gap, [t], v, v]
             for x in touching:
+                merged[0] = min(merged[0], x[0])
+                merged[1] = max(merged[1], x[1])
                 merged[2].extend(x[2])
                 merged[3] += x[3]
                 merged[4] = max(merged[4], x[4])
-                sessions.remove(x)
-            sessions.append(merged)
+                opened.remove(x)
+            opened.append(merged)
         elif limit is not None and t + gap <= limit:
             continue
         else:
-            sessions.append([t, t + gap, [t], v, v, True])
-    return [[x[0], x[1], sorted(x[2]), x[3], x[4]] for x in sessions]
+            opened.append([t, t + gap, [t], v, v])
+    return [[x[0], x[1], sorted(x[2]), x[3], x[4]] for x in closed + opened]
+
+
+def replay_sessions(
+    rows: pd.DataFrame, gap: int, delay: int, initial: list[list] | None = None
+) -> list[list]:
+    """:func:`replay_session_rows` over a pandas frame of ``seq, t, value, m``
+    (any row order)."""
+    rows = rows.sort_values("seq", kind="mergesort")
+    ms = [None if pd.isna(m) else int(m) for m in rows["m"].tolist()]
+    return replay_session_rows(
+        [int(t) for t in rows["t"].tolist()], [int(v) for v in rows["value"].tolist()], ms,
+        gap, delay, initial,
+    )
 
 
 def sessions_with_watermark(
@@ -261,10 +270,23 @@ def sessions_with_watermark(
     g, dl = int(gap), int(delay)
 
     def replay(pdf: pd.DataFrame) -> pd.DataFrame:
+        # One pass over the group sorted by (key, session start, seq); each
+        # batch session is replayed on its own.
+        pdf = pdf.sort_values(["key", "session_start", "seq"], kind="mergesort")
+        keys = pdf["key"].tolist()
+        starts = pdf["session_start"].tolist()
+        ts = [int(x) for x in pdf["t"].tolist()]
+        vs = [int(x) for x in pdf["value"].tolist()]
+        ms = [None if pd.isna(x) else int(x) for x in pdf["m"].tolist()]
         out = []
-        for (key, _), rows in pdf.groupby(["key", "session_start"], sort=False):
-            for start, end, times, total, top in replay_sessions(rows, g, dl):
-                out.append((key, start, end, len(times), total, top, times))
+        i, n = 0, len(keys)
+        while i < n:
+            j = i
+            while j < n and keys[j] == keys[i] and starts[j] == starts[i]:
+                j += 1
+            for start, end, times, total, top in replay_session_rows(ts[i:j], vs[i:j], ms[i:j], g, dl):
+                out.append((keys[i], start, end, len(times), total, top, times))
+            i = j
         return pd.DataFrame(out, columns=WINDOW_COLUMNS)
 
     # Sessions to replay are grouped by a hash of (key, session start): one
