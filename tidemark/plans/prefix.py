@@ -54,8 +54,18 @@ def plan_buckets(
     rows per bucket bounded.
     """
     row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(order).alias("n")).first()
-    lo, hi, n = row["lo"], row["hi"], row["n"]
-    if lo is None or n == 0:
+    return buckets_from_stats(row["lo"], row["hi"], row["n"], rows_per_bucket, max_buckets)
+
+
+def buckets_from_stats(
+    lo: int | None,
+    hi: int | None,
+    n: int,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    max_buckets: int = DEFAULT_MAX_BUCKETS,
+) -> Bucketing:
+    """Bucket width from the order column's min, max and row count."""
+    if lo is None or not n:
         return Bucketing(0, 1)
     span = int(hi) - int(lo) + 1
     by_rows = math.ceil(span * rows_per_bucket / max(int(n), 1))

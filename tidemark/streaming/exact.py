@@ -29,8 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import parse, windows
 from tidemark.operators.watermark import closed_before, with_shared_max
-from tidemark.plans.prefix import plan_buckets
-from tidemark.streaming.state import VersionedTable, list_children
+from tidemark.plans.prefix import buckets_from_stats
+from tidemark.streaming.state import VersionedTable, VersionedValue, list_children
 
 OUTPUT_SCHEMA = (
     "kind STRING, key STRING, window_start BIGINT, window_end BIGINT, count BIGINT, sum BIGINT, "
@@ -86,7 +86,7 @@ class EventTimeStream:
         self.root = root.rstrip("/")
         self.kind, self.size, self.slide, self.gap, self.delay = kind, size, slide or size, gap, delay
         self.emit_late = emit_late
-        self.meta = VersionedTable(spark, f"{self.root}/state/meta", "max_t BIGINT")
+        self.meta = VersionedValue(spark, f"{self.root}/state/meta")
         self.open = VersionedTable(spark, f"{self.root}/state/open", windows.WINDOW_SCHEMA)
         self.output = f"{self.root}/output"
         self.checkpoint = f"{self.root}/checkpoint"
@@ -95,10 +95,7 @@ class EventTimeStream:
 
     def _carried(self, batch_id: int):
         prev = self.meta.latest_before(batch_id)
-        max_t = None
-        if prev is not None:
-            row = self.meta.read(prev).first()
-            max_t = None if row is None else row["max_t"]
+        max_t = None if prev is None else self.meta.read(prev)["max_t"]
         return max_t, self.open.read(prev)
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
@@ -107,10 +104,14 @@ class EventTimeStream:
         readings = parse.readings(lines).persist()
         self._cached = [readings]
         try:
-            batch_max = readings.agg(F.max("t")).first()[0]
-            maxes = [x for x in (prev_max, batch_max) if x is not None]
+            st = readings.agg(
+                F.max("t").alias("t"), F.min("seq").alias("lo"), F.max("seq").alias("hi"),
+                F.count(F.lit(1)).alias("n"),
+            ).first()
+            maxes = [x for x in (prev_max, st["t"]) if x is not None]
             new_max = max(maxes) if maxes else None
-            marked = with_shared_max(readings, bucketing=plan_buckets(readings, "seq"))
+            bucketing = buckets_from_stats(st["lo"], st["hi"], st["n"])
+            marked = with_shared_max(readings, bucketing=bucketing)
             if prev_max is not None:
                 marked = marked.withColumn("m", F.greatest("m", F.lit(int(prev_max))))
             if self.kind == "session":
@@ -123,9 +124,8 @@ class EventTimeStream:
                 out = out.unionByName(_late_output(late))
             out.write.mode("overwrite").parquet(f"{self.output}/batch={batch_id:012d}")
             self.open.write(still_open, batch_id)
-            self.meta.write(
-                self.spark.createDataFrame([(new_max,)], "max_t BIGINT"), batch_id
-            )
+            # Written last: marks the batch's state complete.
+            self.meta.write({"max_t": new_max}, batch_id)
         finally:
             for df in self._cached:
                 df.unpersist()
@@ -146,7 +146,10 @@ class EventTimeStream:
                 F.sort_array(F.flatten(F.collect_list("events"))).alias("events"),
             )
             .select(*windows.WINDOW_COLUMNS)
+            .persist()
         )
+        # Read twice below (emitted part and carried part): computed once.
+        self._cached.append(merged)
         done = self._done(F.col("window_end"), new_max)
         late = assigned.where(F.col("_late")).select("seq", "key", "t", "value")
         return merged.where(done), merged.where(~done), late
@@ -189,7 +192,7 @@ class EventTimeStream:
 
     def flush(self) -> None:
         """End of input: emit every window (session) still open."""
-        last = self.open.latest()
+        last = self.meta.latest()
         if last is None:
             return
         _as_output(self.open.read(last)).write.mode("overwrite").parquet(

@@ -8,6 +8,8 @@ result and overwrites the same files.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 _PREFIX = "v="
@@ -64,3 +66,53 @@ class VersionedTable:
 
     def write(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(self.path(version))
+
+
+class VersionedValue:
+    """A small JSON value per micro-batch id, written without a Spark job.
+
+    Written last in a batch, so its presence marks the batch complete.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def path(self, version: int) -> str:
+        return f"{self.root}/{_PREFIX}{int(version):012d}.json"
+
+    def versions(self) -> list[int]:
+        out = []
+        for name in list_children(self.spark, self.root):
+            if name.startswith(_PREFIX) and name.endswith(".json"):
+                out.append(int(name[len(_PREFIX):-5]))
+        return sorted(out)
+
+    def latest_before(self, version: int) -> int | None:
+        older = [v for v in self.versions() if v < version]
+        return older[-1] if older else None
+
+    def latest(self) -> int | None:
+        v = self.versions()
+        return v[-1] if v else None
+
+    def read(self, version: int | None):
+        if version is None:
+            return None
+        fs, p = _fs(self.spark, self.path(version))
+        stream = fs.open(p)
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+            )
+            return json.loads(reader.readLine())
+        finally:
+            stream.close()
+
+    def write(self, value, version: int) -> None:
+        fs, p = _fs(self.spark, self.path(version))
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray(json.dumps(value).encode("utf-8")))
+        finally:
+            out.close()
