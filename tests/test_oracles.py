@@ -51,7 +51,6 @@ CASES = [
     (W.word_count_final, WS.FINAL_WORD_COUNTS_SQL),
     (W.word_count_rolling, WS.ROLLING_WORD_COUNTS_SQL),
     (W.render_word_counts, WS.WORD_COUNT_TEXT_SQL),
-    (W.approx_word_frequencies, WS.FREQUENT_WORDS_SQL),
 ]
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.jobs.common import publish
-from tidemark.operators import parse, render, running
+from tidemark.operators import parse, render, running, sketches
 from tidemark.plans.prefix import plan_buckets
 from tidemark.sources.tables import read_table, text_lines
 
@@ -38,14 +38,14 @@ def render_word_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_word_frequencies(spark: SparkSession, tables: str, threshold: float = 0.001) -> DataFrame:
-    """Words whose share of all words is at least ``threshold``.
+    """Frequent words with estimated counts, in bounded memory.
 
-    Counts are map-side combined per partition and merged by a hash
-    aggregate that spills to disk, so memory per task stays bounded however
-    many distinct words there are; only words reaching ``threshold * N`` are
-    kept. The counts are exact, well inside the allowed error.
+    Per-partition Misra-Gries summaries of ``ceil(10 / threshold)`` counters
+    are merged by a grouped sum: every word with at least ``threshold`` of all
+    words is kept, and each estimate is within a tenth of ``threshold * N``.
     """
-    counts = word_count_final_frame(spark, tables)
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    out = counts.where(F.col("count") >= F.lit(float(threshold) * total))
-    return publish(out, "approx_word_frequencies")
+    found, summaries = sketches.frequent_items(words_frame(spark, tables), "word", threshold)
+    try:
+        return publish(found.select(F.col("item").alias("word"), "count"), "approx_word_frequencies")
+    finally:
+        summaries.unpersist()

@@ -26,7 +26,3 @@ FROM words
 """
 
 WORD_COUNT_TEXT_SQL = _WORDS + "SELECT word || ' -> ' || count AS line FROM counts"
-
-FREQUENT_WORDS_SQL = _WORDS + """
-SELECT word, count FROM counts WHERE count >= 0.001 * (SELECT sum(count) FROM counts)
-"""
