@@ -11,8 +11,9 @@ buckets of about ``rows_per_bucket`` rows:
    combine over buckets: the carry from all earlier buckets;
 3. the carry is joined back and combined with the local value.
 
-Step 1 shuffles the rows once on (key, bucket); the join in step 3 reuses that
-partitioning, so only the small carry table moves again. Without a key the
+Step 1 shuffles the rows once on (key, bucket); step 2 aggregates the same
+shuffled rows and the join in step 3 reuses that partitioning, so only the
+small carry table moves again. Without a key the
 carry table has one row per bucket, at most ``max_buckets`` rows, and is
 broadcast. A hot key is split into as many tasks as it has buckets.
 """
@@ -111,18 +112,24 @@ def running_aggregates(
     d = df.withColumn(b, bucketing.column(order[0]))
     keys = [*partition_by, b]
     w = Window.partitionBy(*keys).orderBy(*order)
-    frame = w.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
+    incl = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    frame = w.rowsBetween(Window.unboundedPreceding, -1) if exclusive else incl
+    cols = {name: (F.col(c) if isinstance(c, str) else c) for name, (_, c) in aggs.items()}
     local = d.select(
         "*",
-        *[
-            _LOCAL[op](F.col(c) if isinstance(c, str) else c).over(frame).alias(f"_local_{name}")
-            for name, (op, c) in aggs.items()
-        ],
+        *[_LOCAL[op](cols[name]).over(frame).alias(f"_local_{name}") for name, (op, _) in aggs.items()],
+        *[_LOCAL[op](cols[name]).over(incl).alias(f"_incl_{name}") for name, (op, _) in aggs.items()],
     )
-    totals = d.groupBy(*keys).agg(
+    # Bucket totals are read off the inclusive running values of the same
+    # window, so both branches start from one shuffle of the rows (Spark
+    # reuses the exchange) and the input is read and prepared once.
+    last = F.struct(*[F.col(c) for c in order])
+    totals = local.groupBy(*keys).agg(
         *[
-            _LOCAL[op](F.col(c) if isinstance(c, str) else c).alias(f"_total_{name}")
-            for name, (op, c) in aggs.items()
+            (F.max_by(f"_incl_{name}", last) if op == "sum" else _CARRY[op](f"_incl_{name}")).alias(
+                f"_total_{name}"
+            )
+            for name, (op, _) in aggs.items()
         ]
     )
     wb = Window.partitionBy(*partition_by).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
