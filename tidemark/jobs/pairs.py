@@ -12,12 +12,12 @@ from tidemark.sources.tables import pair_lines, read_table
 
 
 def pairs_frame(spark: SparkSession, tables: str) -> DataFrame:
-    return parse.pairs(pair_lines(spark, tables))
+    return parse.pairs(pair_lines(spark, tables, ("seq", "line")))
 
 
 def ingest_pairs(spark: SparkSession, tables: str, out: str | None = None):
     """Write typed pairs and the quarantine of rejected lines."""
-    classified = parse.classify_pairs(pair_lines(spark, tables))
+    classified = parse.classify_pairs(pair_lines(spark, tables, ("seq", "line")))
     good = classified.where(F.col("reason").isNull()).select(*parse.PAIR_COLUMNS)
     bad = classified.where(F.col("reason").isNotNull()).select(*parse.REJECT_COLUMNS)
     r1 = publish_result(good, "pairs", None if out is None else f"{out}/pairs")

@@ -22,7 +22,8 @@ LAG_BUCKETS = (0, 1, 10, 60, 600, 3600, 86400)
 
 def readings_frame(spark: SparkSession, tables: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Typed readings ``seq, key, t, value`` (plus raw columns in ``extra``)."""
-    parsed = parse.classify_readings(reading_lines(spark, tables))
+    cols = ("seq", "line", *[c for c in extra if c not in ("seq", "line")])
+    parsed = parse.classify_readings(reading_lines(spark, tables, cols))
     return parsed.where(F.col("reason").isNull()).select(*parse.READING_COLUMNS, *extra)
 
 
@@ -50,7 +51,7 @@ def ingest_readings(spark: SparkSession, tables: str, out: str | None = None):
     """Write typed readings and the quarantine of rejected lines.
 
     Returns ``(readings_result, rejects_result)`` sink results."""
-    classified = parse.classify_readings(reading_lines(spark, tables))
+    classified = parse.classify_readings(reading_lines(spark, tables, ("seq", "line")))
     good = classified.where(F.col("reason").isNull()).select(*parse.READING_COLUMNS)
     bad = classified.where(F.col("reason").isNotNull()).select(*parse.REJECT_COLUMNS)
     r1 = publish_result(good, "readings", None if out is None else f"{out}/readings")
@@ -70,7 +71,7 @@ def reading_rejects(spark: SparkSession, tables: str) -> DataFrame:
 
 def parse_quality_by_hour(spark: SparkSession, tables: str) -> DataFrame:
     """Per arrival hour (UTC) and outcome ('ok' or the reject reason): lines."""
-    c = parse.classify_readings(reading_lines(spark, tables))
+    c = parse.classify_readings(reading_lines(spark, tables, ("received_at", "line")))
     out = c.groupBy(
         hour_of("received_at").alias("hour"), F.coalesce("reason", F.lit("ok")).alias("outcome")
     ).agg(F.count(F.lit(1)).alias("lines"))

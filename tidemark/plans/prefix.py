@@ -11,11 +11,16 @@ buckets of about ``rows_per_bucket`` rows:
    combine over buckets: the carry from all earlier buckets;
 3. the carry is joined back and combined with the local value.
 
-Step 1 shuffles the rows once on (key, bucket); step 2 aggregates the same
-shuffled rows and the join in step 3 reuses that partitioning, so only the
-small carry table moves again. Without a key the
-carry table has one row per bucket, at most ``max_buckets`` rows, and is
-broadcast. A hot key is split into as many tasks as it has buckets.
+Step 1 shuffles the rows once on (key, bucket). Step 2 is a plain grouped
+aggregate of the same input, combined map-side, so only one row per (key,
+bucket) and input partition is shuffled for it. Without a key the carry table
+has one row per bucket, at most ``max_buckets`` rows, and is broadcast. A hot
+key is split into as many tasks as it has buckets.
+
+Bucket widths come from the order column's range and row count: buckets hold
+about ``rows / (4 * parallelism)`` rows, at least ``MIN_ROWS_PER_BUCKET`` and
+at most ``DEFAULT_ROWS_PER_BUCKET``, and there are never more than
+``max_buckets`` of them.
 """
 
 from __future__ import annotations
@@ -27,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+MIN_ROWS_PER_BUCKET = 20_000
 DEFAULT_MAX_BUCKETS = 100_000
 
 
@@ -45,19 +51,28 @@ class Bucketing:
 def plan_buckets(
     df: DataFrame,
     order: str,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
     max_buckets: int = DEFAULT_MAX_BUCKETS,
 ) -> Bucketing:
     """Choose a bucket width for ``order`` from its min, max and row count.
 
     One small aggregate over the single column (partial aggregation, no
     shuffle of rows). The width keeps both the bucket count and the expected
-    rows per bucket bounded.
+    rows per bucket bounded. Without ``rows_per_bucket`` the size follows the
+    session's parallelism (see the module notes).
     """
     row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(order).alias("n")).first()
+    if rows_per_bucket is None:
+        rows_per_bucket = bucket_rows_for(row["n"] or 0, df.sparkSession.sparkContext.defaultParallelism)
     return buckets_from_stats(row["lo"], row["hi"], row["n"], rows_per_bucket, max_buckets)
 
 
+def bucket_rows_for(rows: int, parallelism: int) -> int:
+    """Rows per bucket for ``rows`` rows on ``parallelism`` task slots."""
+    target = math.ceil(rows / max(4 * int(parallelism), 1))
+    return min(DEFAULT_ROWS_PER_BUCKET, max(MIN_ROWS_PER_BUCKET, target))
+
+
 def buckets_from_stats(
     lo: int | None,
     hi: int | None,
@@ -118,19 +133,11 @@ def running_aggregates(
     local = d.select(
         "*",
         *[_LOCAL[op](cols[name]).over(frame).alias(f"_local_{name}") for name, (op, _) in aggs.items()],
-        *[_LOCAL[op](cols[name]).over(incl).alias(f"_incl_{name}") for name, (op, _) in aggs.items()],
     )
-    # Bucket totals are read off the inclusive running values of the same
-    # window, so both branches start from one shuffle of the rows (Spark
-    # reuses the exchange) and the input is read and prepared once.
-    last = F.struct(*[F.col(c) for c in order])
-    totals = local.groupBy(*keys).agg(
-        *[
-            (F.max_by(f"_incl_{name}", last) if op == "sum" else _CARRY[op](f"_incl_{name}")).alias(
-                f"_total_{name}"
-            )
-            for name, (op, _) in aggs.items()
-        ]
+    # Bucket totals: a grouped aggregate of the input, combined map-side, so
+    # only partial totals are shuffled for them.
+    totals = d.groupBy(*keys).agg(
+        *[_LOCAL[op](cols[name]).alias(f"_total_{name}") for name, (op, _) in aggs.items()]
     )
     wb = Window.partitionBy(*partition_by).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(

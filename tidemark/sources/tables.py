@@ -28,12 +28,23 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables, name))
 
 
-def reading_lines(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "reading_lines").select("seq", "received_at", "line")
+ARRIVAL_COLUMNS = ("seq", "received_at", "line")
 
 
-def pair_lines(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "pair_lines").select("seq", "received_at", "line")
+def reading_lines(
+    spark: SparkSession, tables: str, columns: tuple[str, ...] = ARRIVAL_COLUMNS
+) -> DataFrame:
+    """``reading_lines`` restricted to ``columns``. The parsers carry every
+    input column through one struct, which Catalyst cannot prune, so jobs
+    name the columns they use here and the scan reads no others."""
+    return read_table(spark, tables, "reading_lines").select(*columns)
+
+
+def pair_lines(
+    spark: SparkSession, tables: str, columns: tuple[str, ...] = ARRIVAL_COLUMNS
+) -> DataFrame:
+    """``pair_lines`` restricted to ``columns`` (see :func:`reading_lines`)."""
+    return read_table(spark, tables, "pair_lines").select(*columns)
 
 
 def token_lines(spark: SparkSession, tables: str) -> DataFrame:
