@@ -34,6 +34,7 @@ CASES = [
     (R.late_rate_by_hour, RS.LATE_RATE_BY_HOUR_SQL),
     (R.shared_watermark_cost, RS.SHARED_VS_OWN_WATERMARK_SQL),
     (R.watermark_delay_sweep, RS.WATERMARK_DELAY_SWEEP_SQL),
+    (R.sliding_delay_sweep, RS.SLIDING_DELAY_SWEEP_SQL),
     (R.delay_recommendation, RS.DELAY_RECOMMENDATION_SQL),
     (R.lateness_histogram, RS.LATENESS_HISTOGRAM_SQL),
     (R.reading_key_totals, RS.READING_KEY_TOTALS_SQL),

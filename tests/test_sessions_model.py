@@ -68,3 +68,46 @@ def test_sf_tables_match_model(spark, data_dir):
                    for r in R.parse_readings(spark, folder).collect())
     readings = [(k, t, v) for _, k, t, v in typed]
     assert _job(spark, folder, 7, 3) == model_sessions(readings, 7, 3)
+
+
+def model_late_sessions(readings, gap, delay):
+    """Per key: readings, kept, dropped, sessions, overlapping sessions."""
+    sessions = model_sessions(readings, gap, delay)
+    out = {}
+    for key, _, _ in readings:
+        out.setdefault(key, [0, 0, 0, 0, 0])[0] += 1
+    by_key = {}
+    for key, start, end, count, *_ in sessions:
+        by_key.setdefault(key, []).append((start, end, count))
+    for key, ss in by_key.items():
+        row = out[key]
+        row[1] = sum(c for _, _, c in ss)
+        row[3] = len(ss)
+        ss.sort()
+        # A session overlaps or touches one that starts no later (earlier in
+        # (start, end) order): brute force over all earlier sessions.
+        row[4] = sum(1 for i, (s0, _, _) in enumerate(ss) if any(s0 <= e for _, e, _ in ss[:i]))
+    for row in out.values():
+        row[2] = row[0] - row[1]
+    return sorted((k, *v) for k, v in out.items())
+
+
+def test_late_sessions_by_key_match_model(spark, scratch_dir, data_dir):
+    rnd = random.Random(11)
+    readings = []
+    clock = 0
+    for _ in range(500):
+        clock += rnd.choice([0, 1, 2, 3, 6, 10])
+        t = clock - rnd.choice([0, 0, 0, 2, 9, 20, 60])
+        readings.append((rnd.choice(["a", "a", "b", "B", ""]), t, rnd.randint(-3, 9)))
+    write_lines(spark, scratch_dir, "reading_lines", readings_lines(readings))
+    for gap, delay in ((7, 3), (7, 0), (3, 10)):
+        got = sorted(tuple(r) for r in R.late_sessions_by_key(spark, scratch_dir, gap, delay).collect())
+        want = model_late_sessions(readings, gap, delay)
+        assert got == want, (gap, delay)
+        assert any(r[2] > 0 for r in want) and any(r[5] > 0 for r in want)
+    folder = os.path.join(data_dir, "sf0.001")
+    typed = sorted((r["seq"], r["key"], r["t"], r["value"])
+                   for r in R.parse_readings(spark, folder).collect())
+    got = sorted(tuple(r) for r in R.late_sessions_by_key(spark, folder).collect())
+    assert got == model_late_sessions([(k, t, v) for _, k, t, v in typed], 7, 3)

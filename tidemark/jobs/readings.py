@@ -3,7 +3,7 @@ sliding and session windows, and reports on late data."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import floor_to, hour_of
@@ -11,6 +11,7 @@ from tidemark.jobs.common import publish, publish_result
 from tidemark.operators import parse, windows
 from tidemark.operators.watermark import closed_before, lag_behind, with_own_max, with_shared_max
 from tidemark.plans.prefix import Bucketing, plan_buckets, running_aggregates
+from tidemark.sources.sink import work_dir
 from tidemark.sources.tables import read_table, reading_lines
 
 WATERMARK_DELAYS = (0, 1, 3, 10, 30, 60, 300, 900, 3600)
@@ -168,6 +169,45 @@ def session_stats_by_key(spark: SparkSession, tables: str, gap: int = 7) -> Data
     return publish(out, "session_stats_by_key")
 
 
+def late_sessions_by_key(spark: SparkSession, tables: str, gap: int = 7, delay: int = 3) -> DataFrame:
+    """Per key, what the shared watermark does to session windows.
+
+    ``readings`` parsed, ``kept`` in some session, ``dropped`` (proposed a
+    window that was already closed and touched no open session), ``sessions``
+    emitted, and ``overlapping_sessions``: sessions that overlap or touch a
+    session of the same key starting no later. Batch sessions never do; an
+    overlap means a reading arrived after the session it belongs to had
+    closed, and started a new one beside it.
+
+    Overlaps are found with a running maximum of earlier sessions' ends per
+    key, computed as a two-level prefix scan so a key with very many
+    sessions is spread over several tasks.
+    """
+    work_dir(spark)
+    sess = windows.sessions_with_watermark(watermarked_frame(spark, tables), gap, delay)
+    sess = sess.select("key", "window_start", "window_end", "count").checkpoint(eager=True)
+    flagged = running_aggregates(
+        sess, {"prev_end": ("max", "window_end")}, ["window_start", "window_end"],
+        plan_buckets(sess, "window_start"), partition_by=("key",), exclusive=True,
+    )
+    overlap = F.col("prev_end").isNotNull() & (F.col("window_start") <= F.col("prev_end"))
+    per_key = flagged.groupBy("key").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("count").alias("kept"),
+        F.count(F.when(overlap, 1)).alias("overlapping_sessions"),
+    )
+    totals = readings_frame(spark, tables).groupBy("key").agg(F.count(F.lit(1)).alias("readings"))
+    out = totals.join(per_key, "key", "left").select(
+        "key",
+        "readings",
+        F.coalesce("kept", F.lit(0)).cast("long").alias("kept"),
+        (F.col("readings") - F.coalesce("kept", F.lit(0))).cast("long").alias("dropped"),
+        F.coalesce("sessions", F.lit(0)).cast("long").alias("sessions"),
+        F.coalesce("overlapping_sessions", F.lit(0)).cast("long").alias("overlapping_sessions"),
+    )
+    return publish(out, "late_sessions_by_key")
+
+
 # ------------------------------------------------------------------ late data
 
 
@@ -297,6 +337,72 @@ def watermark_delay_sweep(
     return publish(out, "watermark_delay_sweep")
 
 
+def sliding_delay_sweep(
+    spark: SparkSession,
+    tables: str,
+    delays: tuple[int, ...] = WATERMARK_DELAYS,
+    size: int = 20,
+    slide: int = 10,
+) -> DataFrame:
+    """For each candidate delay, what sliding windows would leave out.
+
+    Lateness is judged per window: a reading is left out of the window
+    ending at ``e`` when ``e <= m - delay``, and may still count in a later
+    window. Per delay: readings, (reading, window) rows, the rows left out,
+    readings left out of at least one window and readings left out of all.
+
+    A reading's windows end at ``e_min, e_min + slide, ..., e_max``, so the
+    number it misses is ``floor((m - delay - e_min) / slide) + 1`` clamped to
+    ``[0, windows]``: no (reading, window) rows are generated, and all delays
+    are conditional sums over one scan, combined map-side.
+    """
+    windows._check_positive(size=size, slide=slide)
+    delays = tuple(sorted({int(x) for x in delays}))
+    if any(x < 0 for x in delays):
+        raise ValueError("delays must be >= 0")
+    d = watermarked_frame(spark, tables)
+    t, m = F.col("t"), F.col("m")
+    first_start = floor_to(t - F.lit(int(size)), slide) + F.lit(int(slide))
+    last_start = floor_to("t", slide)
+    d = d.select(
+        m,
+        (first_start + F.lit(int(size))).alias("e_min"),
+        (last_start + F.lit(int(size))).alias("e_max"),
+        ((last_start - first_start) / F.lit(int(slide)) + F.lit(1)).cast("long").alias("k"),
+    )
+
+    def missed(delay: int) -> Column:
+        n = F.floor((m - F.lit(delay) - F.col("e_min")) / F.lit(int(slide))).cast("long") + F.lit(1)
+        return F.coalesce(F.least(F.greatest(n, F.lit(0)), F.col("k")), F.lit(0))
+
+    aggs = [F.count(F.lit(1)).alias("readings"), F.sum("k").alias("window_rows")]
+    for i, x in enumerate(delays):
+        aggs += [
+            F.sum(missed(x)).alias(f"rows_{i}"),
+            F.count(F.when(F.col("e_min") <= m - F.lit(x), 1)).alias(f"some_{i}"),
+            F.count(F.when(F.col("e_max") <= m - F.lit(x), 1)).alias(f"all_{i}"),
+        ]
+    counts = d.agg(*aggs)
+    stack = F.explode(
+        F.array(*[
+            F.struct(
+                F.lit(x).cast("long").alias("delay"),
+                F.col(f"rows_{i}").alias("late_window_rows"),
+                F.col(f"some_{i}").alias("readings_late_somewhere"),
+                F.col(f"all_{i}").alias("readings_late_everywhere"),
+            )
+            for i, x in enumerate(delays)
+        ])
+    ).alias("x")
+    out = counts.select("readings", "window_rows", stack).select(
+        "x.delay", "readings", "window_rows",
+        F.coalesce("x.late_window_rows", F.lit(0)).cast("long").alias("late_window_rows"),
+        "x.readings_late_somewhere", "x.readings_late_everywhere",
+        (F.coalesce("x.late_window_rows", F.lit(0)) / F.col("window_rows")).alias("late_fraction"),
+    )
+    return publish(out, "sliding_delay_sweep")
+
+
 def delay_recommendation(
     spark: SparkSession, tables: str, target: float = 0.01, size: int = 10
 ) -> DataFrame:

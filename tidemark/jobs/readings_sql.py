@@ -181,6 +181,26 @@ FROM w, (SELECT unnest([0, 1, 3, 10, 30, 60, 300, 900, 3600]) AS delay) d
 GROUP BY d.delay
 """
 
+SLIDING_DELAY_SWEEP_SQL = _READINGS + _SLIDING + """
+, delays AS (SELECT unnest([0, 1, 3, 10, 30, 60, 300, 900, 3600]) AS delay)
+, per_reading AS (
+  SELECT seq, any_value(m) AS m, min(ws) + 20 AS e_min, max(ws) + 20 AS e_max, count(*) AS k
+  FROM w GROUP BY seq
+), by_reading AS (
+  SELECT d.delay, count(*) AS readings, sum(k) AS window_rows,
+         count(*) FILTER (WHERE e_min <= m - d.delay) AS readings_late_somewhere,
+         count(*) FILTER (WHERE e_max <= m - d.delay) AS readings_late_everywhere
+  FROM per_reading, delays d GROUP BY d.delay
+), by_row AS (
+  SELECT d.delay, count(*) FILTER (WHERE w.ws + 20 <= w.m - d.delay) AS late_window_rows
+  FROM w, delays d GROUP BY d.delay
+)
+SELECT r.delay::BIGINT AS delay, r.readings, r.window_rows::BIGINT AS window_rows,
+       w.late_window_rows, r.readings_late_somewhere, r.readings_late_everywhere,
+       w.late_window_rows / r.window_rows AS late_fraction
+FROM by_reading r JOIN by_row w USING (delay)
+"""
+
 DELAY_RECOMMENDATION_SQL = _READINGS + """
 , w AS (SELECT m - (t - (((t % 10) + 10) % 10) + 10) AS slack FROM marked),
 n AS (SELECT count(*) AS readings FROM w),
