@@ -111,3 +111,20 @@ def test_late_sessions_by_key_match_model(spark, scratch_dir, data_dir):
                    for r in R.parse_readings(spark, folder).collect())
     got = sorted(tuple(r) for r in R.late_sessions_by_key(spark, folder).collect())
     assert got == model_late_sessions([(k, t, v) for _, k, t, v in typed], 7, 3)
+
+
+def test_many_small_replay_groups_match_model(spark, scratch_dir):
+    from tidemark.operators import windows as W
+
+    rnd = random.Random(3)
+    readings = []
+    clock = 0
+    for _ in range(300):
+        clock += rnd.choice([0, 1, 2, 4, 8])
+        t = clock - rnd.choice([0, 0, 1, 5, 12, 40])
+        readings.append((rnd.choice(["x", "x", "y", "z"]), t, rnd.randint(0, 9)))
+    write_lines(spark, scratch_dir, "reading_lines", readings_lines(readings))
+    df = W.sessions_with_watermark(R.watermarked_frame(spark, scratch_dir), 7, 3, replay_rows_per_group=3)
+    got = sorted((r["key"], r["window_start"], r["window_end"], r["count"], r["sum"], r["max"],
+                  tuple(r["events"])) for r in df.collect())
+    assert got == model_sessions(readings, 7, 3)

@@ -221,11 +221,15 @@ def replay_sessions(
     )
 
 
+DEFAULT_REPLAY_ROWS_PER_GROUP = 500_000
+
+
 def sessions_with_watermark(
     df: DataFrame,
     gap: int = 7,
     delay: int = 3,
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
+    replay_rows_per_group: int = DEFAULT_REPLAY_ROWS_PER_GROUP,
 ) -> DataFrame:
     """Session summaries under the shared per-record watermark.
 
@@ -291,8 +295,15 @@ def sessions_with_watermark(
 
     # Sessions to replay are grouped by a hash of (key, session start): one
     # Python call handles many sessions, and the sessions of a hot key spread
-    # over all groups. Each session stays whole inside one group.
-    groups = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    # over all groups. Each session stays whole inside one group. The group
+    # count grows with the rows to replay, so one call holds about
+    # ``replay_rows_per_group`` rows (plus at most one large session).
+    to_replay_rows = int(summary.where(F.col("_replay") == 1).agg(F.sum("count")).first()[0] or 0)
+    groups = max(
+        1,
+        int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")),
+        -(-to_replay_rows // int(replay_rows_per_group)),
+    )
     replayed = (
         rows.join(to_replay, on=["key", "session_start"], how="left_semi")
         .select("seq", "key", "t", "value", "m", "session_start")
