@@ -99,6 +99,23 @@ def test_placement_laws(spark, folder):
     assert joined.where("pid != key_partition").count() == 0
 
 
+def test_round_robin_column_deals_rows_evenly(spark):
+    from tidemark.operators import placement
+
+    parts, n = 7, 4
+    df = spark.range(0, 100_003, numPartitions=parts)
+    tagged = df.withColumn("p", placement.round_robin_partition_of(n))
+    counts = {r["p"]: r["c"] for r in tagged.groupBy("p").agg(F.count("*").alias("c")).collect()}
+    assert sorted(counts) == list(range(n))
+    # Each input partition deals its rows in turn: per output, off by at most
+    # one row per input partition from an even share.
+    assert max(abs(c - 100_003 / n) for c in counts.values()) <= parts
+    # Within one input partition, consecutive rows go to consecutive outputs.
+    one = spark.range(0, 10, numPartitions=1).withColumn("p", placement.round_robin_partition_of(n))
+    ps = [r["p"] for r in one.orderBy("id").collect()]
+    assert all((b - a) % n == 1 for a, b in zip(ps, ps[1:]))
+
+
 def test_key_partition_skew_laws(spark, folder):
     skew = R.key_partition_skew(spark, folder, 8).collect()
     assert sorted(r["partition"] for r in skew) == list(range(8))

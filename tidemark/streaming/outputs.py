@@ -110,7 +110,7 @@ class RoutingStream:
 
 def placement_stream(token_lines: DataFrame, partitions: int = 4) -> DataFrame:
     """Each arriving token with its round-robin and key partitions."""
-    d = placement.tag_placement(parse.tokens(token_lines), partitions, "token")
+    d = placement.tag_placement(parse.tokens(token_lines), partitions, "token", move_rows=True)
     return d.select("seq", "pos", "token", "rebalance_partition", "key_partition")
 
 
