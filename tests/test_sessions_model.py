@@ -128,3 +128,27 @@ def test_many_small_replay_groups_match_model(spark, scratch_dir):
     got = sorted((r["key"], r["window_start"], r["window_end"], r["count"], r["sum"], r["max"],
                   tuple(r["events"])) for r in df.collect())
     assert got == model_sessions(readings, 7, 3)
+
+
+def test_narrow_slices_give_the_same_sessions(spark, scratch_dir):
+    from tidemark.operators import windows as W
+
+    rnd = random.Random(5)
+    readings = []
+    clock = 0
+    for _ in range(300):
+        clock += rnd.choice([0, 1, 2, 3])
+        t = clock - rnd.choice([0, 0, 1, 6, 25])
+        readings.append((rnd.choice(["hot", "hot", "hot", "cold"]), t, rnd.randint(0, 9)))
+    write_lines(spark, scratch_dir, "reading_lines", readings_lines(readings))
+    typed = R.readings_frame(spark, scratch_dir)
+    width = W.plan_slice_seconds(typed, target_rows=20)
+    assert 1 <= width < 3600
+    batch = R.session_windows_batch(spark, scratch_dir).collect()
+    for w in (width, 1, 7, 10):
+        narrow = W.sessions_batch(typed, 7, slice_seconds=w).collect()
+        assert sorted(map(tuple, narrow)) == sorted(map(tuple, batch)), w
+        exact = W.sessions_with_watermark(R.watermarked_frame(spark, scratch_dir), 7, 3, slice_seconds=w)
+        got = sorted((r["key"], r["window_start"], r["window_end"], r["count"], r["sum"], r["max"],
+                      tuple(r["events"])) for r in exact.collect())
+        assert got == model_sessions(readings, 7, 3), w

@@ -141,22 +141,29 @@ def sliding_windows_batch(
 # ------------------------------------------------------------------ sessions
 
 
+def session_slices(spark: SparkSession, tables: str) -> int:
+    """Event-time slice width for session jobs, narrowed where a key is hot."""
+    return windows.plan_slice_seconds(readings_frame(spark, tables))
+
+
 def session_windows(spark: SparkSession, tables: str, gap: int = 7, delay: int = 3) -> DataFrame:
     """Session windows under the shared watermark: closed sessions never
     merge again and readings that would only form a closed session drop."""
-    out = windows.sessions_with_watermark(watermarked_frame(spark, tables), gap, delay)
+    out = windows.sessions_with_watermark(
+        watermarked_frame(spark, tables), gap, delay, slice_seconds=session_slices(spark, tables)
+    )
     return publish(out, "session_windows")
 
 
 def session_windows_batch(spark: SparkSession, tables: str, gap: int = 7) -> DataFrame:
     """Session windows over all readings (batch mode)."""
-    out = windows.sessions_batch(readings_frame(spark, tables), gap)
+    out = windows.sessions_batch(readings_frame(spark, tables), gap, slice_seconds=session_slices(spark, tables))
     return publish(out, "session_windows_batch")
 
 
 def session_stats_by_key(spark: SparkSession, tables: str, gap: int = 7) -> DataFrame:
     """Per key: sessions, readings in them, longest and mean session length."""
-    rows = windows.session_starts(readings_frame(spark, tables), gap)
+    rows = windows.session_starts(readings_frame(spark, tables), gap, slice_seconds=session_slices(spark, tables))
     per_session = rows.groupBy("key", "session_start").agg(
         F.count(F.lit(1)).alias("n"), (F.max("t") + F.lit(int(gap)) - F.col("session_start")).alias("len")
     )
@@ -184,7 +191,9 @@ def late_sessions_by_key(spark: SparkSession, tables: str, gap: int = 7, delay:
     sessions is spread over several tasks.
     """
     work_dir(spark)
-    sess = windows.sessions_with_watermark(watermarked_frame(spark, tables), gap, delay)
+    sess = windows.sessions_with_watermark(
+        watermarked_frame(spark, tables), gap, delay, slice_seconds=session_slices(spark, tables)
+    )
     sess = sess.select("key", "window_start", "window_end", "count").checkpoint(eager=True)
     flagged = running_aggregates(
         sess, {"prev_end": ("max", "window_end")}, ["window_start", "window_end"],

@@ -77,6 +77,30 @@ def summarize(
 # --------------------------------------------------------------------------
 
 DEFAULT_SLICE_SECONDS = 3600
+DEFAULT_SLICE_ROWS = 1_000_000
+
+
+def plan_slice_seconds(
+    df: DataFrame,
+    key: str = "key",
+    time: str = "t",
+    target_rows: int = DEFAULT_SLICE_ROWS,
+    base: int = DEFAULT_SLICE_SECONDS,
+) -> int:
+    """Slice width for :func:`session_starts` that splits hot keys.
+
+    Counts rows per (key, ``base``-second slice), a grouped count combined
+    map-side, and narrows the slices so that the busiest one is expected to
+    hold at most ``target_rows`` rows. Any width gives the same sessions.
+    """
+    _check_positive(target_rows=target_rows, base=base)
+    slot = F.floor(F.col(time) / F.lit(int(base)))
+    busiest = (
+        df.groupBy(key, slot.alias("_slot")).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    )
+    if not busiest or busiest <= target_rows:
+        return int(base)
+    return max(1, int(base) * int(target_rows) // int(busiest))
 
 
 def session_starts(
