@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import parse, windows
 from tidemark.operators.watermark import closed_before, with_shared_max
-from tidemark.plans.prefix import buckets_from_stats
+from tidemark.plans.prefix import bucket_rows_for, buckets_from_stats
 from tidemark.streaming.state import VersionedTable, VersionedValue, list_children
 
 OUTPUT_SCHEMA = (
@@ -110,7 +110,8 @@ class EventTimeStream:
             ).first()
             maxes = [x for x in (prev_max, st["t"]) if x is not None]
             new_max = max(maxes) if maxes else None
-            bucketing = buckets_from_stats(st["lo"], st["hi"], st["n"])
+            per_bucket = bucket_rows_for(st["n"] or 0, self.spark.sparkContext.defaultParallelism)
+            bucketing = buckets_from_stats(st["lo"], st["hi"], st["n"], per_bucket)
             marked = with_shared_max(readings, bucketing=bucketing)
             if prev_max is not None:
                 marked = marked.withColumn("m", F.greatest("m", F.lit(int(prev_max))))
