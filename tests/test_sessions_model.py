@@ -8,6 +8,8 @@ the library.
 import os
 import random
 
+import pytest
+
 from helpers import readings_lines, write_lines
 
 from tidemark.jobs import readings as R
@@ -124,10 +126,13 @@ def test_many_small_replay_groups_match_model(spark, scratch_dir):
         t = clock - rnd.choice([0, 0, 1, 5, 12, 40])
         readings.append((rnd.choice(["x", "x", "y", "z"]), t, rnd.randint(0, 9)))
     write_lines(spark, scratch_dir, "reading_lines", readings_lines(readings))
-    df = W.sessions_with_watermark(R.watermarked_frame(spark, scratch_dir), 7, 3, replay_rows_per_group=3)
-    got = sorted((r["key"], r["window_start"], r["window_end"], r["count"], r["sum"], r["max"],
-                  tuple(r["events"])) for r in df.collect())
-    assert got == model_sessions(readings, 7, 3)
+    for above in (0, 10**9):
+        df = W.sessions_with_watermark(
+            R.watermarked_frame(spark, scratch_dir), 7, 3, replay_rows_per_group=3, parallel_above=above
+        )
+        got = sorted((r["key"], r["window_start"], r["window_end"], r["count"], r["sum"], r["max"],
+                      tuple(r["events"])) for r in df.collect())
+        assert got == model_sessions(readings, 7, 3), above
 
 
 def test_narrow_slices_give_the_same_sessions(spark, scratch_dir):
@@ -148,7 +153,39 @@ def test_narrow_slices_give_the_same_sessions(spark, scratch_dir):
     for w in (width, 1, 7, 10):
         narrow = W.sessions_batch(typed, 7, slice_seconds=w).collect()
         assert sorted(map(tuple, narrow)) == sorted(map(tuple, batch)), w
-        exact = W.sessions_with_watermark(R.watermarked_frame(spark, scratch_dir), 7, 3, slice_seconds=w)
-        got = sorted((r["key"], r["window_start"], r["window_end"], r["count"], r["sum"], r["max"],
-                      tuple(r["events"])) for r in exact.collect())
-        assert got == model_sessions(readings, 7, 3), w
+        for above in (0, 10**9):
+            exact = W.sessions_with_watermark(
+                R.watermarked_frame(spark, scratch_dir), 7, 3, slice_seconds=w, parallel_above=above
+            )
+            got = sorted((r["key"], r["window_start"], r["window_end"], r["count"], r["sum"], r["max"],
+                          tuple(r["events"])) for r in exact.collect())
+            assert got == model_sessions(readings, 7, 3), (w, above)
+
+
+def _sessions_of(df):
+    return sorted((r["key"], r["window_start"], r["window_end"], r["count"], r["sum"], r["max"],
+                   tuple(r["events"])) for r in df.collect())
+
+
+@pytest.mark.parametrize("seed", [0, 1, 2])
+def test_sliced_sessions_match_model(spark, scratch_dir, seed):
+    """Large sessions are resolved over event-time slices (union-find per
+    slice and a stitch pass) instead of a replay; forced here for every
+    session, with slices down to one second, a dominant key, equal times,
+    readings ahead of the others and readings minutes late."""
+    from tidemark.operators import windows as W
+
+    rnd = random.Random(100 + seed)
+    readings = []
+    clock = 0
+    for _ in range(250):
+        clock += rnd.choice([0, 0, 1, 1, 2, 3, 5, 9, 15])
+        t = clock - rnd.choice([0, 0, 0, 0, 1, 2, 4, 8, 15, 30, 80, 200]) + rnd.choice([0] * 6 + [20])
+        readings.append((rnd.choice(["hot", "hot", "hot", "hot", "a", "b"]), t, rnd.randint(-5, 9)))
+    write_lines(spark, scratch_dir, "reading_lines", readings_lines(readings))
+    marked = R.watermarked_frame(spark, scratch_dir)
+    for gap, delay in ((7, 3), (3, 0), (5, 10)):
+        want = model_sessions(readings, gap, delay)
+        for width in (1, 5, 3600):
+            got = _sessions_of(W.sessions_with_watermark(marked, gap, delay, slice_seconds=width, parallel_above=0))
+            assert got == want, (gap, delay, width)

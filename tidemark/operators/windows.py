@@ -246,6 +246,7 @@ def replay_sessions(
 
 
 DEFAULT_REPLAY_ROWS_PER_GROUP = 500_000
+DEFAULT_PARALLEL_ABOVE = 100_000
 
 
 def sessions_with_watermark(
@@ -254,6 +255,7 @@ def sessions_with_watermark(
     delay: int = 3,
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
     replay_rows_per_group: int = DEFAULT_REPLAY_ROWS_PER_GROUP,
+    parallel_above: int = DEFAULT_PARALLEL_ABOVE,
 ) -> DataFrame:
     """Session summaries under the shared per-record watermark.
 
@@ -262,16 +264,23 @@ def sessions_with_watermark(
     batch session of its key, and a batch session none of whose readings is
     behind the watermark (``t > m - delay`` for all) comes out unchanged: all
     sessions it touches are open and none of its readings can be dropped. So
-    batch sessions are computed in parallel first; only those holding a
-    reading behind the watermark are replayed in arrival order, one group per
-    batch session, with ``applyInPandas``.
+    batch sessions are computed in parallel first. Those holding a reading
+    behind the watermark are resolved in one of two ways:
+
+    * up to ``parallel_above`` rows, replayed in arrival order in pandas,
+      many sessions per Python call (about ``replay_rows_per_group`` rows);
+    * larger ones, typically a hot key reporting without pause, with
+      :func:`tidemark.operators.sessions.exact_sessions`, which splits them
+      over event-time slices so no task holds a whole session.
     """
     _check_positive(gap=gap)
     if delay < 0:
         raise ValueError("delay must be >= 0")
+    if parallel_above < 0:
+        raise ValueError("parallel_above must be >= 0")
     behind = F.col("m").isNotNull() & (F.col("t") <= F.col("m") - F.lit(int(delay)))
     rows = session_starts(df.withColumn("_behind", behind), gap, slice_seconds=slice_seconds)
-    # Both branches below read these rows; write them once to the session's
+    # The branches below read these rows; write them once to the session's
     # checkpoint folder so the watermark and sessions are not computed twice.
     work_dir(df.sparkSession)
     rows = rows.checkpoint(eager=True)
@@ -294,8 +303,21 @@ def sessions_with_watermark(
         "max",
         "events",
     )
-    to_replay = summary.where(F.col("_replay") == 1).select("key", "session_start")
+    large = F.col("count") > F.lit(int(parallel_above))
+    pending_sessions = summary.where(F.col("_replay") == 1).select("key", "session_start", "count")
+    sizes = pending_sessions.agg(
+        F.sum(F.when(~large, F.col("count"))).alias("small"),
+        F.sum(F.when(large, F.col("count"))).alias("large"),
+    ).first()
+    small_rows, large_rows = int(sizes["small"] or 0), int(sizes["large"] or 0)
     g, dl = int(gap), int(delay)
+    base_groups = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+
+    def pending(which) -> DataFrame:
+        keys = pending_sessions.where(which).select("key", "session_start")
+        return rows.join(keys, on=["key", "session_start"], how="left_semi").select(
+            "seq", "key", "t", "value", "m", "session_start"
+        )
 
     def replay(pdf: pd.DataFrame) -> pd.DataFrame:
         # One pass over the group sorted by (key, session start, seq); each
@@ -317,22 +339,22 @@ def sessions_with_watermark(
             i = j
         return pd.DataFrame(out, columns=WINDOW_COLUMNS)
 
-    # Sessions to replay are grouped by a hash of (key, session start): one
-    # Python call handles many sessions, and the sessions of a hot key spread
-    # over all groups. Each session stays whole inside one group. The group
-    # count grows with the rows to replay, so one call holds about
-    # ``replay_rows_per_group`` rows (plus at most one large session).
-    to_replay_rows = int(summary.where(F.col("_replay") == 1).agg(F.sum("count")).first()[0] or 0)
-    groups = max(
-        1,
-        int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")),
-        -(-to_replay_rows // int(replay_rows_per_group)),
-    )
-    replayed = (
-        rows.join(to_replay, on=["key", "session_start"], how="left_semi")
-        .select("seq", "key", "t", "value", "m", "session_start")
-        .withColumn("_group", F.pmod(F.xxhash64("key", "session_start"), F.lit(groups)))
-        .groupBy("_group")
-        .applyInPandas(replay, WINDOW_SCHEMA)
-    )
-    return clean_out.unionByName(replayed)
+    out = clean_out
+    if small_rows:
+        # Grouped by a hash of (key, session start): one Python call handles
+        # many sessions, and the sessions of a hot key spread over all
+        # groups; the group count grows with the rows to replay.
+        groups = max(1, base_groups, -(-small_rows // int(replay_rows_per_group)))
+        replayed = (
+            pending(~large)
+            .withColumn("_group", F.pmod(F.xxhash64("key", "session_start"), F.lit(groups)))
+            .groupBy("_group")
+            .applyInPandas(replay, WINDOW_SCHEMA)
+        )
+        out = out.unionByName(replayed)
+    if large_rows:
+        from tidemark.operators.sessions import exact_sessions
+
+        groups = max(1, base_groups, -(-large_rows // int(replay_rows_per_group)))
+        out = out.unionByName(exact_sessions(pending(large), gap, delay, slice_seconds, groups))
+    return out
