@@ -189,3 +189,19 @@ def test_sliced_sessions_match_model(spark, scratch_dir, seed):
         for width in (1, 5, 3600):
             got = _sessions_of(W.sessions_with_watermark(marked, gap, delay, slice_seconds=width, parallel_above=0))
             assert got == want, (gap, delay, width)
+
+
+def test_long_gap_sessions_on_sf_tables_match_model(spark, data_dir):
+    """A ten-minute gap turns each busy key into a session spanning days;
+    forced over slices here, it still equals the direct model."""
+    from tidemark.operators import windows as W
+
+    folder = os.path.join(data_dir, "sf0.001")
+    typed = sorted((r["seq"], r["key"], r["t"], r["value"])
+                   for r in R.parse_readings(spark, folder).collect())
+    want = model_sessions([(k, t, v) for _, k, t, v in typed], 600, 3)
+    assert _sessions_of(R.session_windows_hot_key(spark, folder)) == want
+    marked = R.watermarked_frame(spark, folder)
+    for width in (600, 3600):
+        got = _sessions_of(W.sessions_with_watermark(marked, 600, 3, slice_seconds=width, parallel_above=0))
+        assert got == want, width

@@ -155,6 +155,21 @@ def session_windows(spark: SparkSession, tables: str, gap: int = 7, delay: int =
     return publish(out, "session_windows")
 
 
+def session_windows_hot_key(
+    spark: SparkSession, tables: str, gap: int = 600, delay: int = 3
+) -> DataFrame:
+    """Session windows under the shared watermark with a ten-minute gap.
+
+    Busy keys report more often than every ten minutes, so each forms a
+    session spanning days that holds a large share of all readings. Such
+    sessions are resolved over event-time slices rather than replayed in one
+    task (see :mod:`tidemark.operators.sessions`)."""
+    out = windows.sessions_with_watermark(
+        watermarked_frame(spark, tables), gap, delay, slice_seconds=session_slices(spark, tables)
+    )
+    return publish(out, "session_windows_hot_key")
+
+
 def session_windows_batch(spark: SparkSession, tables: str, gap: int = 7) -> DataFrame:
     """Session windows over all readings (batch mode)."""
     out = windows.sessions_batch(readings_frame(spark, tables), gap, slice_seconds=session_slices(spark, tables))
