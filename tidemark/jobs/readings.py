@@ -210,9 +210,13 @@ def late_sessions_by_key(spark: SparkSession, tables: str, gap: int = 7, delay:
         watermarked_frame(spark, tables), gap, delay, slice_seconds=session_slices(spark, tables)
     )
     sess = sess.select("key", "window_start", "window_end", "count").checkpoint(eager=True)
+    # Buckets of session start time sized by density (the busiest key-hour),
+    # not by the min-max span, which a few readings with broken clocks
+    # stretch over decades.
+    width = windows.plan_slice_seconds(sess, time="window_start", target_rows=200_000)
     flagged = running_aggregates(
         sess, {"prev_end": ("max", "window_end")}, ["window_start", "window_end"],
-        plan_buckets(sess, "window_start"), partition_by=("key",), exclusive=True,
+        Bucketing(0, width), partition_by=("key",), exclusive=True,
     )
     overlap = F.col("prev_end").isNotNull() & (F.col("window_start") <= F.col("prev_end"))
     per_key = flagged.groupBy("key").agg(
