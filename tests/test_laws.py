@@ -172,3 +172,27 @@ def test_scenario_requests_are_validated(spark, folder):
             SC.ScenarioRequest(**bad).validated()
     lines = SC.run_scenario(spark, folder, "wordcount", "BATCH")
     assert lines.count() == W.word_count_final(spark, folder).count()
+
+
+def test_sliding_sweep_agrees_with_sliding_windows(spark, folder):
+    sweep = {r["delay"]: r for r in R.sliding_delay_sweep(spark, folder).collect()}
+    batch = R.sliding_windows_batch(spark, folder).agg(F.sum("count")).first()[0]
+    on_time = R.sliding_windows(spark, folder).agg(F.sum("count")).first()[0]
+    row = sweep[3]
+    assert row["window_rows"] == batch
+    assert row["late_window_rows"] == batch - on_time
+    assert row["readings"] == R.parse_readings(spark, folder).count()
+    ordered = [sweep[d] for d in sorted(sweep)]
+    for a, b in zip(ordered, ordered[1:]):
+        assert b["late_window_rows"] <= a["late_window_rows"]
+    for r in ordered:
+        assert r["readings_late_everywhere"] <= r["readings_late_somewhere"] <= r["readings"]
+
+
+def test_late_sessions_add_up(spark, folder):
+    report = R.late_sessions_by_key(spark, folder).collect()
+    sessions = R.session_windows(spark, folder)
+    assert sum(r["kept"] for r in report) == sessions.agg(F.sum("count")).first()[0]
+    assert sum(r["sessions"] for r in report) == sessions.count()
+    assert sum(r["readings"] for r in report) == R.parse_readings(spark, folder).count()
+    assert all(r["dropped"] >= 0 and r["overlapping_sessions"] <= r["sessions"] for r in report)
