@@ -35,6 +35,7 @@ from __future__ import annotations
 
 import bisect
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -144,15 +145,13 @@ def _link_slice(rows: list, gap: int, reach: int, lo: int, hi: int, out: list, k
 def _runs(pdf: pd.DataFrame, by: list[str]):
     """Yield (first row index, end index) of runs of equal ``by`` values in a
     frame already sorted by them."""
-    cols = [pdf[c].tolist() for c in by]
     n = len(pdf)
-    i = 0
-    while i < n:
-        j = i + 1
-        while j < n and all(c[j] == c[i] for c in cols):
-            j += 1
-        yield i, j
-        i = j
+    if not n:
+        return
+    cols = pdf[by].reset_index(drop=True)
+    change = (cols != cols.shift()).any(axis=1).to_numpy()
+    starts = np.flatnonzero(change).tolist() + [n]
+    yield from zip(starts[:-1], starts[1:])
 
 
 def exact_sessions(
