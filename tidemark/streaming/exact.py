@@ -138,6 +138,11 @@ class EventTimeStream:
             assigned = windows.sliding(marked, self.size, self.slide)
         is_late = closed_before(F.col("window_end"), F.col("m"), self.delay)
         assigned = assigned.withColumn("_late", is_late)
+        if self.emit_late:
+            # Read by both outputs (windows and late rows): the watermark of
+            # the micro-batch is computed once.
+            assigned = assigned.persist()
+            self._cached.append(assigned)
         fresh = windows.summarize(assigned.where(~F.col("_late"))).select(*windows.WINDOW_COLUMNS)
         merged = (
             open_state.unionByName(fresh)
