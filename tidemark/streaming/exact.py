@@ -41,6 +41,70 @@ OUTPUT_COLUMNS = [
 ]
 FLUSH_BATCH = "flush"
 
+# Open sessions are carried without their event times: bounds, aggregates,
+# their id, the ids of sessions merged into them and the first micro-batch
+# holding one of their readings. Readings that joined a session are appended
+# per micro-batch to a members table and gathered once, when it closes.
+SESSION_STATE_SCHEMA = (
+    "key STRING, window_start BIGINT, window_end BIGINT, count BIGINT, sum BIGINT, max INT, "
+    "sid BIGINT, sids ARRAY<BIGINT>, since BIGINT"
+)
+SESSION_STATE_COLUMNS = [
+    "key", "window_start", "window_end", "count", "sum", "max", "sid", "sids", "since",
+]
+MEMBERS_SCHEMA = "key STRING, sid BIGINT, t BIGINT, batch BIGINT"
+_REPLAY_SCHEMA = SESSION_STATE_SCHEMA + ", is_open BOOLEAN, member BOOLEAN, t BIGINT"
+
+
+def replay_session_ids(rows: list, gap: int, delay: int, initial: list, batch_id: int):
+    """Replay one key's readings ``(seq, t, value, m)`` in arrival order
+    against its open sessions, keeping ids instead of event times.
+
+    ``initial`` holds dicts with ``start, end, count, sum, max, sid, sids,
+    since``. Returns ``(sessions, members)``: every session after the batch
+    (closed during it or still open) and ``(sid, t)`` for each reading that
+    joined one, tagged with an id that ends up in its session's ``sids``.
+    """
+    opened = [dict(x, sids=list(x["sids"])) for x in initial]
+    closed: list = []
+    members: list = []
+    for seq, t, v, m in rows:
+        limit = None if m is None else m - delay
+        if limit is not None and opened:
+            still = []
+            for x in opened:
+                (still if x["end"] > limit else closed).append(x)
+            opened = still
+        touching = [x for x in opened if x["start"] <= t + gap and t <= x["end"]]
+        if len(touching) == 1:
+            x = touching[0]
+            x["start"], x["end"] = min(x["start"], t), max(x["end"], t + gap)
+            x["count"] += 1
+            x["sum"] += v
+            x["max"] = max(x["max"], v)
+            members.append((x["sid"], t))
+        elif touching:
+            sids = sorted({i for x in touching for i in x["sids"]})
+            merged = {
+                "start": min([t] + [x["start"] for x in touching]),
+                "end": max([t + gap] + [x["end"] for x in touching]),
+                "count": 1 + sum(x["count"] for x in touching),
+                "sum": v + sum(x["sum"] for x in touching),
+                "max": max([v] + [x["max"] for x in touching]),
+                "sid": sids[0],
+                "sids": sids,
+                "since": min(x["since"] for x in touching),
+            }
+            opened = [x for x in opened if all(x is not y for y in touching)] + [merged]
+            members.append((merged["sid"], t))
+        elif limit is not None and t + gap <= limit:
+            continue
+        else:
+            opened.append({"start": t, "end": t + gap, "count": 1, "sum": v, "max": v,
+                           "sid": seq, "sids": [seq], "since": batch_id})
+            members.append((seq, t))
+    return closed + opened, members
+
 
 def _as_output(windows_df: DataFrame) -> DataFrame:
     return windows_df.select(
@@ -87,7 +151,9 @@ class EventTimeStream:
         self.kind, self.size, self.slide, self.gap, self.delay = kind, size, slide or size, gap, delay
         self.emit_late = emit_late
         self.meta = VersionedValue(spark, f"{self.root}/state/meta")
-        self.open = VersionedTable(spark, f"{self.root}/state/open", windows.WINDOW_SCHEMA)
+        state_schema = SESSION_STATE_SCHEMA if kind == "session" else windows.WINDOW_SCHEMA
+        self.open = VersionedTable(spark, f"{self.root}/state/open", state_schema)
+        self.members = f"{self.root}/state/members"
         self.output = f"{self.root}/output"
         self.checkpoint = f"{self.root}/checkpoint"
 
@@ -116,7 +182,7 @@ class EventTimeStream:
             if prev_max is not None:
                 marked = marked.withColumn("m", F.greatest("m", F.lit(int(prev_max))))
             if self.kind == "session":
-                emitted, still_open = self._sessions(marked, open_state, new_max)
+                emitted, still_open = self._sessions(marked, open_state, new_max, batch_id)
                 late = None
             else:
                 emitted, still_open, late = self._windows(marked, open_state, new_max)
@@ -165,34 +231,63 @@ class EventTimeStream:
             return F.lit(False)
         return end <= F.lit(int(new_max) - int(self.delay))
 
-    def _sessions(self, marked: DataFrame, open_state: DataFrame, new_max):
+    def _sessions(self, marked: DataFrame, open_state: DataFrame, new_max, batch_id: int):
         gap, delay = int(self.gap), int(self.delay)
         limit = None if new_max is None else int(new_max) - delay
 
         def replay(rows: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
             key = rows["key"].iloc[0] if len(rows) else state["key"].iloc[0]
             initial = [
-                [int(r.window_start), int(r.window_end), [int(x) for x in r.events], int(r.sum), int(r.max)]
+                {"start": int(r.window_start), "end": int(r.window_end), "count": int(r.count),
+                 "sum": int(r.sum), "max": int(r.max), "sid": int(r.sid),
+                 "sids": [int(x) for x in r.sids], "since": int(r.since)}
                 for r in state.itertuples()
             ]
-            out = []
-            for start, end, times, total, top in windows.replay_sessions(rows, gap, delay, initial):
-                out.append((key, start, end, len(times), total, top, times,
-                            limit is None or end > limit))
-            return pd.DataFrame(out, columns=[*windows.WINDOW_COLUMNS, "is_open"])
+            rows = rows.sort_values("seq", kind="mergesort")
+            ordered = [
+                (int(q), int(t), int(v), None if pd.isna(m) else int(m))
+                for q, t, v, m in zip(rows["seq"], rows["t"], rows["value"], rows["m"])
+            ]
+            sessions, members = replay_session_ids(ordered, gap, delay, initial, batch_id)
+            out = [
+                (key, x["start"], x["end"], x["count"], x["sum"], x["max"], x["sid"], x["sids"],
+                 x["since"], limit is None or x["end"] > limit, False, None)
+                for x in sessions
+            ]
+            out += [(key, None, None, None, None, None, sid, None, None, None, True, t) for sid, t in members]
+            return pd.DataFrame(out, columns=[*SESSION_STATE_COLUMNS, "is_open", "member", "t"])
 
         rows = marked.select("seq", "key", "t", "value", "m")
         result = (
             rows.groupBy("key")
             .cogroup(open_state.groupBy("key"))
-            .applyInPandas(replay, windows.WINDOW_SCHEMA + ", is_open BOOLEAN")
+            .applyInPandas(replay, _REPLAY_SCHEMA)
             .persist()
         )
         self._cached.append(result)
-        return (
-            result.where(~F.col("is_open")).select(*windows.WINDOW_COLUMNS),
-            result.where(F.col("is_open")).select(*windows.WINDOW_COLUMNS),
+        result.where("member").select("key", "sid", "t").write.mode("overwrite").parquet(
+            f"{self.members}/batch={batch_id}"
         )
+        sessions = result.where(~F.col("member"))
+        still_open = sessions.where(F.col("is_open")).select(*SESSION_STATE_COLUMNS)
+        return self._with_events(sessions.where(~F.col("is_open"))), still_open
+
+    def _with_events(self, sessions: DataFrame) -> DataFrame:
+        """Window rows of finished sessions, their event times gathered from
+        the members table (only micro-batches since the oldest of them)."""
+        since = sessions.agg(F.min("since")).first()[0]
+        if since is None:
+            return self.spark.createDataFrame([], windows.WINDOW_SCHEMA)
+        ids = sessions.select("key", F.col("sid").alias("owner"), F.explode("sids").alias("sid"))
+        members = self.spark.read.schema(MEMBERS_SCHEMA).parquet(self.members).where(
+            F.col("batch") >= F.lit(int(since))
+        )
+        events = members.join(ids, ["key", "sid"]).groupBy("key", "owner").agg(
+            F.sort_array(F.collect_list("t")).alias("events")
+        )
+        return sessions.join(
+            events.withColumnRenamed("owner", "sid"), ["key", "sid"]
+        ).select(*windows.WINDOW_COLUMNS)
 
     # ---------------------------------------------------------------- control
 
@@ -201,9 +296,10 @@ class EventTimeStream:
         last = self.meta.latest()
         if last is None:
             return
-        _as_output(self.open.read(last)).write.mode("overwrite").parquet(
-            f"{self.output}/batch={FLUSH_BATCH}"
-        )
+        still_open = self.open.read(last)
+        if self.kind == "session":
+            still_open = self._with_events(still_open)
+        _as_output(still_open).write.mode("overwrite").parquet(f"{self.output}/batch={FLUSH_BATCH}")
 
     def start(self, lines_stream: DataFrame, **trigger) -> StreamingQuery:
         """Start the stream over ``lines_stream`` (columns ``seq, line``)."""
