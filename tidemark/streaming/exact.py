@@ -10,9 +10,12 @@ every micro-batch is handled by :meth:`EventTimeStream.process`:
    batches (carried state);
 2. tumbling / sliding: late (row, window) pairs go to the late output, the
    rest are folded into the carried table of open windows; sessions: each
-   key's readings are replayed against its carried open sessions;
+   key's readings are replayed against its carried open sessions, which
+   hold bounds, aggregates and ids only; the readings that joined them are
+   appended to a members table per micro-batch;
 3. windows (sessions) whose end is at or below ``max_t - delay`` can never
-   change again and are emitted; the others become the next state.
+   change again and are emitted (a session with its event times gathered
+   from the members table); the others become the next state.
 
 Outputs and state are written under the micro-batch id, so a batch run again
 after a failure or restart overwrites exactly what it wrote before. At the end
