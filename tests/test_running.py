@@ -43,3 +43,23 @@ def test_average_rounds_half_up(spark, scratch_dir):
     text = [r["line"] for r in P.render_running_average(spark, scratch_dir).collect()]
     assert "k: value=0 -> count=8 sum=1 avg=0.13" in text
     assert "n: value=0 -> count=2 sum=-5 avg=-2.50" in text
+
+
+def test_bucket_sizes_follow_parallelism_within_bounds():
+    from tidemark.plans.prefix import (
+        DEFAULT_MAX_BUCKETS,
+        DEFAULT_ROWS_PER_BUCKET,
+        MIN_ROWS_PER_BUCKET,
+        bucket_rows_for,
+        buckets_from_stats,
+    )
+
+    assert bucket_rows_for(0, 8) == MIN_ROWS_PER_BUCKET
+    assert bucket_rows_for(3_200_000, 8) == 100_000
+    assert bucket_rows_for(10**12, 8000) == DEFAULT_ROWS_PER_BUCKET
+    # Width keeps both the rows per bucket and the bucket count bounded.
+    b = buckets_from_stats(0, 10**12 - 1, 10**12, 1000)
+    assert (10**12) / b.width <= DEFAULT_MAX_BUCKETS
+    b = buckets_from_stats(5, 1004, 1000, 100)
+    assert b.origin == 5 and b.width == 100
+    assert buckets_from_stats(None, None, 0).width == 1
