@@ -63,3 +63,37 @@ def test_bucket_sizes_follow_parallelism_within_bounds():
     b = buckets_from_stats(5, 1004, 1000, 100)
     assert b.origin == 5 and b.width == 100
     assert buckets_from_stats(None, None, 0).width == 1
+
+
+def test_prefix_scan_matches_brute_force_with_many_buckets(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from tidemark.plans.prefix import Bucketing, running_aggregates
+
+    rnd = random.Random(4)
+    rows = []
+    seq = 0
+    for _ in range(400):
+        seq += rnd.choice([1, 1, 2, 7])
+        rows.append((seq, rnd.choice(["hot", "hot", "hot", "a", "b"]), rnd.randint(-50, 50)))
+    df = spark.createDataFrame(rows, "seq BIGINT, key STRING, v INT")
+    aggs = {"s": ("sum", "v"), "c": ("count", "v"), "hi": ("max", "v"), "lo": ("min", "v")}
+    for exclusive in (False, True):
+        for keyed in (False, True):
+            for width in (1, 3, 50, 10_000):
+                out = running_aggregates(
+                    df, aggs, ["seq"], Bucketing(0, width),
+                    partition_by=("key",) if keyed else (), exclusive=exclusive,
+                )
+                got = {r["seq"]: (r["s"], r["c"], r["hi"], r["lo"]) for r in out.collect()}
+                for i, (q, k, _) in enumerate(rows):
+                    before = [v for (q2, k2, v) in rows[: i if exclusive else i + 1] if not keyed or k2 == k]
+                    want = (sum(before), len(before), max(before, default=None), min(before, default=None))
+                    assert got[q] == want, (exclusive, keyed, width, q)
+    # A second order column breaks ties in the first.
+    tied = spark.createDataFrame([(1, 0, 5), (1, 1, 7), (2, 0, 1)], "a BIGINT, b INT, v INT")
+    out = running_aggregates(tied, {"s": ("sum", "v")}, ["a", "b"], Bucketing(0, 1), exclusive=True)
+    assert sorted((r["a"], r["b"], r["s"]) for r in out.collect()) == [(1, 0, 0), (1, 1, 5), (2, 0, 12)]
+    assert out.where(F.col("s").isNull()).count() == 0
