@@ -34,7 +34,6 @@ PLACES = 1 << BITS
 #: Weight of the shorter context, in occurrences.
 SMOOTHING = 4.0
 CHARACTERS = 256
-BLOCK = 1 << 20
 
 
 def runs(text: str | None) -> np.ndarray:
@@ -60,12 +59,8 @@ def count_runs(rows: DataFrame) -> DataFrame:
         for b in batches:
             for t, target in zip(b.column("text"), b.column("is_target").to_pylist(), strict=True):
                 places = (runs(t.as_py()) + offset).ravel()
-                found = np.bincount(places, minlength=0) if len(places) > BLOCK else None
                 for model in ((0, 1) if target else (1,)):
-                    if found is None:
-                        np.add.at(counts[model], places, 1)
-                    else:
-                        counts[model, : len(found)] += found
+                    np.add.at(counts[model], places, 1)
         seen = np.flatnonzero(counts[1])
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[0, seen]), pa.array(counts[1, seen])], ["place", "target", "background"])
 
@@ -74,13 +69,18 @@ def count_runs(rows: DataFrame) -> DataFrame:
 
 
 def losses(counts: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Loss of each character in nats; each length of context is smoothed by the one below."""
-    p = np.full(places.shape[1], 1 / CHARACTERS, np.float32)
-    context = np.full(places.shape[1], counts[0].sum(), np.float32)
+    """Loss of each character in nats under both models, one column for each.
+
+    ``counts`` has a column for each model too. Each length of context is
+    smoothed by the one below; the first row of ``counts`` past the places
+    holds the number of all characters.
+    """
+    p, context = np.float32(1 / CHARACTERS), counts[0, PLACES]
     for k in range(ORDER):
-        seen = counts[k][places[k]]
-        p = (seen + SMOOTHING * p) / (np.maximum(context, seen) + SMOOTHING)
-        context = np.append(np.float32(0), seen[:-1])  # the run before this character is the next longer context
+        seen = counts[k].take(places[k], axis=0)
+        p = (seen + np.float32(SMOOTHING) * p) / (np.maximum(context, seen) + np.float32(SMOOTHING))
+        context = np.zeros_like(seen)  # the run before this character is the next longer context
+        context[1:] = seen[:-1]
     return -np.log(p)
 
 
@@ -89,11 +89,13 @@ def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
     chosen = keep(target.select("doc_id").where("doc_id IS NOT NULL").distinct(), "target").withColumn("is_target", F.lit(True))
     rows = docs.select("doc_id", "text").join(broadcast_if_small(chosen), "doc_id", "left").withColumn("is_target", F.coalesce("is_target", F.lit(False)))
     found = count_runs(rows).toPandas()
-    counts = np.zeros((2, ORDER * PLACES), np.float32)
-    counts[0, found["place"]], counts[1, found["place"]] = found["target"], found["background"]
-    counts = counts.reshape(2, ORDER, PLACES)
-    sums = counts[:, 0].sum(axis=1)
-    counts[1] *= sums[0] / sums[1] if sums.all() else 1
+    counts = np.zeros((ORDER * PLACES, 2), np.float32)
+    counts[found["place"]] = found[["target", "background"]]
+    counts = counts.reshape(ORDER, PLACES, 2)
+    sums = counts[0].sum(axis=0, dtype=np.float64)
+    if sums.all():
+        counts[..., 1] *= sums[0] / sums[1]
+    counts = np.concatenate([counts, np.broadcast_to(counts[0].sum(axis=0), (ORDER, 1, 2))], axis=1)
     model = docs.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +106,7 @@ def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
                 places = runs(t.as_py())
                 n = places.shape[1]
                 sizes.append(n)
-                means.append([float(losses(m, places).mean(dtype=np.float64)) if n else None for m in held])
+                means.append(losses(held, places).mean(axis=0, dtype=np.float64).tolist() if n else [None, None])
             target_loss, background_loss = (pa.array([m[k] for m in means], pa.float64()) for k in (0, 1))
             yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(sizes, pa.int64()), target_loss, background_loss],
                                              ["doc_id", "n_tokens", "target_loss", "background_loss"])
