@@ -16,12 +16,12 @@ def test_word_count_final_and_rolling(spark, scratch_dir):
 
 def test_word_rules(spark, scratch_dir):
     write_text(spark, scratch_dir, [
-        (1, 1, "to be or not to be"), (1, 2, "that is the question"),
-        (1, 3, "to stream or not to stream"), (2, 1, "Don't café_x 42 İstanbul snake_case k9"),
+        (1, 1, "late rain on the roof, late trains"), (1, 2, "the rain is over"),
+        (1, 3, "trains on time"), (2, 1, "Don't café_x 42 İstanbul snake_case k9"),
         (3, 1, None), (3, 2, ""),
     ])
     counts = dict(rows(W.word_count_final(spark, scratch_dir)))
-    assert counts["to"] == 4 and counts["stream"] == 2 and counts["question"] == 1
+    assert counts["the"] == 2 and counts["trains"] == 2 and counts["late"] == 2 and counts["roof"] == 1
     for w in ("don", "t", "caf", "_x", "42", "i", "stanbul", "snake_case", "k9"):
         assert counts[w] == 1, w
 

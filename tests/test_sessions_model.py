@@ -126,13 +126,8 @@ def test_many_small_replay_groups_match_model(spark, scratch_dir):
         t = clock - rnd.choice([0, 0, 1, 5, 12, 40])
         readings.append((rnd.choice(["x", "x", "y", "z"]), t, rnd.randint(0, 9)))
     write_lines(spark, scratch_dir, "reading_lines", readings_lines(readings))
-    for above in (0, 10**9):
-        df = W.sessions_with_watermark(
-            R.watermarked_frame(spark, scratch_dir), 7, 3, replay_rows_per_group=3, parallel_above=above
-        )
-        got = sorted((r["key"], r["window_start"], r["window_end"], r["count"], r["sum"], r["max"],
-                      tuple(r["events"])) for r in df.collect())
-        assert got == model_sessions(readings, 7, 3), above
+    df = W.sessions_with_watermark(R.watermarked_frame(spark, scratch_dir), 7, 3, rows_per_call=3)
+    assert _sessions_of(df) == model_sessions(readings, 7, 3)
 
 
 def test_narrow_slices_give_the_same_sessions(spark, scratch_dir):
@@ -153,13 +148,8 @@ def test_narrow_slices_give_the_same_sessions(spark, scratch_dir):
     for w in (width, 1, 7, 10):
         narrow = W.sessions_batch(typed, 7, slice_seconds=w).collect()
         assert sorted(map(tuple, narrow)) == sorted(map(tuple, batch)), w
-        for above in (0, 10**9):
-            exact = W.sessions_with_watermark(
-                R.watermarked_frame(spark, scratch_dir), 7, 3, slice_seconds=w, parallel_above=above
-            )
-            got = sorted((r["key"], r["window_start"], r["window_end"], r["count"], r["sum"], r["max"],
-                          tuple(r["events"])) for r in exact.collect())
-            assert got == model_sessions(readings, 7, 3), (w, above)
+        exact = W.sessions_with_watermark(R.watermarked_frame(spark, scratch_dir), 7, 3, slice_seconds=w)
+        assert _sessions_of(exact) == model_sessions(readings, 7, 3), w
 
 
 def _sessions_of(df):
@@ -169,10 +159,9 @@ def _sessions_of(df):
 
 @pytest.mark.parametrize("seed", [0, 1, 2])
 def test_sliced_sessions_match_model(spark, scratch_dir, seed):
-    """Large sessions are resolved over event-time slices (union-find per
-    slice and a stitch pass) instead of a replay; forced here for every
-    session, with slices down to one second, a dominant key, equal times,
-    readings ahead of the others and readings minutes late."""
+    """Sessions resolved over event-time slices (union-find per slice and a
+    stitch pass), with narrow slices, a dominant key, equal times, readings
+    ahead of the others and readings minutes late."""
     from tidemark.operators import windows as W
 
     rnd = random.Random(100 + seed)
@@ -187,13 +176,12 @@ def test_sliced_sessions_match_model(spark, scratch_dir, seed):
     for gap, delay in ((7, 3), (3, 0), (5, 10)):
         want = model_sessions(readings, gap, delay)
         for width in (1, 5, 3600):
-            got = _sessions_of(W.sessions_with_watermark(marked, gap, delay, slice_seconds=width, parallel_above=0))
+            got = _sessions_of(W.sessions_with_watermark(marked, gap, delay, slice_seconds=width))
             assert got == want, (gap, delay, width)
 
 
 def test_long_gap_sessions_on_sf_tables_match_model(spark, data_dir):
-    """A ten-minute gap turns each busy key into a session spanning days;
-    forced over slices here, it still equals the direct model."""
+    """A ten-minute gap turns each busy key into a session spanning days."""
     from tidemark.operators import windows as W
 
     folder = os.path.join(data_dir, "sf0.001")
@@ -203,5 +191,5 @@ def test_long_gap_sessions_on_sf_tables_match_model(spark, data_dir):
     assert _sessions_of(R.session_windows_hot_key(spark, folder)) == want
     marked = R.watermarked_frame(spark, folder)
     for width in (600, 3600):
-        got = _sessions_of(W.sessions_with_watermark(marked, 600, 3, slice_seconds=width, parallel_above=0))
+        got = _sessions_of(W.sessions_with_watermark(marked, 600, 3, slice_seconds=width))
         assert got == want, width

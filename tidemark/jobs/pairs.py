@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidemark.jobs.common import publish, publish_result
+from tidemark.jobs.common import publish, publish_split
 from tidemark.operators import parse, render, running
 from tidemark.plans.prefix import plan_buckets
 from tidemark.sources.tables import pair_lines, read_table
@@ -18,11 +17,7 @@ def pairs_frame(spark: SparkSession, tables: str) -> DataFrame:
 def ingest_pairs(spark: SparkSession, tables: str, out: str | None = None):
     """Write typed pairs and the quarantine of rejected lines."""
     classified = parse.classify_pairs(pair_lines(spark, tables, ("seq", "line")))
-    good = classified.where(F.col("reason").isNull()).select(*parse.PAIR_COLUMNS)
-    bad = classified.where(F.col("reason").isNotNull()).select(*parse.REJECT_COLUMNS)
-    r1 = publish_result(good, "pairs", None if out is None else f"{out}/pairs")
-    r2 = publish_result(bad, "pair_rejects", None if out is None else f"{out}/rejects")
-    return r1, r2
+    return publish_split(classified, "pairs", parse.PAIR_COLUMNS, parse.REJECT_COLUMNS, out)
 
 
 def parse_pairs(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import floor_to, hour_of
-from tidemark.jobs.common import publish, publish_result
+from tidemark.jobs.common import publish, publish_result, publish_split
 from tidemark.operators import parse, windows
 from tidemark.operators.watermark import closed_before, lag_behind, with_own_max, with_shared_max
 from tidemark.plans.prefix import Bucketing, plan_buckets, running_aggregates
@@ -53,11 +53,7 @@ def ingest_readings(spark: SparkSession, tables: str, out: str | None = None):
 
     Returns ``(readings_result, rejects_result)`` sink results."""
     classified = parse.classify_readings(reading_lines(spark, tables, ("seq", "line")))
-    good = classified.where(F.col("reason").isNull()).select(*parse.READING_COLUMNS)
-    bad = classified.where(F.col("reason").isNotNull()).select(*parse.REJECT_COLUMNS)
-    r1 = publish_result(good, "readings", None if out is None else f"{out}/readings")
-    r2 = publish_result(bad, "reading_rejects", None if out is None else f"{out}/rejects")
-    return r1, r2
+    return publish_split(classified, "readings", parse.READING_COLUMNS, parse.REJECT_COLUMNS, out)
 
 
 def parse_readings(spark: SparkSession, tables: str) -> DataFrame:
@@ -146,12 +142,16 @@ def session_slices(spark: SparkSession, tables: str) -> int:
     return windows.plan_slice_seconds(readings_frame(spark, tables))
 
 
+def session_windows_frame(spark: SparkSession, tables: str, gap: int = 7, delay: int = 3) -> DataFrame:
+    return windows.sessions_with_watermark(
+        watermarked_frame(spark, tables), gap, delay, slice_seconds=session_slices(spark, tables)
+    )
+
+
 def session_windows(spark: SparkSession, tables: str, gap: int = 7, delay: int = 3) -> DataFrame:
     """Session windows under the shared watermark: closed sessions never
     merge again and readings that would only form a closed session drop."""
-    out = windows.sessions_with_watermark(
-        watermarked_frame(spark, tables), gap, delay, slice_seconds=session_slices(spark, tables)
-    )
+    out = session_windows_frame(spark, tables, gap, delay)
     return publish(out, "session_windows")
 
 
@@ -162,11 +162,9 @@ def session_windows_hot_key(
 
     Busy keys report more often than every ten minutes, so each forms a
     session spanning days that holds a large share of all readings. Such
-    sessions are resolved over event-time slices rather than replayed in one
-    task (see :mod:`tidemark.operators.sessions`)."""
-    out = windows.sessions_with_watermark(
-        watermarked_frame(spark, tables), gap, delay, slice_seconds=session_slices(spark, tables)
-    )
+    sessions are resolved over event-time slices, so none is held by one task
+    (see :mod:`tidemark.operators.sessions`)."""
+    out = session_windows_frame(spark, tables, gap, delay)
     return publish(out, "session_windows_hot_key")
 
 
@@ -206,9 +204,7 @@ def late_sessions_by_key(spark: SparkSession, tables: str, gap: int = 7, delay:
     sessions is spread over several tasks.
     """
     work_dir(spark)
-    sess = windows.sessions_with_watermark(
-        watermarked_frame(spark, tables), gap, delay, slice_seconds=session_slices(spark, tables)
-    )
+    sess = session_windows_frame(spark, tables, gap, delay)
     sess = sess.select("key", "window_start", "window_end", "count").checkpoint(eager=True)
     # Buckets of session start time sized by density (the busiest key-hour),
     # not by the min-max span, which a few readings with broken clocks
@@ -267,8 +263,11 @@ def late_data_windows_frame(
 
 
 def late_data_windows(spark: SparkSession, tables: str, size: int = 10, delay: int = 0) -> DataFrame:
-    """Tumbling windows of on-time readings plus one row per late reading."""
-    return publish(late_data_windows_frame(spark, tables, size, delay), "late_data_windows")
+    """Tumbling windows of on-time readings plus one row per late reading.
+
+    Each kind is an output of its own: ``kind=window`` and ``kind=late``."""
+    rows = late_data_windows_frame(spark, tables, size, delay)
+    return publish_result(rows, "late_data_windows", partition_by=["kind"]).table
 
 
 def late_readings(spark: SparkSession, tables: str, size: int = 10, delay: int = 3) -> DataFrame:
@@ -360,7 +359,7 @@ def watermark_delay_sweep(
                   for i, d in enumerate(delays)])
     ).alias("x")
     out = counts.select("readings", stack).select(
-        "x.delay", "readings", "x.late", (F.col("x.late") / F.col("readings")).alias("late_fraction")
+        "x.delay", "readings", "x.late", F.try_divide("x.late", "readings").alias("late_fraction")
     )
     return publish(out, "watermark_delay_sweep")
 
@@ -456,6 +455,7 @@ def delay_recommendation(
     kth = ranked.where(F.col("above") > F.lit(k)).agg(F.max("slack")).first()[0]
     delay = 0 if kth is None else int(kth) + 1
     late = ranked.where(F.col("slack") >= F.lit(delay)).agg(F.max("above")).first()[0] or 0
+    hist.unpersist()
     out = spark.createDataFrame(
         [(float(target), delay, readings, int(late))],
         "target DOUBLE, delay BIGINT, readings BIGINT, late BIGINT",
@@ -550,7 +550,8 @@ def key_partition_skew(spark: SparkSession, tables: str, partitions: int = 8) ->
 
 
 def result_sink_preview(spark: SparkSession, tables: str, size: int = 10, delay: int = 3) -> DataFrame:
-    """Write tumbling window results, count all rows, keep a 1,000-row preview;
-    return the written table."""
+    """Write tumbling window results, record the number of all rows and keep a
+    preview of at most 1,000 beside them; return the written table."""
     res = publish_result(tumbling_windows_frame(spark, tables, size, delay), "result_sink_preview")
+    res.keep_preview()
     return res.table

@@ -1,7 +1,6 @@
 """Run one of the eight jobs by name, validating the request first.
 
-The names, modes and defaults are those of the interactive demo the project
-started from: every job produces display text lines.
+Every job produces display text lines.
 """
 
 from __future__ import annotations
@@ -18,16 +17,18 @@ from tidemark.jobs.common import publish
 from tidemark.operators import render, running
 from tidemark.operators import windows as win
 
-# Job names with their default partitions and watermark delay (seconds).
+# Job names with their default partitions and watermark delay (seconds). Only
+# the placement report depends on a number of partitions; Spark chooses it for
+# the other jobs, whose results do not depend on it.
 SCENARIOS = {
-    "wordcount": (2, None),
+    "wordcount": (None, None),
     "partitioning": (4, None),
-    "tumbling": (2, 3),
-    "sliding": (2, 3),
-    "session": (2, 3),
-    "late-data": (1, 0),
-    "keyed-state": (2, None),
-    "side-outputs": (2, None),
+    "tumbling": (None, 3),
+    "sliding": (None, 3),
+    "session": (None, 3),
+    "late-data": (None, 0),
+    "keyed-state": (None, None),
+    "side-outputs": (None, None),
 }
 MODES = ("STREAMING", "BATCH")
 
@@ -46,9 +47,11 @@ class ScenarioRequest:
         if mode not in MODES:
             raise ValueError(f"mode must be one of {MODES}, got {self.mode!r}")
         parts, delay = SCENARIOS[self.name]
+        if parts is None and self.partitions is not None:
+            raise ValueError(f"{self.name} takes no number of partitions")
         parts = parts if self.partitions is None else int(self.partitions)
         delay = delay if self.delay is None else int(self.delay)
-        if parts < 1:
+        if parts is not None and parts < 1:
             raise ValueError("partitions must be >= 1")
         if delay is not None and delay < 0:
             raise ValueError("delay must be >= 0")
@@ -88,24 +91,17 @@ def scenario_lines(spark: SparkSession, tables: str, req: ScenarioRequest) -> Da
             d = win.sliding(R.watermarked_frame(spark, tables), 20, 10)
             rows = win.summarize(d.where(~closed_before(F.col("window_end"), F.col("m"), r.delay)))
         else:
-            rows = win.sessions_with_watermark(R.watermarked_frame(spark, tables), 7, r.delay)
+            rows = R.session_windows_frame(spark, tables, 7, r.delay)
         return render.window_lines(rows)
     if r.name == "late-data":
-        return render.late_data_lines(R.late_data_windows_frame(spark, tables, 10, 0 if batch else r.delay)
-                                      if not batch else _late_batch(spark, tables))
+        if batch:  # watermarks play no part: every reading is on time
+            return render.window_lines(win.summarize(win.tumbling(R.readings_frame(spark, tables), 10)))
+        return render.late_data_lines(R.late_data_windows_frame(spark, tables, 10, r.delay))
     if r.name == "keyed-state":
         return render.running_average_lines(P.keyed_running_average_frame(spark, tables))
     return render.route_lines(T.routed_frame(spark, tables))
 
 
-def _late_batch(spark: SparkSession, tables: str) -> DataFrame:
-    """Batch mode ignores watermarks: every reading is on time."""
-    from pyspark.sql import functions as F
-
-    rows = win.summarize(win.tumbling(R.readings_frame(spark, tables), 10))
-    return rows.select(F.lit("window").alias("kind"), *win.WINDOW_COLUMNS)
-
-
 def run_scenario(
     spark: SparkSession,
     tables: str,

@@ -28,8 +28,9 @@ def side_output_routing(spark: SparkSession, tables: str, out: str | None = None
     Each route is its own output folder under ``out``; returns all routes
     read back together."""
     out = out or new_output_path(spark, "side_output_routing")
-    routing.write_routes(routed_frame(spark, tables), out)
-    return spark.read.parquet(out).select(*ROUTED_COLUMNS)
+    routed = routed_frame(spark, tables)
+    routing.write_routes(routed, out)
+    return spark.read.schema(routed.schema).parquet(out).select(*ROUTED_COLUMNS)
 
 
 def route_counts(spark: SparkSession, tables: str) -> DataFrame:

@@ -59,10 +59,10 @@ def two_decimals(total: str, count: str) -> Column:
     integer arithmetic, printed with '.' whatever the locale."""
     a = F.abs(F.col(total)).cast("decimal(38,0)")
     c = F.col(count).cast("decimal(38,0)")
-    hundredths = F.try_divide(a * 200 + c, c * 2)
-    hundredths = F.floor(hundredths).cast("decimal(38,0)")
-    whole = F.floor(hundredths / 100).cast("string")
-    frac = F.lpad(F.pmod(hundredths, F.lit(100)).cast("int").cast("string"), 2, "0")
+    twice, over = a * 200 + c, c * 2
+    hundredths = ((twice - F.pmod(twice, over)) / over).cast("bigint")  # exact: the remainder is gone
+    whole = ((hundredths - F.pmod(hundredths, F.lit(100))) / 100).cast("bigint").cast("string")
+    frac = F.lpad(F.pmod(hundredths, F.lit(100)).cast("string"), 2, "0")
     sign = F.when(F.col(total) < 0, F.lit("-")).otherwise(F.lit(""))
     return F.concat(sign, whole, F.lit("."), frac)
 

@@ -172,6 +172,7 @@ def exact_sessions(
     g, dl, w = int(gap), int(delay), int(slice_seconds)
     if g <= 0 or dl < 0 or w <= 0:
         raise ValueError("gap and slice_seconds must be positive and delay >= 0")
+    w = max(w, g + dl)  # narrower slices would copy readings into many neighbours
     groups = max(1, int(groups))
     work_dir(rows.sparkSession)
     lim = F.col("m") - F.lit(dl)

@@ -232,21 +232,7 @@ def replay_session_rows(
     return [[x[0], x[1], sorted(x[2]), x[3], x[4]] for x in closed + opened]
 
 
-def replay_sessions(
-    rows: pd.DataFrame, gap: int, delay: int, initial: list[list] | None = None
-) -> list[list]:
-    """:func:`replay_session_rows` over a pandas frame of ``seq, t, value, m``
-    (any row order)."""
-    rows = rows.sort_values("seq", kind="mergesort")
-    ms = [None if pd.isna(m) else int(m) for m in rows["m"].tolist()]
-    return replay_session_rows(
-        [int(t) for t in rows["t"].tolist()], [int(v) for v in rows["value"].tolist()], ms,
-        gap, delay, initial,
-    )
-
-
-DEFAULT_REPLAY_ROWS_PER_GROUP = 500_000
-DEFAULT_PARALLEL_ABOVE = 100_000
+DEFAULT_ROWS_PER_CALL = 500_000
 
 
 def sessions_with_watermark(
@@ -254,8 +240,7 @@ def sessions_with_watermark(
     gap: int = 7,
     delay: int = 3,
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
-    replay_rows_per_group: int = DEFAULT_REPLAY_ROWS_PER_GROUP,
-    parallel_above: int = DEFAULT_PARALLEL_ABOVE,
+    rows_per_call: int = DEFAULT_ROWS_PER_CALL,
 ) -> DataFrame:
     """Session summaries under the shared per-record watermark.
 
@@ -265,36 +250,25 @@ def sessions_with_watermark(
     behind the watermark (``t > m - delay`` for all) comes out unchanged: all
     sessions it touches are open and none of its readings can be dropped. So
     batch sessions are computed in parallel first. Those holding a reading
-    behind the watermark are resolved in one of two ways:
-
-    * up to ``parallel_above`` rows, replayed in arrival order in pandas,
-      many sessions per Python call (about ``replay_rows_per_group`` rows);
-    * larger ones, typically a hot key reporting without pause, with
-      :func:`tidemark.operators.sessions.exact_sessions`, which splits them
-      over event-time slices so no task holds a whole session.
+    behind the watermark, of whatever size, are resolved by
+    :func:`tidemark.operators.sessions.exact_sessions`, which splits them over
+    event-time slices so no task holds a whole session. One Python call takes
+    about ``rows_per_call`` of their rows.
     """
-    _check_positive(gap=gap)
+    from tidemark.operators.sessions import exact_sessions
+
+    _check_positive(gap=gap, rows_per_call=rows_per_call)
     if delay < 0:
         raise ValueError("delay must be >= 0")
-    if parallel_above < 0:
-        raise ValueError("parallel_above must be >= 0")
     behind = F.col("m").isNotNull() & (F.col("t") <= F.col("m") - F.lit(int(delay)))
     rows = session_starts(df.withColumn("_behind", behind), gap, slice_seconds=slice_seconds)
     # The branches below read these rows; write them once to the session's
     # checkpoint folder so the watermark and sessions are not computed twice.
     work_dir(df.sparkSession)
     rows = rows.checkpoint(eager=True)
-    summary = (
-        rows.groupBy("key", "session_start")
-        .agg(
-            F.count(F.lit(1)).alias("count"),
-            F.sum(F.col("value").cast("long")).alias("sum"),
-            F.max("value").alias("max"),
-            F.sort_array(F.collect_list(F.col("t").cast("long"))).alias("events"),
-            F.max(F.col("_behind").cast("int")).alias("_replay"),
-        )
-    )
-    clean_out = summary.where(F.col("_replay") == 0).select(
+    touched = rows.where("_behind").select("key", "session_start").distinct().checkpoint(eager=True)
+    whole = rows.join(touched, on=["key", "session_start"], how="left_anti")
+    clean = summarize(whole, ["key", "session_start"]).select(
         "key",
         F.col("session_start").alias("window_start"),
         (F.element_at("events", -1) + F.lit(int(gap))).alias("window_end"),
@@ -303,58 +277,9 @@ def sessions_with_watermark(
         "max",
         "events",
     )
-    large = F.col("count") > F.lit(int(parallel_above))
-    pending_sessions = summary.where(F.col("_replay") == 1).select("key", "session_start", "count")
-    sizes = pending_sessions.agg(
-        F.sum(F.when(~large, F.col("count"))).alias("small"),
-        F.sum(F.when(large, F.col("count"))).alias("large"),
-    ).first()
-    small_rows, large_rows = int(sizes["small"] or 0), int(sizes["large"] or 0)
-    g, dl = int(gap), int(delay)
+    pending = rows.join(touched, on=["key", "session_start"], how="left_semi").select(
+        "seq", "key", "t", "value", "m", "session_start"
+    )
     base_groups = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-    def pending(which) -> DataFrame:
-        keys = pending_sessions.where(which).select("key", "session_start")
-        return rows.join(keys, on=["key", "session_start"], how="left_semi").select(
-            "seq", "key", "t", "value", "m", "session_start"
-        )
-
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        # One pass over the group sorted by (key, session start, seq); each
-        # batch session is replayed on its own.
-        pdf = pdf.sort_values(["key", "session_start", "seq"], kind="mergesort")
-        keys = pdf["key"].tolist()
-        starts = pdf["session_start"].tolist()
-        ts = [int(x) for x in pdf["t"].tolist()]
-        vs = [int(x) for x in pdf["value"].tolist()]
-        ms = [None if pd.isna(x) else int(x) for x in pdf["m"].tolist()]
-        out = []
-        i, n = 0, len(keys)
-        while i < n:
-            j = i
-            while j < n and keys[j] == keys[i] and starts[j] == starts[i]:
-                j += 1
-            for start, end, times, total, top in replay_session_rows(ts[i:j], vs[i:j], ms[i:j], g, dl):
-                out.append((keys[i], start, end, len(times), total, top, times))
-            i = j
-        return pd.DataFrame(out, columns=WINDOW_COLUMNS)
-
-    out = clean_out
-    if small_rows:
-        # Grouped by a hash of (key, session start): one Python call handles
-        # many sessions, and the sessions of a hot key spread over all
-        # groups; the group count grows with the rows to replay.
-        groups = max(1, base_groups, -(-small_rows // int(replay_rows_per_group)))
-        replayed = (
-            pending(~large)
-            .withColumn("_group", F.pmod(F.xxhash64("key", "session_start"), F.lit(groups)))
-            .groupBy("_group")
-            .applyInPandas(replay, WINDOW_SCHEMA)
-        )
-        out = out.unionByName(replayed)
-    if large_rows:
-        from tidemark.operators.sessions import exact_sessions
-
-        groups = max(1, base_groups, -(-large_rows // int(replay_rows_per_group)))
-        out = out.unionByName(exact_sessions(pending(large), gap, delay, slice_seconds, groups))
-    return out
+    groups = max(base_groups, -(-pending.count() // int(rows_per_call)))
+    return clean.unionByName(exact_sessions(pending, int(gap), int(delay), slice_seconds, groups))

@@ -38,14 +38,22 @@ DEFAULT_MAX_BUCKETS = 100_000
 
 @dataclass(frozen=True)
 class Bucketing:
-    """Equal-width buckets of an integer order column."""
+    """Equal-width buckets of an integer order column.
+
+    Values outside the planned range go to one bucket below and one above it,
+    so a few far values do not stretch the others' buckets.
+    """
 
     origin: int
     width: int
+    last: int | None = None
 
     def column(self, order: str | Column) -> Column:
         c = F.col(order) if isinstance(order, str) else order
-        return F.floor((c - F.lit(self.origin)) / F.lit(self.width)).cast("long")
+        b = F.floor((c - F.lit(self.origin)) / F.lit(self.width)).cast("long")
+        if self.last is None:
+            return b
+        return F.greatest(F.lit(-1).cast("long"), F.least(F.lit(self.last + 1).cast("long"), b))
 
 
 def plan_buckets(
@@ -54,17 +62,20 @@ def plan_buckets(
     rows_per_bucket: int | None = None,
     max_buckets: int = DEFAULT_MAX_BUCKETS,
 ) -> Bucketing:
-    """Choose a bucket width for ``order`` from its min, max and row count.
+    """Choose a bucket width for ``order`` from the range that holds all but the
+    outermost thousandths of its values, and its row count.
 
     One small aggregate over the single column (partial aggregation, no
     shuffle of rows). The width keeps both the bucket count and the expected
     rows per bucket bounded. Without ``rows_per_bucket`` the size follows the
     session's parallelism (see the module notes).
     """
-    row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(order).alias("n")).first()
+    row = df.agg(F.percentile_approx(order, [0.001, 0.999], 10_000).alias("q"), F.count(order).alias("n")).first()
+    lo, hi = row["q"] or (None, None)
     if rows_per_bucket is None:
         rows_per_bucket = bucket_rows_for(row["n"] or 0, df.sparkSession.sparkContext.defaultParallelism)
-    return buckets_from_stats(row["lo"], row["hi"], row["n"], rows_per_bucket, max_buckets)
+    plan = buckets_from_stats(lo, hi, row["n"], rows_per_bucket, max_buckets)
+    return plan if lo is None else Bucketing(plan.origin, plan.width, (int(hi) - int(lo)) // plan.width)
 
 
 def bucket_rows_for(rows: int, parallelism: int) -> int:

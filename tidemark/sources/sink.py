@@ -52,6 +52,22 @@ class SinkResult:
     preview: DataFrame
     table: DataFrame
 
+    def keep_preview(self) -> DataFrame:
+        """Write the preview beside the table and return it read back."""
+        path = f"{self.path}-preview"
+        self.preview.write.parquet(path)
+        return self.table.sparkSession.read.schema(self.table.schema).parquet(path)
+
+
+def record_count(spark: SparkSession, path: str, rows: int) -> None:
+    """Write the number of rows as text to ``{path}.count``."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(f"{path}.count")
+    out = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target, True)
+    try:
+        out.write(bytearray(str(rows).encode()))
+    finally:
+        out.close()
+
 
 def write_table(
     df: DataFrame,
@@ -62,7 +78,8 @@ def write_table(
     preview_rows: int = PREVIEW_ROWS,
     partition_by: list[str] | None = None,
 ) -> SinkResult:
-    """Write ``df`` as Parquet, counting the rows in the same pass."""
+    """Write ``df`` as Parquet, counting the rows in the same pass; the count is
+    recorded beside the table."""
     spark = df.sparkSession
     if path is None:
         path = new_output_path(spark, name)
@@ -72,7 +89,8 @@ def write_table(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     rows = int(obs.get["rows"])
-    table = spark.read.parquet(path)
+    record_count(spark, path, rows)
+    table = spark.read.schema(df.schema).parquet(path)
     if partition_by:
         table = table.select(*df.columns)
     return SinkResult(path=path, rows=rows, preview=table.limit(preview_rows), table=table)

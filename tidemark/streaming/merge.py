@@ -1,9 +1,10 @@
 """Tables kept current by merging deliveries into them by key.
 
 Each delivery carries a batch id. A merge writes a new snapshot of the target
-(``v=<n>``) from the previous one and the delivery, then records the batch id
-as applied; a batch id seen before is skipped, so delivering it again changes
-nothing. Plain Parquet has no in-place MERGE, so a snapshot is rewritten per
+(``v=<n>``) from the previous one and the delivery. Before that it notes which
+snapshot the batch id goes to; the batch counts as applied once that snapshot
+is complete. So a crash at any point leaves either no trace in the table or an
+applied batch, and delivering a batch again changes nothing. Plain Parquet has no in-place MERGE, so a snapshot is rewritten per
 delivery; a table format with MERGE would update only the changed files.
 """
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import parse
 from tidemark.streaming.exact import EventTimeStream
-from tidemark.streaming.state import VersionedTable, _fs, list_children, path_exists
+from tidemark.streaming.state import VersionedTable, _fs, list_children
 
 
 class MergeTarget:
@@ -39,11 +40,14 @@ class MergeTarget:
         self.keys, self.schema, self.how, self.values = keys, schema, how, value_columns
         self.snapshots = VersionedTable(spark, f"{self.root}/snapshots", schema)
 
-    def _marker(self, batch_id) -> str:
-        return f"{self.root}/applied/{batch_id}"
+    def _noted(self) -> list[tuple[int, str]]:
+        """(snapshot, batch id) of every merge begun."""
+        names = (name.partition("-") for name in list_children(self.spark, f"{self.root}/batches"))
+        return [(int(version), batch) for version, _, batch in names]
 
     def applied(self, batch_id) -> bool:
-        return path_exists(self.spark, self._marker(batch_id))
+        done = set(self.snapshots.versions())
+        return any(batch == str(batch_id) and version in done for version, batch in self._noted())
 
     def table(self) -> DataFrame:
         return self.snapshots.read(self.snapshots.latest())
@@ -66,9 +70,11 @@ class MergeTarget:
                 *[(F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(f"_d_{c}"), F.lit(0))).alias(c)
                   for c in self.values],
             ).select(*cols)
-        self.snapshots.write(merged, 0 if last is None else last + 1)
-        fs, p = _fs(self.spark, self._marker(batch_id))
+        # A snapshot number is used for one attempt only.
+        version = 1 + max([-1 if last is None else last, *(v for v, _ in self._noted())])
+        fs, p = _fs(self.spark, f"{self.root}/batches/{version:012d}-{batch_id}")
         fs.create(p, True).close()
+        self.snapshots.write(merged, version)
         return True
 
 
@@ -85,7 +91,6 @@ class WindowResultsUpsert:
         self.target = MergeTarget(
             spark, f"{self.root}/target", ["key", "window_start", "window_end"], WINDOW_SCHEMA
         )
-        self._next = 0
 
     def deliver(self, lines: DataFrame, batch_id: int) -> bool:
         """Process one delivery of ``seq, line`` rows; batch ids must rise
