@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.llm import decontaminate, groups, line_dedup, near_dedup, packing
 
@@ -43,12 +44,30 @@ def test_grouping_misses_no_link_of_a_bucket(spark, per_bucket):
     linked = {(a, b) for a in range(200) for b in range(a) if rng.random() < 0.01}
     wanted = {(a, b) for a, b in linked if any({a, b} <= s for s in by.values())}
     table = spark.createDataFrame(sorted(linked), "a bigint, b bigint")
-    got = groups.linked_groups(spark.createDataFrame(buckets, "bucket bigint, id bigint"), lambda pairs, ids: pairs.join(table, ["a", "b"]))
+    sketch = lambda ids: ids.selectExpr("id", "1 AS n", "array(0L) AS bits")  # rules nothing out
+    got = groups.linked_groups(spark.createDataFrame(buckets, "bucket bigint, id bigint"), sketch, lambda pairs: pairs.join(table, ["a", "b"]), 1, 80)
     found = {r["id"]: r["component"] for r in got.collect()}
     want = lowest_of_each(range(200), wanted)
     assert {n: found.get(n, n) for n in range(200)} == want
 
 
+def test_bitmaps_rule_out_no_similar_pair(spark):
+    rng = random.Random(5)
+    sets = []
+    for _ in range(60):
+        base = [rng.randrange(-(2**63), 2**63) for _ in range(rng.choice([1, 5, 40, 400]))]
+        sets.append(base)
+        sets.append(base[rng.randrange(1 + len(base) // 3) :] + [rng.randrange(2**63) for _ in range(rng.randrange(1 + len(base) // 10))])
+    elements = spark.createDataFrame([(i, h) for i, s in enumerate(sets) for h in set(s)], "id int, h bigint")
+    rows = elements.groupBy("id").agg(F.struct(F.count("h").alias("n"), groups.bitmap("h", 4).alias("bits")).alias("x"))
+    pairs = rows.crossJoin(rows.selectExpr("id AS other", "x AS y")).where(groups.may_be_similar("x", "y", 4, 80))
+    possible = {(r["id"], r["other"]) for r in pairs.select("id", "other").collect()}
+    similar = {(i, j) for i, s in enumerate(map(set, sets)) for j, t in enumerate(map(set, sets)) if 100 * len(s & t) >= 80 * len(s | t)}
+    assert len(similar) > len(sets)
+    assert similar <= possible
+    assert len(possible) < len(sets) ** 2 / 4
+
+
 def edited(rng, words, edits):
     words = list(words)
     for _ in range(edits):

@@ -8,6 +8,10 @@ several groups are compared with one pivot at a time, and only what then
 remains is compared pair by pair. Every pair that shares a bucket is in the end
 either compared or known to be in one group.
 
+A comparison first looks at small bitmaps of the two sets, which rule out most
+pairs and never a linked one. In the last step this happens inside the join, so
+that only pairs that may be linked are ever written.
+
 All steps are joins and aggregates; ids are numbers.
 """
 
@@ -15,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import broadcast_if_small, keep
@@ -46,41 +50,66 @@ def components(links: DataFrame) -> DataFrame:
         before = state
 
 
-def linked_groups(buckets: DataFrame, confirm: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+def bitmap(element: str, words: int) -> Column:
+    """Aggregate: ``words`` 64-bit numbers with a bit set for each hash in ``element``."""
+    h = F.col(element)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), h.bitwiseAND(63).cast("int"))
+    own = lambda k: F.when(F.pmod(F.shiftrightunsigned(h, 6), F.lit(words)) == k, bit).otherwise(F.lit(0).cast("bigint"))
+    return F.array(*(F.bit_or(own(k)) for k in range(words)))
+
+
+def may_be_similar(x: str, y: str, words: int, similarity: int) -> Column:
+    """False only for sets that cannot reach a Jaccard similarity of ``similarity`` percent.
+
+    ``x`` and ``y`` are structs of a set's size ``n`` and its bitmap ``bits``.
+    Every bit in which two bitmaps differ stands for an element that one set
+    lacks, and similar sets differ in few.
+    """
+    n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
+    differ = sum((F.bit_count(F.get(f"{x}.bits", F.lit(k)).bitwiseXOR(F.get(f"{y}.bits", F.lit(k)))) for k in range(words)), F.lit(0))
+    return (100 * F.least(n, m) >= similarity * F.greatest(n, m)) & ((100 + similarity) * differ <= (100 - similarity) * (n + m))
+
+
+def linked_groups(buckets: DataFrame, sketch: Callable[[DataFrame], DataFrame], confirm: Callable[[DataFrame], DataFrame],
+                  words: int, similarity: int) -> DataFrame:
     """(id, component) of all ids linked with another one.
 
-    ``buckets``: rows (bucket, id). ``confirm`` takes pairs (a, b) and the ids
-    that can occur in any pair, and returns the pairs that are linked.
+    ``buckets``: rows (bucket, id). ``sketch`` takes the ids that occur in any
+    pair and returns a stored table (id, n, bits) with the size and the bitmap
+    of each one's set. ``confirm`` takes pairs (a, b) with a > b and
+    returns the linked ones.
     """
     c = F.col
     shared = keep(buckets.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").drop("high"), "buckets")
     members = keep(buckets.join(broadcast_if_small(shared), "bucket").distinct(), "members")
-    ids = keep(members.select("id").distinct(), "candidates")
-    tried = keep(members.where("id > low").groupBy(c("id").alias("a")).agg(F.min("low").alias("b")), "pairs")
-    links = keep(confirm(tried, ids), "links")
+    sketches = sketch(keep(members.select("id").distinct(), "candidates"))
+    sketch_of = lambda name: sketches.select(c("id").alias(name), F.struct("n", "bits").alias(f"set_{name}"))
+    ordered = lambda pairs, x, y: pairs.select(F.greatest(x, y).alias("a"), F.least(x, y).alias("b")).distinct()
+    possible = lambda one, other: may_be_similar(f"set_{one}", f"set_{other}", words, similarity)
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        close = pairs.join(sketch_of("a"), "a").join(sketch_of("b"), "b").where(possible("a", "b"))
+        return keep(confirm(keep(close.select("a", "b"), "pairs")), "links")
+
+    links = compare(members.where("id > low").groupBy(c("id").alias("a")).agg(F.min("low").alias("b")))
     groups = components(links)
     members = members.drop("low")
     for step in range(PIVOT_ROUNDS + 1):
-        now = members.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("grp"))
-        now = keep(now, "grouped")
+        now = keep(members.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("grp")), "grouped")
         turn = F.xxhash64(F.lit(step), "id")
         mixed = now.groupBy("bucket").agg(F.min("grp").alias("low"), F.max("grp").alias("high"), F.min_by("id", turn).alias("pivot"),
                                           F.min_by("grp", turn).alias("pivot_grp")).where("low < high")
         mixed = keep(mixed.select("bucket", "pivot", "pivot_grp"), "mixed")
+        if mixed.isEmpty():
+            break
         open_members = now.join(broadcast_if_small(mixed), "bucket")
         if step < PIVOT_ROUNDS:
             pairs = open_members.where("grp <> pivot_grp").select(c("id").alias("x"), c("pivot").alias("y"))
+            found = compare(ordered(pairs, "x", "y"))
         else:
-            one, other = open_members.select("bucket", c("id").alias("x"), c("grp").alias("g")), open_members.select("bucket", c("id").alias("y"), c("grp").alias("h"))
-            pairs = one.join(other, "bucket").where("g < h").select("x", "y")
-        pairs = pairs.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
-        pairs = keep(pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-        if pairs.isEmpty():
-            if mixed.isEmpty():
-                break
-            continue
-        found = keep(confirm(pairs, ids), "links")
-        tried = tried.union(pairs)
+            side = lambda name, grp: open_members.select("bucket", c("id").alias(name), c("grp").alias(grp)).join(sketch_of(name), name)
+            pairs = side("a", "g").join(side("b", "h"), "bucket").where((c("g") < c("h")) & possible("a", "b"))
+            found = keep(confirm(keep(ordered(pairs, "a", "b"), "pairs")), "links")
         if not found.isEmpty():
             links = links.union(found)
             groups = components(links)

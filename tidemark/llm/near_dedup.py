@@ -35,6 +35,8 @@ BANDS, ROWS = 20, 5
 PLACES = BANDS * ROWS
 #: Linked when 100 * common >= SIMILARITY * all elements.
 SIMILARITY = 85
+#: 64-bit numbers in the bitmap of a text's set.
+BITMAP = 16
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -96,23 +98,31 @@ def set_key(elements: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(elements.tobytes()) - 2**63
 
 
+def bitmap(elements: np.ndarray) -> np.ndarray:
+    """BITMAP 64-bit numbers with a bit set for each hash."""
+    bits = np.zeros(64 * BITMAP, np.uint8)
+    bits[elements % np.uint64(64 * BITMAP)] = 1
+    return np.packbits(bits, bitorder="little").view(np.int64)
+
+
 def signed(documents: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, set_key (null for an empty set) and the bands of every row."""
+    """doc_id, n_shingles, set_key (null for an empty set), bands and bitmap of every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            sizes, keys, found = [], [], []
+            sizes, keys, found, bits = [], [], [], []
             for t in b.column("text").cast(pa.binary()):
                 s = shingles(t.as_py())
                 sizes.append(len(s))
                 keys.append(set_key(s) if len(s) else None)
                 found.append(bands(signature(s)).view(np.int64) if len(s) else None)
+                bits.append(bitmap(s))
             yield pa.RecordBatch.from_arrays(
-                [b.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(found, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_key", "bands"])
+                [b.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(found, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_key", "bands", "bits"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {dict(documents.dtypes)['doc_id']}, n_shingles bigint, set_key bigint, bands array<bigint>")
+        run, f"doc_id {dict(documents.dtypes)['doc_id']}, n_shingles bigint, set_key bigint, bands array<bigint>, bits array<bigint>")
 
 
 def texts_of_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -149,21 +159,18 @@ def near_groups(documents: DataFrame) -> DataFrame:
     c = F.col
     rows = keep(signed(documents), "signatures")
     sets = rows.where("set_key IS NOT NULL").groupBy(c("set_key").alias("id")).agg(
-        F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("n_shingles").alias("n"))
+        F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("bits").alias("bits"), F.first("n_shingles").alias("n"))
     sets = keep(sets.where("doc_id IS NOT NULL"), "sets")
     buckets = sets.select("id", F.posexplode("bands").alias("band", "value")).select(F.xxhash64("band", "value").alias("bucket"), "id")
-    sizes = sets.select("id", "n")
     texts: list[DataFrame] = []
 
-    def confirm(pairs: DataFrame, ids: DataFrame) -> DataFrame:
-        if not texts:
-            texts.append(keep(texts_of_sets(documents, keep(sets.join(ids, "id").select("id", "doc_id"), "wanted")), "texts"))
-        n = lambda name: sizes.select(c("id").alias(name), c("n").alias(f"n_{name}"))
-        close = pairs.join(n("a"), "a").join(n("b"), "b").where(100 * F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b"))
-        return similar(close.select("a", "b"), texts[0])
+    def sketch(ids: DataFrame) -> DataFrame:
+        wanted = keep(sets.join(broadcast_if_small(ids), "id").select("id", "doc_id", "n", "bits"), "wanted")
+        texts.append(keep(texts_of_sets(documents, wanted.select("id", "doc_id")), "texts"))
+        return wanted.drop("doc_id")
 
-    groups = linked_groups(buckets, confirm).withColumnRenamed("id", "set_key")
-    grouped = rows.drop("bands").join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    groups = linked_groups(buckets, sketch, lambda pairs: similar(pairs, texts[0]), BITMAP, SIMILARITY).withColumnRenamed("id", "set_key")
+    grouped = rows.drop("bands", "bits").join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     lowest = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("lowest"))
     out = grouped.join(lowest, "component", "left").withColumn("component_id", F.coalesce("lowest", "doc_id"))
     return out.select("doc_id", "n_shingles", "component_id", c("doc_id").eqNullSafe(c("component_id")).alias("kept"))
