@@ -38,21 +38,25 @@ def canonical_words(text: str) -> Column:
     """
     c = F.regexp_replace(F.col(text), r"(?<=[\p{Ll}\p{N},;:]\s)(?=\p{Lu})", NAME)
     c = F.regexp_replace(c, r"\d+(?:[.,:]\d+)*", f" {NUMBER}$0 ")
-    c = F.regexp_replace(c, rf"(?<=\d {{1,2}})({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f"{UNIT}$1")
+    c = F.regexp_replace(c, rf"(\d {{1,2}})({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f"$1{UNIT}$2")
     words = F.split(F.lower(c), r"(?:[.,:](?!\d)|[^\p{L}\p{M}\p{N}\x01-\x03%€°.,:])+")
-    return F.filter(words, lambda w: w != "")
+    return F.array_remove(words, "")
 
 
 def windows(rows: DataFrame, key: str) -> DataFrame:
-    """(key, n_words, at, template, slots) of every window; slots are the values in it."""
+    """(key, n_words, at, template, slots) of every window.
+
+    ``slots`` has a number for each word of the window: a hash of the value
+    that fills it, or 0 for a plain word.
+    """
     is_slot = lambda w: F.ascii(w) <= 3
     words = rows.select(F.col(key), canonical_words("text").alias("words")).where(F.size("words") >= WINDOW)
-    hashed = words.withColumn("parts", F.transform("words", lambda w: F.when(is_slot(w), F.ascii(w).cast("bigint")).otherwise(F.xxhash64(w))))
-    starts = F.sequence(F.lit(0), F.size("parts") - WINDOW)
-    templates = F.transform(starts, lambda i: F.xxhash64(*(F.get("parts", i + k) for k in range(WINDOW))))
-    each = hashed.select(key, "words", F.posexplode(templates).alias("at", "template"))
-    return each.select(key, F.size("words").alias("n_words"), "at", "template",
-                       F.filter(F.slice("words", F.col("at") + 1, F.lit(WINDOW)), is_slot).alias("slots"))
+    hashed = words.select(key, F.size("words").alias("n_words"),
+                          F.transform("words", lambda w: F.when(is_slot(w), F.ascii(w).cast("bigint")).otherwise(F.xxhash64(w))).alias("parts"),
+                          F.transform("words", lambda w: F.when(is_slot(w), F.xxhash64(w)).otherwise(F.lit(0).cast("bigint"))).alias("values"))
+    each = hashed.select("*", F.explode(F.sequence(F.lit(0), F.col("n_words") - WINDOW)).alias("at"))
+    of_window = lambda array: (F.get(array, F.col("at") + k) for k in range(WINDOW))
+    return each.select(key, "n_words", "at", F.xxhash64(*of_window("parts")).alias("template"), F.array(*of_window("values")).alias("slots"))
 
 
 def leaked_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -63,12 +67,12 @@ def leaked_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     them).
     """
     c = F.col
-    asked = windows(benchmark.where("item_id IS NOT NULL"), "item_id").where(F.size("slots") <= MOST_SLOTS)
+    asked = windows(benchmark.where("item_id IS NOT NULL"), "item_id").where(F.size(F.array_remove("slots", 0)) <= MOST_SLOTS)
     asked = keep(asked.select("item_id", "template", c("n_words").alias("item_words"), c("at").alias("item_at"), c("slots").alias("item_slots")), "questions")
     hits = windows(docs, "doc_id").join(broadcast_if_small(asked), "template")
     copies = hits.groupBy("doc_id", "item_id", "item_words", (c("at") - c("item_at")).alias("shift")).agg(
         F.count_distinct("item_at").alias("n"), F.collect_set(F.arrays_zip("item_slots", "slots")).alias("pairs"))
-    pairs = F.array_distinct(F.flatten("pairs"))
+    pairs = F.filter(F.array_distinct(F.flatten("pairs")), lambda p: p["slots"] != 0)
     consistent = F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["item_slots"])))
     words = c("n") + (WINDOW - 1)
     found = copies.where((words >= F.least(F.lit(LEAST_WORDS), "item_words")) & consistent)
