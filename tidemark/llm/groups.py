@@ -61,13 +61,13 @@ def bitmap(element: str, words: int) -> Column:
 def may_be_similar(x: str, y: str, words: int, similarity: int) -> Column:
     """False only for sets that cannot reach a Jaccard similarity of ``similarity`` percent.
 
-    ``x`` and ``y`` are structs of a set's size ``n`` and its bitmap ``bits``.
+    ``x`` and ``y`` are structs of a set's size ``n``, or more, and its bitmap ``bits``.
     Every bit in which two bitmaps differ stands for an element that one set
     lacks, and similar sets differ in few.
     """
     n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
     differ = sum((F.bit_count(F.get(f"{x}.bits", F.lit(k)).bitwiseXOR(F.get(f"{y}.bits", F.lit(k)))) for k in range(words)), F.lit(0))
-    return (100 * F.least(n, m) >= similarity * F.greatest(n, m)) & ((100 + similarity) * differ <= (100 - similarity) * (n + m))
+    return (100 + similarity) * differ <= (100 - similarity) * (n + m)
 
 
 def linked_groups(buckets: DataFrame, sketch: Callable[[DataFrame], DataFrame], confirm: Callable[[DataFrame], DataFrame],
@@ -75,8 +75,8 @@ def linked_groups(buckets: DataFrame, sketch: Callable[[DataFrame], DataFrame],
     """(id, component) of all ids linked with another one.
 
     ``buckets``: rows (bucket, id). ``sketch`` takes the ids that occur in any
-    pair and returns a stored table (id, n, bits) with the size and the bitmap
-    of each one's set. ``confirm`` takes pairs (a, b) with a > b and
+    pair and returns a stored table (id, n, bits) with the size (or
+    more) and the bitmap of each one's set. ``confirm`` takes pairs (a, b) with a > b and
     returns the linked ones.
     """
     c = F.col
