@@ -91,8 +91,7 @@ def linked_groups(buckets: DataFrame, sketch: Callable[[DataFrame], DataFrame],
         close = pairs.join(sketch_of("a"), "a").join(sketch_of("b"), "b").where(possible("a", "b"))
         return keep(confirm(keep(close.select("a", "b"), "pairs")), "links")
 
-    links = compare(members.where("id > low").groupBy(c("id").alias("a")).agg(F.min("low").alias("b")))
-    groups = components(links)
+    groups = components(compare(members.where("id > low").groupBy(c("id").alias("a")).agg(F.min("low").alias("b"))))
     members = members.drop("low")
     for step in range(PIVOT_ROUNDS + 1):
         now = keep(members.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("grp")), "grouped")
@@ -111,7 +110,6 @@ def linked_groups(buckets: DataFrame, sketch: Callable[[DataFrame], DataFrame],
             pairs = side("a", "g").join(side("b", "h"), "bucket").where((c("g") < c("h")) & possible("a", "b"))
             found = keep(confirm(keep(ordered(pairs, "a", "b"), "pairs")), "links")
         if not found.isEmpty():
-            links = links.union(found)
-            groups = components(links)
+            groups = components(groups.toDF("a", "b").union(found))
         members = open_members.select("bucket", "id")
     return groups
