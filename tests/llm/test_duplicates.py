@@ -172,6 +172,23 @@ def test_questions_with_other_values_are_found(spark):
     assert decontaminate.leaked_questions(docs, asked.limit(0)).count() == 0
 
 
+DENSE = ["Find the next number: 2, 4, 8, 16, 32, 64, 128, 256, 512",
+         "When did Marie Curie and Pierre Curie share the Nobel Prize in Physics with Henri Becquerel of Paris?"]
+
+
+def found_in(spark, texts, questions):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    asked = spark.createDataFrame(list(enumerate(questions)), "item_id bigint, text string")
+    return {(r["doc_id"], r["item_id"]) for r in decontaminate.leaked_questions(docs, asked).collect()}
+
+
+def test_questions_full_of_numbers_or_names_are_found(spark):
+    other = ["Find the next number: 3, 9, 27, 81, 243, 729, 2187, 6561, 19683", DENSE[1].replace("Curie", "Smith").replace("Henri", "Paul")]
+    unlike = ["Scores of the day: 2, 4, 8, 16, 32, 64, 128, 256, 512", "We met Marie Curie and Pierre Curie at home"]
+    texts = [f"some words before. {t} and some after" for t in DENSE + other + unlike]
+    assert found_in(spark, texts, DENSE) == {(0, 0), (1, 1), (2, 0), (3, 1)}
+
+
 def test_leaking_rows_go(spark, scratch_dir):
     rows = [(1, QUESTION), (1, "clean"), (None, QUESTION), (None, None)]
     spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1).write.parquet(f"{scratch_dir}/d")

@@ -1,17 +1,21 @@
 """Benchmark questions in documents, also with other numbers, names or units.
 
-Texts are made canonical: numbers, names and units become typed placeholders,
-everything else is a lower-case word. Every window of eight words of the
-documents is looked up among those of the benchmark. Windows that keep the same
-distance between document and question belong to one copy of it; a document
-holds a question if such a copy covers 13 words of it (or all of a shorter one)
-and its slots are filled consistently: a value that the question repeats is
-replaced by one value throughout.
+Texts are made canonical: numbers, names and units fill typed slots, everything
+else is a lower-case word. Every window of eight words of the documents is
+looked up among those of the benchmark. Open slots say little, so a window with
+more than four of them is looked up with its values as they are.
+
+A window that is found places the question in the document, and the two are
+then compared word by word. Words agree if they are equal or fill slots of one
+type; runs of eight or more that agree are covered. A document holds a question
+if 13 words of it (or all of a shorter one) are covered and the slots are
+filled consistently: a value that the question repeats is replaced by one value
+throughout.
 
 Everything runs as DataFrame operations. Null and empty texts hold nothing.
-Questions under eight words are too short to be told from chance and are left
-out, as are windows with more than four placeholders. Repeated ids are judged
-together. Empty tables give an empty result.
+Questions under eight words, or of numbers alone, cannot be told from chance
+and are left out. Repeated ids give one result. Empty tables give an empty
+result.
 """
 
 from __future__ import annotations
@@ -19,11 +23,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import broadcast_if_small, keep, read, without_rows
+from tidemark.llm.common import BROADCAST_ROWS, broadcast_if_small, keep, read, without_rows
 
 WINDOW = 8
 MOST_SLOTS = 4
 LEAST_WORDS = 13
+#: A 1 in a run of at least WINDOW.
+COVERED = "|".join(f"(?<=1{{{k}}})1(?=1{{{WINDOW - 1 - k}}})" for k in range(WINDOW))
 
 #: First characters of placeholders: number, name, unit.
 NUMBER, NAME, UNIT = "\x01", "\x02", "\x03"
@@ -43,20 +49,32 @@ def canonical_words(text: str) -> Column:
     return F.array_remove(words, "")
 
 
-def windows(rows: DataFrame, key: str) -> DataFrame:
-    """(key, n_words, at, template, slots) of every window.
+def slot(code: Column) -> Column:
+    """Type of the slot that a word fills, 0 for a plain word."""
+    return code.bitwiseAND(3)
 
-    ``slots`` has a number for each word of the window: a hash of the value
-    that fills it, or 0 for a plain word.
-    """
-    is_slot = lambda w: F.ascii(w) <= 3
-    words = rows.select(F.col(key), canonical_words("text").alias("words")).where(F.size("words") >= WINDOW)
-    hashed = words.select(key, F.size("words").alias("n_words"),
-                          F.transform("words", lambda w: F.when(is_slot(w), F.ascii(w).cast("bigint")).otherwise(F.xxhash64(w))).alias("parts"),
-                          F.transform("words", lambda w: F.when(is_slot(w), F.xxhash64(w)).otherwise(F.lit(0).cast("bigint"))).alias("values"))
-    each = hashed.select("*", F.explode(F.sequence(F.lit(0), F.col("n_words") - WINDOW)).alias("at"))
-    of_window = lambda array: (F.get(array, F.col("at") + k) for k in range(WINDOW))
-    return each.select(key, "n_words", "at", F.xxhash64(*of_window("parts")).alias("template"), F.array(*of_window("values")).alias("slots"))
+
+def value(code: Column) -> Column:
+    """The word itself."""
+    return code.bitwiseAND(-4)
+
+
+def coded(rows: DataFrame, *keys: str) -> DataFrame:
+    """(keys, codes) of texts with a window: a number for each word, its hash with the slot's type in the last two bits."""
+    code = lambda w: F.when(F.ascii(w) > 3, value(F.xxhash64(w))).otherwise(value(F.xxhash64(w)).bitwiseOR(F.ascii(w)))
+    return rows.select(*keys, F.transform(canonical_words("text"), code).alias("codes")).where(F.size("codes") >= WINDOW)
+
+
+def windows(texts: DataFrame, key: str) -> DataFrame:
+    """(key, n_words, at, template) of every window."""
+    c = F.col
+    each = texts.select(key, "codes", F.size("codes").alias("n_words"), F.explode(F.sequence(F.lit(0), F.size("codes") - WINDOW)).alias("at"))
+    words = [c(f"w{k}") for k in range(WINDOW)]
+    each = each.select(key, "n_words", "at", *(F.get("codes", c("at") + k).alias(f"w{k}") for k in range(WINDOW)))
+    each = each.select("*", sum(((slot(w) > 0).cast("int") for w in words), F.lit(0)).alias("slots"))
+    template = F.when(c("slots") <= MOST_SLOTS, F.xxhash64(*(F.when(slot(w) > 0, slot(w)).otherwise(w) for w in words))).when(
+        c("slots") < WINDOW, F.xxhash64(*words))
+    return each.select(key, "n_words", "at", template.alias("template")).where("template IS NOT NULL")
 
 
 def leaked_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -67,16 +85,29 @@ def leaked_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     them).
     """
     c = F.col
-    asked = windows(benchmark.where("item_id IS NOT NULL"), "item_id").where(F.size(F.array_remove("slots", 0)) <= MOST_SLOTS)
-    asked = keep(asked.select("item_id", "template", c("n_words").alias("item_words"), c("at").alias("item_at"), c("slots").alias("item_slots")), "questions")
-    hits = windows(docs, "doc_id").join(broadcast_if_small(asked), "template")
-    copies = hits.groupBy("doc_id", "item_id", "item_words", (c("at") - c("item_at")).alias("shift")).agg(
-        F.count_distinct("item_at").alias("n"), F.collect_set(F.arrays_zip("item_slots", "slots")).alias("pairs"))
-    pairs = F.filter(F.array_distinct(F.flatten("pairs")), lambda p: p["slots"] != 0)
-    consistent = F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["item_slots"])))
-    words = c("n") + (WINDOW - 1)
+    questions = keep(coded(benchmark.where("item_id IS NOT NULL"), "item_id").distinct(), "questions")
+    asked = windows(questions, "item_id").select("item_id", "template", c("n_words").alias("item_words"), c("at").alias("item_at")).distinct()
+    asked = keep(asked, "question-windows")
+    hits = windows(coded(docs, "doc_id"), "doc_id").join(broadcast_if_small(asked), "template")
+    place = F.struct("item_id", "item_words", (c("at") - c("item_at")).alias("start"))
+    places = keep(hits.select("doc_id", place.alias("place")).distinct().groupBy(c("doc_id").alias("id")).agg(F.collect_list("place").alias("places")), "question-places")
+
+    texts = coded(docs.join(broadcast_if_small(places), c("doc_id").eqNullSafe(c("id"))), "doc_id", "places")
+    copies = texts.select("doc_id", "codes", F.explode("places").alias("place")).select("doc_id", "place.item_id", "place.item_words", F.transform(
+        F.sequence(c("place.start"), c("place.start") + c("place.item_words") - 1), lambda i: F.get("codes", i)).alias("found"))
+    of_item = questions.select("item_id", F.size("codes").alias("item_words"), c("codes").alias("asked"))
+    copies = copies.join(F.broadcast(of_item) if asked.count() <= BROADCAST_ROWS else of_item, ["item_id", "item_words"])
+    copies = copies.select("doc_id", "item_id", "item_words", F.arrays_zip("asked", "found").alias("both"))
+    agree = lambda p: (value(p["asked"]) == value(p["found"])) | ((slot(p["asked"]) > 0) & (slot(p["asked"]) == slot(p["found"])))
+    marks = F.array_join(F.transform("both", lambda p: F.when(agree(p), "1").otherwise("0")), "")
+    copies = copies.withColumn("marks", F.regexp_replace(marks, COVERED, "2"))
+    filled = F.filter("both", lambda p, i: (F.substring("marks", i + 1, F.lit(1)) == "2") & (slot(p["asked"]) > 0))
+    pairs = F.array_distinct(F.transform(filled, lambda p: F.struct(p["asked"].alias("asked"), value(p["found"]).alias("found"))))
+    copies = copies.select("doc_id", "item_id", "item_words", F.length(F.replace("marks", F.lit("2"), F.lit(""))).alias("open"), pairs.alias("pairs"))
+    words = c("item_words") - c("open")
+    consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["asked"])))
     found = copies.where((words >= F.least(F.lit(LEAST_WORDS), "item_words")) & consistent)
-    return found.groupBy("doc_id", "item_id").agg(F.max(words).alias("words"), F.max(F.size(pairs)).alias("slots"))
+    return found.groupBy("doc_id", "item_id").agg(F.max(words).alias("words"), F.max(F.size("pairs")).alias("slots"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
