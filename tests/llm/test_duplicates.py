@@ -189,6 +189,13 @@ def test_questions_full_of_numbers_or_names_are_found(spark):
     assert found_in(spark, texts, DENSE) == {(0, 0), (1, 1), (2, 0), (3, 1)}
 
 
+def test_questions_in_other_capitals_and_blanks_are_found(spark):
+    asked = [QUESTION, DENSE[1]]
+    forms = [str.lower, str.upper, lambda t: t.replace(" ", "  "), lambda t: t.replace(" ", "\n"), lambda t: t.lower().replace("12", "15")]
+    texts = [f"so it goes: {form(t)}" for form in forms for t in asked]
+    assert found_in(spark, texts, asked) == {(i, i % 2) for i in range(len(texts))}
+
+
 def test_leaking_rows_go(spark, scratch_dir):
     rows = [(1, QUESTION), (1, "clean"), (None, QUESTION), (None, None)]
     spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1).write.parquet(f"{scratch_dir}/d")

@@ -2,8 +2,10 @@
 
 Texts are made canonical: numbers, names and units fill typed slots, everything
 else is a lower-case word. Every window of eight words of the documents is
-looked up among those of the benchmark. Open slots say little, so a window with
-more than four of them is looked up with its values as they are.
+looked up among those of the benchmark, in two forms: with open slots, and with
+names as plain words, since a copy in other capitals shows no names. Open slots
+say little, so a window with more than four of them is looked up with its
+numbers and units as they are.
 
 A window that is found places the question in the document, and the two are
 then compared word by word. Words agree if they are equal or fill slots of one
@@ -42,9 +44,9 @@ def canonical_words(text: str) -> Column:
 
     A name is a capitalised word that does not begin a sentence.
     """
-    c = F.regexp_replace(F.col(text), r"(?<=[\p{Ll}\p{N},;:]\s)(?=\p{Lu})", NAME)
+    c = F.regexp_replace(F.col(text), r"([\p{Ll}\p{N},;:]\s+)(?=\p{Lu})", f"$1{NAME}")
     c = F.regexp_replace(c, r"\d+(?:[.,:]\d+)*", f" {NUMBER}$0 ")
-    c = F.regexp_replace(c, rf"(\d {{1,2}})({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f"$1{UNIT}$2")
+    c = F.regexp_replace(c, rf"(\d\s+)({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f"$1{UNIT}$2")
     words = F.split(F.lower(c), r"(?:[.,:](?!\d)|[^\p{L}\p{M}\p{N}\x01-\x03%€°.,:])+")
     return F.array_remove(words, "")
 
@@ -55,26 +57,31 @@ def slot(code: Column) -> Column:
 
 
 def value(code: Column) -> Column:
-    """The word itself."""
+    """The word itself; a name has the value of the same plain word."""
     return code.bitwiseAND(-4)
 
 
 def coded(rows: DataFrame, *keys: str) -> DataFrame:
-    """(keys, codes) of texts with a window: a number for each word, its hash with the slot's type in the last two bits."""
-    code = lambda w: F.when(F.ascii(w) > 3, value(F.xxhash64(w))).otherwise(value(F.xxhash64(w)).bitwiseOR(F.ascii(w)))
-    return rows.select(*keys, F.transform(canonical_words("text"), code).alias("codes")).where(F.size("codes") >= WINDOW)
+    """(keys, codes) of every text: a number for each word, its hash with the slot's type in the last two bits."""
+    code = lambda w: F.when(F.ascii(w) > 3, value(F.xxhash64(w))).when(
+        F.ascii(w) == ord(NAME), value(F.xxhash64(F.substring(w, 2, 2**31 - 1))).bitwiseOR(ord(NAME))).otherwise(value(F.xxhash64(w)).bitwiseOR(F.ascii(w)))
+    # Exploding an array of one keeps the planner from computing the codes again for every filter on them.
+    return rows.select(*keys, F.explode(F.array(F.transform(canonical_words("text"), code))).alias("codes"))
 
 
 def windows(texts: DataFrame, key: str) -> DataFrame:
-    """(key, n_words, at, template) of every window."""
+    """(key, n_words, at, template) of every window, once for each form in which it is looked up."""
     c = F.col
-    each = texts.select(key, "codes", F.size("codes").alias("n_words"), F.explode(F.sequence(F.lit(0), F.size("codes") - WINDOW)).alias("at"))
+    each = texts.where(F.size("codes") >= WINDOW).select(key, "codes", F.size("codes").alias("n_words"), F.explode(F.sequence(F.lit(0), F.size("codes") - WINDOW)).alias("at"))
     words = [c(f"w{k}") for k in range(WINDOW)]
     each = each.select(key, "n_words", "at", *(F.get("codes", c("at") + k).alias(f"w{k}") for k in range(WINDOW)))
-    each = each.select("*", sum(((slot(w) > 0).cast("int") for w in words), F.lit(0)).alias("slots"))
-    template = F.when(c("slots") <= MOST_SLOTS, F.xxhash64(*(F.when(slot(w) > 0, slot(w)).otherwise(w) for w in words))).when(
-        c("slots") < WINDOW, F.xxhash64(*words))
-    return each.select(key, "n_words", "at", template.alias("template")).where("template IS NOT NULL")
+    count = lambda test: sum((test(slot(w)).cast("int") for w in words), F.lit(0))
+    each = each.select("*", count(lambda s: s == ord(NAME)).alias("names"), count(lambda s: s.bitwiseAND(1) == 1).alias("others"))
+    is_open = lambda w: slot(w).bitwiseAND(1) == 1
+    plain_names = F.when(c("others") <= MOST_SLOTS, F.xxhash64(*(F.when(is_open(w), slot(w)).otherwise(value(w)) for w in words))).when(
+        c("others") < WINDOW, F.xxhash64(*map(value, words)))
+    open_names = F.when((c("names") > 0) & (c("names") + c("others") <= MOST_SLOTS), F.xxhash64(*(F.when(slot(w) > 0, slot(w)).otherwise(w) for w in words)))
+    return each.select(key, "n_words", "at", F.explode(F.array(plain_names, open_names)).alias("template")).where("template IS NOT NULL")
 
 
 def leaked_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
