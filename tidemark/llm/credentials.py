@@ -6,7 +6,7 @@ parts of a credential are weak by themselves: a bare 40-character key or a
 service address is common in harmless text. These are reported only when the
 parts that complete them stand close by in the same block of text (blocks end
 at blank lines): a bare key next to an access identifier, and an address next
-to both. The parts are joined by their positions, each candidate with its
+to an access identifier and a secret, bare or assigned. The parts are joined by their positions, each candidate with its
 nearest neighbours, so a text full of candidates costs no more than its length.
 
 Null or empty text: no spans. Positions are code points, end exclusive.
@@ -33,7 +33,7 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 #: A run of digits is taken whole or not at all, so its least length can stand in the pattern.
 HEX = re.compile(r"[0-9a-f]{16,}")
-KEY = re.compile(r"(?<![A-Za-z0-9/+=])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=])")
+KEY = re.compile(r"(?<![A-Za-z0-9/+])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=])")
 ENDPOINT = re.compile(r"https?://[A-Za-z0-9.-]+(?::[0-9]+)?")
 BLOCK_END = re.compile(r"\n[ \t\r]*\n")
 REACH = 400
@@ -57,15 +57,17 @@ def near(span: Span, others: list[Span], reach: int, ends: list[int]) -> bool:
                for o in others[max(0, i - 1) : i + 1])
 
 
-def linked_spans(text: str, access: list[Span], reach: int = REACH) -> dict[str, list[Span]]:
+def linked_spans(text: str, access: list[Span], assigned: list[Span], reach: int = REACH) -> dict[str, list[Span]]:
     """Weak parts that are completed by the parts around them."""
     if not access:
         return {"key": [], "endpoint": []}
     ends = [m.start() for m in BLOCK_END.finditer(text)]
     keys = [m.span() for m in KEY.finditer(text) if len({c.isdigit() + 2 * c.isupper() for c in m[0]}) == 3]
     keys = [k for k in keys if near(k, access, reach, ends)]
-    hosts = [m.span() for m in ENDPOINT.finditer(text)] if keys else []
-    return {"key": keys, "endpoint": [h for h in hosts if near(h, access, reach, ends) and near(h, keys, reach, ends)]}
+    # What is assigned may be the access identifier itself, which is no secret.
+    secrets = [a for a in assigned if near(a, access, reach, ends) and not near(a, access, -1, ends)]
+    hosts = [m.span() for m in ENDPOINT.finditer(text)] if keys or secrets else []
+    return {"key": keys, "endpoint": [h for h in hosts if near(h, access, reach, ends) and (near(h, keys, reach, ends) or near(h, secrets, reach, ends))]}
 
 
 def listed(spans: dict[str, list[Span]], kinds: list[str]) -> str:
@@ -76,7 +78,7 @@ def listed(spans: dict[str, list[Span]], kinds: list[str]) -> str:
 def scan(text: str) -> tuple[int, int, int, str, str]:
     spans = base_spans(text)
     base = listed(spans, BASE)
-    spans |= linked_spans(text, spans["access"])
+    spans |= linked_spans(text, spans["access"], spans["assign"])
     return (*(len(spans[k]) for k in BASE), hashlib.sha256(base.encode()).hexdigest(), listed(spans, KINDS))
 
 
