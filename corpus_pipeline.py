@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.llm import decontaminate, language, line_dedup, near_dedup, packing
 from tidemark.llm.common import keep, read
 
+#: Percent of the word runs of two documents that are common in near duplicates.
+DOCUMENT_SIMILARITY = 80
+
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return language.accepted_documents(docs)
@@ -26,7 +29,7 @@ def distinct_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return near_dedup.one_of_each_group(docs)
+    return near_dedup.one_of_each_group(docs, DOCUMENT_SIMILARITY)
 
 
 def clean_of_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

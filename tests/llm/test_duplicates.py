@@ -97,6 +97,13 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(r["kept"] == (i == want[i]) for i, r in got.items())
 
 
+def test_similarity_of_near_duplicates_can_be_chosen(spark):
+    words = [f"w{i}" for i in range(104)]  # 100 runs of five; the copy shares 90 of 110
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:94] + [f"x{i}" for i in range(10)]))], "doc_id bigint, text string")
+    assert near_dedup.near_groups(docs).where("kept").count() == 2
+    assert near_dedup.near_groups(docs, 80).where("kept").count() == 1
+
+
 def test_near_duplicates_with_odd_ids(spark, scratch_dir):
     text = " ".join(f"w{i}" for i in range(50))
     rows = [(None, text), (None, text), (3, text), (3, text), (3, "another text of some words here"), (None, None)]

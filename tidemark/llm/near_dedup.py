@@ -1,15 +1,15 @@
 """Near-duplicate documents by SuperMinHash signatures.
 
 A text's set is its distinct runs of five words. Two documents are linked when
-their sets have a Jaccard similarity of at least 0.85; linked documents form a
+their sets have a Jaccard similarity of at least 0.85, or as asked for; linked documents form a
 group. Signatures are SuperMinHash (Ertl, 2017): each element visits the
 signature's places in the order of a random permutation, with ranks that grow
 from step to step, so an element never competes with itself for a place and
 most texts are done after a step or two. Documents whose signatures agree in a
 whole band share a bucket, and links are confirmed on the full sets.
 
-With 20 bands of 5 places, a pair at the least similarity is missed with a
-probability of 1 in 100,000; nothing else is approximate.
+With 20 bands of 5 places, a pair at a similarity of 0.85 is missed with a
+probability of 1 in 100,000, one at 0.8 with 0.04%; nothing else is approximate.
 
 Null or empty texts have an empty set and are linked with nothing. Texts under
 five words have their whole word sequence as one element. Equal sets are
@@ -33,7 +33,7 @@ from tidemark.llm.groups import linked_groups
 WORDS = 5
 BANDS, ROWS = 20, 5
 PLACES = BANDS * ROWS
-#: Linked when 100 * common >= SIMILARITY * all elements.
+#: Linked when 100 * common >= similarity * all elements.
 SIMILARITY = 85
 #: 64-bit numbers in the bitmap of a text's set.
 BITMAP = 16
@@ -137,7 +137,7 @@ def texts_of_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.mapInArrow(run, "id bigint, text string").dropDuplicates(["id"])
 
 
-def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def similar(pairs: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +146,7 @@ def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             for x, y in zip(b.column("text_a").cast(pa.binary()), b.column("text_b").cast(pa.binary()), strict=True):
                 one, other = shingles(x.as_py()), shingles(y.as_py())
                 common = len(np.intersect1d(one, other, assume_unique=True))
-                keep_it.append(100 * common >= SIMILARITY * (len(one) + len(other) - common))
+                keep_it.append(100 * common >= similarity * (len(one) + len(other) - common))
             yield b.select(["a", "b"]).filter(pa.array(keep_it, pa.bool_()))
 
     side = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
@@ -154,7 +154,7 @@ def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.mapInArrow(run, "a bigint, b bigint")
 
 
-def near_groups(documents: DataFrame) -> DataFrame:
+def near_groups(documents: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of (doc_id, text)."""
     c = F.col
     rows = keep(signed(documents), "signatures")
@@ -169,16 +169,16 @@ def near_groups(documents: DataFrame) -> DataFrame:
         texts.append(keep(texts_of_sets(documents, wanted.select("id", "doc_id")), "texts"))
         return wanted.drop("doc_id")
 
-    groups = linked_groups(buckets, sketch, lambda pairs: similar(pairs, texts[0]), BITMAP, SIMILARITY).withColumnRenamed("id", "set_key")
+    groups = linked_groups(buckets, sketch, lambda pairs: similar(pairs, texts[0], similarity), BITMAP, similarity).withColumnRenamed("id", "set_key")
     grouped = rows.drop("bands", "bits").join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     lowest = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("lowest"))
     out = grouped.join(lowest, "component", "left").withColumn("component_id", F.coalesce("lowest", "doc_id"))
     return out.select("doc_id", "n_shingles", "component_id", c("doc_id").eqNullSafe(c("component_id")).alias("kept"))
 
 
-def one_of_each_group(documents: DataFrame) -> DataFrame:
+def one_of_each_group(documents: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """The rows of ``documents`` less all but the first of each group."""
-    return without_rows(documents, lambda rows: near_groups(rows).where("NOT kept"))
+    return without_rows(documents, lambda rows: near_groups(rows, similarity).where("NOT kept"))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
