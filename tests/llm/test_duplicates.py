@@ -151,6 +151,13 @@ def test_repeated_lines_match_all_pairs(spark):
     assert all(r["kept"] == (want[p] == p) for p, r in got.items())
 
 
+def test_equal_short_lines_are_grouped(spark):
+    docs = spark.createDataFrame([(i, f"Read more\n\n{i}") for i in range(12)] + [(20, "two\ntwo ")], "doc_id bigint, text string")
+    gone = lambda **how: {(r["doc_id"], r["line_no"]) for r in line_dedup.repeated_lines(docs, **how).where("NOT kept").collect()}
+    assert gone() == {(i, 0) for i in range(1, 12)}
+    assert gone(short_copies=2) == {(i, 0) for i in range(1, 12)} | {(20, 1)}
+
+
 def test_texts_without_repeated_lines(spark, scratch_dir):
     same, other = "this line stands in many documents", "a line of its own in this text"
     rows = [(1, f"{same}\n{other}", 1), (2, f"x\n{same}\n\ny", 1), (3, same, 1), (None, None, 1), (5, "", 1), (2, f"x\n{same}\n\ny", 1)]
