@@ -280,3 +280,13 @@ def test_packed_tables_hold_every_word(spark):
             end += size
         assert end <= 128
     assert packing.pack(docs.limit(0)).count() == 0
+
+
+def test_near_copies_are_packed_apart(spark, scratch_dir):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(i % 7, " ".join([*words, f"x{i}"]), None) for i in range(20)] + [(None, "", None)] * 2
+    spark.createDataFrame(rows, "doc_id bigint, text string, source string").write.parquet(f"{scratch_dir}/documents.parquet")
+    got = packing.packed_documents(spark, scratch_dir)
+    assert got.count() == len(rows)
+    assert got.where("length > 1").select("sequence").distinct().count() == 20
+    assert got.where("length = 1").select("sequence").distinct().count() == 2

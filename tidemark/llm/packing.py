@@ -2,7 +2,7 @@
 
 Each document goes into the fullest sequence that still has room for it (best
 fit, longest documents first), provided that the sequence holds no copy of the
-same text and not yet too many documents of the same source. Open sequences
+same text, or none of the same cluster if the documents come with clusters, and not yet too many documents of the same source. Open sequences
 are ordered by the room they have left and carry bitmaps of their sources and
 duplicate clusters; the search goes on from the tightest fit to the next until
 one is compatible, and opens a new sequence if none is.
@@ -21,11 +21,13 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import keep, read
+from tidemark.llm.common import broadcast_if_small, keep, read
+from tidemark.llm.near_dedup import near_groups
 
 CAPACITY = 4096
 PER_SOURCE = 8
@@ -83,29 +85,33 @@ def best_fit(items: list[tuple[int, object, object]], capacity: int, per_source:
     return out
 
 
-def measured(docs: DataFrame) -> DataFrame:
-    """doc_id, source, length and a hash of the text's words for every row."""
+def measured(docs: DataFrame, cluster: str | None) -> DataFrame:
+    """doc_id, source, length and cluster of every row; without one, a hash of the text's words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             words = [(t.as_py() or b"").split() for t in b.column("text").cast(pa.binary())]
             clusters = [xxhash.xxh3_64_intdigest(b" ".join(w)) - 2**63 for w in words]
             yield pa.RecordBatch.from_arrays(
-                [b.column("doc_id"), b.column("source"), pa.array([len(w) + 1 for w in words], pa.int64()), pa.array(clusters, pa.int64())],
+                [b.column("doc_id"), b.column("source"), pa.array([len(w) + 1 for w in words], pa.int64()), pc.coalesce(b.column("cluster"), pa.array(clusters, pa.int64()))],
                 ["doc_id", "source", "length", "cluster"])
 
-    return docs.select("doc_id", F.col("source").cast("string").alias("source"), "text").mapInArrow(
+    given = (F.col(cluster) if cluster else F.lit(None)).cast("bigint").alias("cluster")
+    return docs.select("doc_id", F.col("source").cast("string").alias("source"), "text", given).mapInArrow(
         run, f"doc_id {dict(docs.dtypes)['doc_id']}, source string, length bigint, cluster bigint")
 
 
-def pack(docs: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE) -> DataFrame:
+def pack(docs: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE, cluster: str | None = None) -> DataFrame:
     """Place every row of (doc_id, source, text).
 
+    ``cluster`` names a column of numbers: rows with the same one are copies of
+    each other. Without it, or where it is null, copies are equal texts.
+
     Returns for each piece of a document: its number and its first word, its
     length, and the sequence and the position where it goes.
     """
     c = F.col
-    rows = keep(measured(docs), "lengths")
+    rows = keep(measured(docs, cluster), "lengths")
     groups = max(1, round(rows.count() / GROUP_ROWS))
     pieces = rows.withColumn("place", F.monotonically_increasing_id()).select(
         "*", F.explode(F.sequence(F.lit(0), F.floor((c("length") - 1) / capacity).cast("int"))).alias("piece"))
@@ -129,6 +135,14 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE
         run, f"doc_id {kind}, piece int, first_word bigint, length bigint, sequence bigint, position bigint")
 
 
+def with_clusters(docs: DataFrame) -> DataFrame:
+    """(doc_id, source, text, cluster) of a stored table: near duplicates share a cluster, empty texts have none."""
+    rows = docs.select("doc_id", "source", "text", F.monotonically_increasing_id().alias("row"))
+    groups = near_groups(rows.select(F.col("row").alias("doc_id"), "text")).where("n_shingles > 0")
+    groups = keep(groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("cluster")), "clusters")
+    return rows.join(broadcast_if_small(groups), "row", "left").drop("row")
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Training sequences made of all documents of the table."""
-    return pack(read(spark, folder, "documents"))
+    return pack(with_clusters(read(spark, folder, "documents")), cluster="cluster")
