@@ -158,6 +158,15 @@ def test_equal_short_lines_are_grouped(spark):
     assert gone(short_copies=2) == {(i, 0) for i in range(1, 12)} | {(20, 1)}
 
 
+def test_similar_short_lines_share_a_band(spark):
+    """Pairs of 18 shingles each with 16 in common, a similarity of 0.8."""
+    rng = random.Random(12)
+    bases = ["".join(rng.choices("abcdefghijklmnop", k=23)) for _ in range(3000)]
+    lines = spark.createDataFrame([(2 * i + k, b + end) for i, b in enumerate(bases) for k, end in enumerate(("xy", "zz"))], "id bigint, line string")
+    shared = line_dedup.line_bands(lines).selectExpr("id div 2 AS pair", "explode(bands) AS band").groupBy("pair", "band").count().where("count > 1")
+    assert shared.select("pair").distinct().count() > 0.99 * len(bases)
+
+
 def test_texts_without_repeated_lines(spark, scratch_dir):
     same, other = "this line stands in many documents", "a line of its own in this text"
     rows = [(1, f"{same}\n{other}", 1), (2, f"x\n{same}\n\ny", 1), (3, same, 1), (None, None, 1), (5, "", 1), (2, f"x\n{same}\n\ny", 1)]
