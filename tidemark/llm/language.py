@@ -7,8 +7,8 @@ with several kinds of text keeps one centroid for each. A text gets the
 language of the centroid with the largest cosine. It is rejected if even that
 cosine is far below what training texts of its length reach.
 
-Fitting uses about ``TRAIN_TEXTS`` labelled texts of each language, chosen by a
-hash of the text; prediction reads every text whole.
+Fitting uses about ``TRAIN_TEXTS`` distinct labelled texts of each language,
+chosen by a hash of the text, each once; prediction reads every text whole.
 
 Null texts and texts without a letter: language ``und``, score 0, rejected.
 Without any labelled text every text is ``und``. Repeated rows are predicted
@@ -131,14 +131,15 @@ class LanguageModel:
 def fit(labelled: DataFrame) -> LanguageModel:
     """Learn from rows of (text, lang); rows without either are left out."""
     rows = labelled.select("text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    distinct = rows.select("lang", F.xxhash64("text").alias("id")).distinct()
+    sizes = {r["lang"]: r["n"] for r in distinct.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
         return LanguageModel([], np.zeros((0, DIMENSIONS), np.float32), np.ones(DIMENSIONS, np.float32), np.zeros(LENGTHS))
     share = F.lit(None).cast("double")
     for lang, n in sizes.items():
         share = F.when(F.col("lang") == lang, F.lit(TRAIN_TEXTS / n)).otherwise(share)
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000
-    sample = keep(rows.where(drawn).repartition(8, F.xxhash64("text")), "language-sample")
+    sample = keep(rows.where(drawn).distinct().repartition(8, F.xxhash64("text")), "language-sample")
 
     def texts_with(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, n = np.zeros(DIMENSIONS, np.int64), 0
