@@ -5,6 +5,8 @@ import os
 import pytest
 from oracle import assert_same
 
+from tidemark.jobs import monitoring as M
+from tidemark.jobs import monitoring_sql as MS
 from tidemark.jobs import pairs as P
 from tidemark.jobs import pairs_sql as PS
 from tidemark.jobs import readings as R
@@ -39,6 +41,10 @@ CASES = [
     (R.lateness_histogram, RS.LATENESS_HISTOGRAM_SQL),
     (R.reading_key_totals, RS.READING_KEY_TOTALS_SQL),
     (R.result_sink_preview, RS.ON_TIME_TUMBLING_WINDOWS_SQL),
+    (M.silence_alerts, MS.SILENCE_ALERTS_SQL),
+    (M.value_spikes, MS.VALUE_SPIKES_SQL),
+    (M.device_readings_joined, MS.DEVICE_READINGS_JOINED_SQL),
+    (M.late_data_repair, MS.LATE_DATA_REPAIR_SQL),
     (REP.render_windows, RS.WINDOW_TEXT_SQL),
     (REP.late_data_report, RS.LATE_DATA_TEXT_SQL),
     (P.parse_pairs, PS.PARSED_PAIRS_SQL),
