@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, groups, line_dedup, near_dedup, packing
+from tidemark.llm import common, decontaminate, groups, line_dedup, near_dedup, packing
 
 
 def lowest_of_each(nodes, links):
@@ -137,13 +137,16 @@ def test_repeated_lines_match_all_pairs(spark):
     for b in bases * 6:
         at = rng.randrange(len(b))
         lines.append(b if rng.random() < 0.4 else b[:at] + rng.choice("XYZ") + b[at + 1 :])
-    lines += ["}", "}", "short one", "short one", "é" * 15, " " + "é" * 15 + "\r"]
+    lines += ["}", "}", "short one", "short one", "é" * 15, " " + "é" * 15 + "\r", "a short line of text", "a short line of text.", "漢字" * 9, "漢字" * 9 + "漢"]
+    lines += [ending := "one of 24 characters, ab", ending + "c", ending[:-1], "x" * 40, "x" * 25, "x" * 4]
     rng.shuffle(lines)
     texts = ["\n".join(lines[i : i + 5]) for i in range(0, len(lines), 5)]
     places = [(d, n, line.strip(" \t\r")) for d, t in enumerate(texts) for n, line in enumerate(t.split("\n"))]
-    shingles = lambda s: {s[i : i + 8] for i in range(len(s) - 7)}
-    sets = {p[:2]: shingles(p[2].encode()) for p in places if len(p[2].encode()) >= 20}
-    near = [(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    shingles = lambda s, width: {s[i : i + width] for i in range(max(1, len(s) - width + 1))}
+    near = []
+    for width, fits in ((8, lambda n: n >= 24), (3, lambda n: n < 30)):
+        sets = {p[:2]: shingles(p[2], width) for p in places if fits(len(p[2]))}
+        near += [(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
     want = lowest_of_each([p[:2] for p in places], near)
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)] + [(99, None, "x", 1)], "doc_id bigint, text string, line string, id int")
     got = {(r["doc_id"], r["line_no"]): r for r in line_dedup.repeated_lines(docs).collect()}
@@ -154,15 +157,15 @@ def test_repeated_lines_match_all_pairs(spark):
 def test_equal_short_lines_are_grouped(spark):
     docs = spark.createDataFrame([(i, f"Read more\n\n{i}") for i in range(12)] + [(20, "two\ntwo ")], "doc_id bigint, text string")
     gone = lambda **how: {(r["doc_id"], r["line_no"]) for r in line_dedup.repeated_lines(docs, **how).where("NOT kept").collect()}
-    assert gone() == {(i, 0) for i in range(1, 12)}
-    assert gone(short_copies=2) == {(i, 0) for i in range(1, 12)} | {(20, 1)}
+    assert gone(short_copies=10) == {(i, 0) for i in range(1, 12)}
+    assert gone() == {(i, 0) for i in range(1, 12)} | {(20, 1)}
 
 
 def test_similar_short_lines_share_a_band(spark):
-    """Pairs of 18 shingles each with 16 in common, a similarity of 0.8."""
+    """Pairs of 24 shingles each with 22 in common, a similarity of 0.85."""
     rng = random.Random(12)
     bases = ["".join(rng.choices("abcdefghijklmnop", k=23)) for _ in range(3000)]
-    lines = spark.createDataFrame([(2 * i + k, b + end) for i, b in enumerate(bases) for k, end in enumerate(("xy", "zz"))], "id bigint, line string")
+    lines = spark.createDataFrame([(2 * i + k, b + end) for i, b in enumerate(bases) for k, end in enumerate(("wxyuvwxy", "wxyuvwzz"))], "id bigint, line string")
     shared = line_dedup.line_bands(lines).selectExpr("id div 2 AS pair", "explode(bands) AS band").groupBy("pair", "band").count().where("count > 1")
     assert shared.select("pair").distinct().count() > 0.99 * len(bases)
 
@@ -171,7 +174,7 @@ def test_texts_without_repeated_lines(spark, scratch_dir):
     same, other = "this line stands in many documents", "a line of its own in this text"
     rows = [(1, f"{same}\n{other}", 1), (2, f"x\n{same}\n\ny", 1), (3, same, 1), (None, None, 1), (5, "", 1), (2, f"x\n{same}\n\ny", 1)]
     spark.createDataFrame(rows, "doc_id bigint, text string, row int").coalesce(1).write.parquet(f"{scratch_dir}/d")
-    left = line_dedup.without_repeated_lines(spark.read.parquet(f"{scratch_dir}/d"))
+    left = line_dedup.without_repeated_lines(spark.read.parquet(f"{scratch_dir}/d"), short_copies=10)
     assert left.columns == ["doc_id", "text", "row"]
     assert sorted((str(r["doc_id"]), r["text"]) for r in left.collect()) == sorted(
         [("1", f"{same}\n{other}"), ("2", "x\n\ny"), ("2", "x\n\ny"), ("None", None), ("5", "")], key=lambda r: (r[0], r[1] or ""))
@@ -219,6 +222,26 @@ def test_questions_in_other_capitals_and_blanks_are_found(spark):
     assert found_in(spark, texts, asked) == {(i, i % 2) for i in range(len(texts))}
 
 
+def test_the_right_rows_go_when_the_input_is_split_anew(spark, scratch_dir):
+    path = f"{scratch_dir}/docs"
+    spark.range(1000).selectExpr("id AS doc_id", "CAST(id AS string) AS text").repartition(40, "doc_id").write.parquet(path)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.openCostInBytes", "spark.sql.files.maxPartitionBytes")}
+
+    def odd_texts(rows):
+        found = rows.where("CAST(text AS int) % 2 = 1").select("doc_id")
+        found.count()
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")  # as with other executors
+        return found
+
+    try:
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+        got = common.without_rows(spark.read.parquet(path), odd_texts)
+        assert sorted(r["doc_id"] for r in got.collect()) == list(range(0, 1000, 2))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_leaking_rows_go(spark, scratch_dir):
     rows = [(1, QUESTION), (1, "clean"), (None, QUESTION), (None, None)]
     spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1).write.parquet(f"{scratch_dir}/d")
@@ -266,6 +289,12 @@ def test_sequences_respect_room_and_conflicts():
         assert used <= 1.05 * plain_best_fit(items, 100, 3) + 1
 
 
+def test_one_source_fills_its_sequences():
+    items = [(10 + i % 50, "only", i) for i in range(20_000)]
+    used = 1 + max(s for s, _ in packing.best_fit(items, 4096, 8))
+    assert sum(size for size, _, _ in items) > 0.9 * 4096 * used
+
+
 def test_packed_tables_hold_every_word(spark):
     rng = random.Random(10)
     rows = [(i, " ".join("w" * rng.randint(1, 60)), rng.choice(["a", "b", None]), 1) for i in range(300)]

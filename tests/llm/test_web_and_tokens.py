@@ -60,7 +60,7 @@ def test_no_pages(spark, scratch_dir):
     assert warc.page_archives(spark, scratch_dir).count() == 0
 
 
-TEXTS = ["Hello  world", " two\n\n lines \t of text ", "", None, "naïve café don't  1,234.5 x \x1c y", "a" * 3000, "<|endoftext|> x", "same", "same", "   ", "x \n y"]
+TEXTS = ["a <|endoftext|>b<|endoftext|> c", "Hello  world", " two\n\n lines \t of text ", "", None, "naïve café don't  1,234.5 x \x1c y", "a" * 3000, "<|endoftext|> x", "same", "same", "   ", "x \n y"]
 
 
 @pytest.fixture
@@ -75,7 +75,6 @@ def test_token_table_holds_every_text(spark, scratch_dir, vocabulary):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(vocabulary)
-    plain.encode_special_tokens = True
     rows = [(i * 7 % 11, t, "x") for i, t in enumerate(TEXTS)]
     spark.createDataFrame(rows, "doc_id bigint, text string, tie string").repartition(3).write.parquet(f"{scratch_dir}/documents.parquet")
     got = {r["doc_id"]: r for r in tokens.document_tokens(spark, scratch_dir, vocabulary).collect()}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,10 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
 BROADCAST_ROWS = 500_000
 
 
+#: Folders written by ``keep`` in this process, by the table read from them.
+_kept: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def keep(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
@@ -26,7 +31,17 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_output_path(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _kept[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that ``keep`` has returned, once nothing reads them any more."""
+    for table in tables:
+        if path := _kept.pop(table, None):
+            target = table.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
@@ -35,15 +50,22 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """A stored copy of ``docs`` with a number for each row, and that column's name.
+
+    Spark numbers rows by how it splits the input, which changes with the
+    number of cores. Only stored numbers stay the same from one read to the next.
+    """
+    name = "_".join(["row", *docs.columns])
+    return keep(docs.withColumn(name, F.monotonically_increasing_id()), "numbered"), name
+
+
 def without_rows(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``docs`` less the rows that ``find`` names, all columns unchanged.
 
     ``find`` gets (doc_id, text) with a number for each row in place of its id,
-    which may repeat or be null, and returns numbers as ``doc_id``. ``docs``
-    must give the same rows in the same order when read again, as a stored
-    table does.
+    which may repeat or be null, and returns numbers as ``doc_id``.
     """
-    number = "_".join(["row", *docs.columns])
-    rows = docs.withColumn(number, F.monotonically_increasing_id())
+    rows, number = numbered(docs)
     found = keep(find(rows.select(F.col(number).alias("doc_id"), "text")).select(F.col("doc_id").alias(number)).distinct(), "rows")
     return rows.join(broadcast_if_small(found), number, "left_anti").select(docs.columns)

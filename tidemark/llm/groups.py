@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import broadcast_if_small, keep
+from tidemark.llm.common import broadcast_if_small, keep, release
 
 PIVOT_ROUNDS = 2
 
@@ -36,7 +36,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     c = F.col
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    before = None
+    before, last = None, None
     while True:
         both = edges.union(edges.select("b", "a"))
         low = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -44,6 +44,9 @@ def components(links: DataFrame) -> DataFrame:
         low = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(low, "a").where("b > m").select(c("b").alias("a"), c("m").alias("b"))
         edges = keep(small.union(low.select("a", c("m").alias("b"))).distinct(), "stars")
+        if last is not None:
+            release(last)
+        last = edges
         state = tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
         if state == before:
             return edges.select(c("a").alias("id"), c("b").alias("component")).union(edges.select("b", "b").distinct())
@@ -80,8 +83,9 @@ def linked_groups(buckets: DataFrame, sketch: Callable[[DataFrame], DataFrame],
     returns the linked ones.
     """
     c = F.col
-    shared = keep(buckets.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").drop("high"), "buckets")
+    shared = keep(buckets.groupBy("bucket").count().where("count > 1").select("bucket"), "buckets")
     members = keep(buckets.join(broadcast_if_small(shared), "bucket").distinct(), "members")
+    release(shared)
     sketches = sketch(keep(members.select("id").distinct(), "candidates"))
     sketch_of = lambda name: sketches.select(c("id").alias(name), F.struct("n", "bits").alias(f"set_{name}"))
     ordered = lambda pairs, x, y: pairs.select(F.greatest(x, y).alias("a"), F.least(x, y).alias("b")).distinct()
@@ -89,10 +93,16 @@ def linked_groups(buckets: DataFrame, sketch: Callable[[DataFrame], DataFrame],
 
     def compare(pairs: DataFrame) -> DataFrame:
         close = pairs.join(sketch_of("a"), "a").join(sketch_of("b"), "b").where(possible("a", "b"))
-        return keep(confirm(keep(close.select("a", "b"), "pairs")), "links")
+        return confirmed(close)
 
-    groups = components(compare(members.where("id > low").groupBy(c("id").alias("a")).agg(F.min("low").alias("b"))))
-    members = members.drop("low")
+    def confirmed(close: DataFrame) -> DataFrame:
+        pairs = keep(close.select("a", "b"), "pairs")
+        links = keep(confirm(pairs), "links")
+        release(pairs)
+        return links
+
+    lowest = members.groupBy("bucket").agg(F.min("id").alias("low"))
+    groups = components(compare(members.join(lowest, "bucket").where("id > low").groupBy(c("id").alias("a")).agg(F.min("low").alias("b"))))
     for step in range(PIVOT_ROUNDS + 1):
         now = keep(members.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("grp")), "grouped")
         turn = F.xxhash64(F.lit(step), "id")
@@ -108,7 +118,7 @@ def linked_groups(buckets: DataFrame, sketch: Callable[[DataFrame], DataFrame],
         else:
             side = lambda name, grp: open_members.select("bucket", c("id").alias(name), c("grp").alias(grp)).join(sketch_of(name), name)
             pairs = side("a", "g").join(side("b", "h"), "bucket").where((c("g") < c("h")) & possible("a", "b"))
-            found = keep(confirm(keep(ordered(pairs, "a", "b"), "pairs")), "links")
+            found = confirmed(ordered(pairs, "a", "b"))
         if not found.isEmpty():
             groups = components(groups.toDF("a", "b").union(found))
         members = open_members.select("bucket", "id")

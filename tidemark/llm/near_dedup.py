@@ -46,9 +46,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def words_of(text: bytes | None) -> list[bytes]:
+    return (text or b"").lower().split()  # of bytes: ASCII letters and ASCII blanks only
+
+
 def shingles(text: bytes | None) -> np.ndarray:
     """Sorted distinct hashes of the text's runs of five words."""
-    words = (text or b"").lower().split()  # of bytes: ASCII letters and ASCII blanks only
+    return runs_of(words_of(text))
+
+
+def runs_of(words: list[bytes]) -> np.ndarray:
     if not words:
         return np.empty(0, np.uint64)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
@@ -105,24 +112,31 @@ def bitmap(elements: np.ndarray) -> np.ndarray:
     return np.packbits(bits, bitorder="little").view(np.int64)
 
 
-def signed(documents: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, set_key (null for an empty set), bands and bitmap of every row."""
+def signed(documents: DataFrame, also: list[str]) -> DataFrame:
+    """doc_id and the columns ``also`` of every row, with n_words, n_shingles,
+    set_key (null for an empty set), bands and bitmap."""
+    own = documents.select("doc_id", *also).dtypes
+    names = [name for name, _ in own]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            sizes, keys, found, bits = [], [], [], []
+            words, sizes, keys, found, bits = [], [], [], [], []
             for t in b.column("text").cast(pa.binary()):
-                s = shingles(t.as_py())
+                w = words_of(t.as_py())
+                s = runs_of(w)
+                words.append(len(w))
                 sizes.append(len(s))
                 keys.append(set_key(s) if len(s) else None)
                 found.append(bands(signature(s)).view(np.int64) if len(s) else None)
                 bits.append(bitmap(s))
             yield pa.RecordBatch.from_arrays(
-                [b.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(found, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_key", "bands", "bits"])
+                [*(b.column(k) for k in names), pa.array(words, pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
+                 pa.array(found, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
+                [*names, "n_words", "n_shingles", "set_key", "bands", "bits"])
 
-    return documents.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {dict(documents.dtypes)['doc_id']}, n_shingles bigint, set_key bigint, bands array<bigint>, bits array<bigint>")
+    kinds = ", ".join(f"{name} {kind}" for name, kind in own)
+    return documents.select(*names, "text").mapInArrow(
+        run, f"{kinds}, n_words bigint, n_shingles bigint, set_key bigint, bands array<bigint>, bits array<bigint>")
 
 
 def texts_of_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -154,10 +168,14 @@ def similar(pairs: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
     return both.mapInArrow(run, "a bigint, b bigint")
 
 
-def near_groups(documents: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept for every row of (doc_id, text)."""
+def near_groups(documents: DataFrame, similarity: int = SIMILARITY, also: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, n_shingles, component_id and kept for every row of (doc_id, text).
+
+    The columns ``also`` are passed through; then come n_words and ``component``,
+    a number for each group of equal or linked texts (null for empty ones).
+    """
     c = F.col
-    rows = keep(signed(documents), "signatures")
+    rows = keep(signed(documents, list(also)), "signatures")
     sets = rows.where("set_key IS NOT NULL").groupBy(c("set_key").alias("id")).agg(
         F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("bits").alias("bits"), F.first("n_shingles").alias("n"))
     sets = keep(sets.where("doc_id IS NOT NULL"), "sets")
@@ -169,11 +187,13 @@ def near_groups(documents: DataFrame, similarity: int = SIMILARITY) -> DataFrame
         texts.append(keep(texts_of_sets(documents, wanted.select("id", "doc_id")), "texts"))
         return wanted.drop("doc_id")
 
-    groups = linked_groups(buckets, sketch, lambda pairs: similar(pairs, texts[0], similarity), BITMAP, similarity).withColumnRenamed("id", "set_key")
+    groups = linked_groups(buckets, sketch, lambda pairs: similar(pairs, texts[0], similarity), BITMAP, similarity)
+    groups = broadcast_if_small(keep(groups.withColumnRenamed("id", "set_key"), "set-groups"))
     grouped = rows.drop("bands", "bits").join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-    lowest = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("lowest"))
-    out = grouped.join(lowest, "component", "left").withColumn("component_id", F.coalesce("lowest", "doc_id"))
-    return out.select("doc_id", "n_shingles", "component_id", c("doc_id").eqNullSafe(c("component_id")).alias("kept"))
+    # Texts of their own need no lookup; what is left to join is small, and large groups stay spread over all tasks.
+    lowest = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("lowest"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    out = grouped.join(broadcast_if_small(keep(lowest.drop("n"), "lowest")), "component", "left").withColumn("component_id", F.coalesce("lowest", "doc_id"))
+    return out.select("doc_id", "n_shingles", "component_id", c("doc_id").eqNullSafe(c("component_id")).alias("kept"), *also, "n_words", "component")
 
 
 def one_of_each_group(documents: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -183,4 +203,4 @@ def one_of_each_group(documents: DataFrame, similarity: int = SIMILARITY) -> Dat
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document of the table."""
-    return near_groups(read(spark, folder, "documents"))
+    return near_groups(read(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id", "kept")

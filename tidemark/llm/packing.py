@@ -2,7 +2,7 @@
 
 Each document goes into the fullest sequence that still has room for it (best
 fit, longest documents first), provided that the sequence holds no copy of the
-same text, or none of the same cluster if the documents come with clusters, and not yet too many documents of the same source. Open sequences
+same text or cluster of near copies, and not yet too many documents of the same source. Open sequences
 are ordered by the room they have left and carry bitmaps of their sources and
 duplicate clusters; the search goes on from the tightest fit to the next until
 one is compatible, and opens a new sequence if none is.
@@ -21,12 +21,11 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import broadcast_if_small, keep, read
+from tidemark.llm.common import keep, read
 from tidemark.llm.near_dedup import near_groups
 
 CAPACITY = 4096
@@ -40,14 +39,21 @@ def best_fit(items: list[tuple[int, object, object]], capacity: int, per_source:
     Copies of a text come one after the other, and none can go where an
     earlier one was refused; so each takes up the search where the last one
     ended, and a large cluster costs no more than its size.
+
+    A sequence takes ``per_source`` documents of a source, or twice the
+    source's share if that is more, so that large sources fill sequences too.
     """
     copies = Counter(c for _, _, c in items)
     cluster_bit = {c: 1 << i for i, c in enumerate(c for c, n in copies.items() if n > 1)}
-    source_bit = {s: 1 << i for i, s in enumerate({s for _, s, _ in items if s is not None})}
+    of_source = Counter(s for _, s, _ in items if s is not None)
+    source_bit = {s: 1 << i for i, s in enumerate(of_source)}
+    least = max(1, -(-sum(size for size, _, _ in items) // capacity))  # sequences
+    most = {s: max(per_source, -(-2 * n // least)) for s, n in of_source.items()}
     rooms: list[list[int]] = [[] for _ in range(capacity + 1)]  # sequences by the room left in them
     used = 0  # bit r: some sequence has room r
     clusters: list[int] = []
-    sources: list[list[int]] = []  # k-th bitmap: sources with more than k documents in the sequence
+    full: list[int] = []  # sources with all the documents that the sequence takes of them
+    held: list[Counter] = []  # documents by source
     out, last, room, at = [(0, 0)] * len(items), None, 0, 0
     for i in sorted(range(len(items)), key=lambda i: (-items[i][0], str(items[i][2]), str(items[i][1]))):
         size, source, cluster = items[i]
@@ -59,7 +65,7 @@ def best_fit(items: list[tuple[int, object, object]], capacity: int, per_source:
             step = (above & -above).bit_length() - 1
             room, at = room + step, 0 if step else at
             here = rooms[room]
-            while at < len(here) and (clusters[here[at]] & c or sources[here[at]][-1] & s):
+            while at < len(here) and (clusters[here[at]] & c or full[here[at]] & s):
                 at += 1
             if at < len(here):
                 found = here[at]
@@ -73,45 +79,48 @@ def best_fit(items: list[tuple[int, object, object]], capacity: int, per_source:
         if found is None:
             found = len(clusters)
             clusters.append(0)
-            sources.append([0] * per_source)
+            full.append(0)
+            held.append(Counter())
         clusters[found] |= c
-        for k, held in enumerate(sources[found]):
-            if not held & s:
-                sources[found][k] |= s
-                break
+        held[found][source] += 1
+        if s and held[found][source] >= most[source]:
+            full[found] |= s
         out[i] = (found, capacity - left - size)
         rooms[left].append(found)
         used |= 1 << left
     return out
 
 
-def measured(docs: DataFrame, cluster: str | None) -> DataFrame:
-    """doc_id, source, length and cluster of every row; without one, a hash of the text's words."""
+def measured(docs: DataFrame) -> DataFrame:
+    """doc_id, source, length and cluster, a hash of the text's words, of every row of (doc_id, source, text)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             words = [(t.as_py() or b"").split() for t in b.column("text").cast(pa.binary())]
             clusters = [xxhash.xxh3_64_intdigest(b" ".join(w)) - 2**63 for w in words]
             yield pa.RecordBatch.from_arrays(
-                [b.column("doc_id"), b.column("source"), pa.array([len(w) + 1 for w in words], pa.int64()), pc.coalesce(b.column("cluster"), pa.array(clusters, pa.int64()))],
+                [b.column("doc_id"), b.column("source"), pa.array([len(w) + 1 for w in words], pa.int64()), pa.array(clusters, pa.int64())],
                 ["doc_id", "source", "length", "cluster"])
 
-    given = (F.col(cluster) if cluster else F.lit(None)).cast("bigint").alias("cluster")
-    return docs.select("doc_id", F.col("source").cast("string").alias("source"), "text", given).mapInArrow(
+    return docs.select("doc_id", F.col("source").cast("string").alias("source"), "text").mapInArrow(
         run, f"doc_id {dict(docs.dtypes)['doc_id']}, source string, length bigint, cluster bigint")
 
 
-def pack(docs: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE, cluster: str | None = None) -> DataFrame:
-    """Place every row of (doc_id, source, text).
+def pack(docs: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE) -> DataFrame:
+    """Place every row of (doc_id, source, text); equal texts are copies of each other."""
+    return pack_measured(measured(docs), capacity, per_source)
+
+
+def pack_measured(rows: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE) -> DataFrame:
+    """Place every row of (doc_id, source, length, cluster).
 
-    ``cluster`` names a column of numbers: rows with the same one are copies of
-    each other. Without it, or where it is null, copies are equal texts.
+    Rows with the same number as ``cluster`` are copies of each other.
 
     Returns for each piece of a document: its number and its first word, its
     length, and the sequence and the position where it goes.
     """
     c = F.col
-    rows = keep(measured(docs, cluster), "lengths")
+    rows = keep(rows.select("doc_id", c("source").cast("string").alias("source"), "length", "cluster"), "lengths")
     groups = max(1, round(rows.count() / GROUP_ROWS))
     pieces = rows.withColumn("place", F.monotonically_increasing_id()).select(
         "*", F.explode(F.sequence(F.lit(0), F.floor((c("length") - 1) / capacity).cast("int"))).alias("piece"))
@@ -130,19 +139,18 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE
         out["position"] = [p for _, p in placed]
         return out
 
-    kind = dict(docs.dtypes)["doc_id"]
+    kind = dict(rows.dtypes)["doc_id"]
     return pieces.groupBy("pack_group").applyInPandas(
         run, f"doc_id {kind}, piece int, first_word bigint, length bigint, sequence bigint, position bigint")
 
 
-def with_clusters(docs: DataFrame) -> DataFrame:
-    """(doc_id, source, text, cluster) of a stored table: near duplicates share a cluster, empty texts have none."""
-    rows = docs.select("doc_id", "source", "text", F.monotonically_increasing_id().alias("row"))
-    groups = near_groups(rows.select(F.col("row").alias("doc_id"), "text")).where("n_shingles > 0")
-    groups = keep(groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("cluster")), "clusters")
-    return rows.join(broadcast_if_small(groups), "row", "left").drop("row")
+def pack_near_copies_apart(docs: DataFrame) -> DataFrame:
+    """Place every row of (doc_id, source, text); near duplicates are copies of each other."""
+    rows = near_groups(docs, also=("source",))
+    # Empty texts are copies of each other, as any equal ones.
+    return pack_measured(rows.select("doc_id", "source", (F.col("n_words") + 1).alias("length"), F.coalesce("component", F.lit(0)).alias("cluster")))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Training sequences made of all documents of the table."""
-    return pack(with_clusters(read(spark, folder, "documents")), cluster="cluster")
+    return pack_near_copies_apart(read(spark, folder, "documents"))

@@ -36,66 +36,75 @@ from tidemark.llm.common import broadcast_if_small, keep, read
 LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
 BILLION = 10**9
-#: Distinct terms that a task holds before it passes their counts on.
-HELD_TERMS = 400_000
+#: Terms of sources that a task holds before it passes their counts on.
+HELD_TERMS = 1_000_000
+#: A source's number and a count share a 64-bit number; this is where the source begins.
+SOURCE_BIT = 40
 #: ASCII letters in lower case, every other ASCII character as a blank; UTF-8 bytes of other characters as they are.
 TERM_BYTES = bytes(i + 32 if 65 <= i <= 90 else i if 97 <= i <= 122 or i > 127 else 32 for i in range(256))
 
 
-def count_terms(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
-    """(lang, source, term, id, n, docs): occurrences, and documents with the term, summed up per task."""
-
-    def counts(held: dict) -> pa.RecordBatch:
-        lang, source, term, n, docs = [], [], [], [], []
-        for group, (all_terms, with_term) in held.items():
-            lang += [group[0]] * len(all_terms)
-            source += [group[1]] * len(all_terms)
-            term += all_terms
-            n += all_terms.values()
-            docs += map(with_term.__getitem__, all_terms)
-        ids = np.fromiter(map(xxhash.xxh3_64_intdigest, term), np.uint64, len(term)) >> np.uint64(64 - digest_bits)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(lang, pa.string()), pa.array(source, pa.string()), pa.array(term, pa.binary()).cast(pa.string()), pa.array(ids.view(np.int64)), pa.array(n, pa.int64()), pa.array(docs, pa.int64())],
-            ["lang", "source", "term", "id", "n", "docs"])
+def count_terms(docs: DataFrame, numbers: dict[tuple[str, str], int], digest_bits: int = 64) -> DataFrame:
+    """(lang, term, id, docs, counts), summed up per task: documents with the
+    term, and its occurrences by source, numbered by ``numbers``."""
+
+    def counts(held: dict, docs: dict) -> Iterator[pa.RecordBatch]:
+        for lang, with_term in docs.items():
+            terms = list(with_term)
+            place = dict(zip(terms, range(len(terms)), strict=True))
+            at, packed = [], []
+            for (of, source), n in held.items():
+                if of == lang:
+                    at.append(np.fromiter(map(place.__getitem__, n), np.int64, len(n)))
+                    packed.append(np.fromiter(n.values(), np.int64, len(n)) + (numbers[lang, source] << SOURCE_BIT))
+            at = np.concatenate(at)
+            ends = np.append(0, np.cumsum(np.bincount(at, minlength=len(terms))))
+            ids = np.fromiter(map(xxhash.xxh3_64_intdigest, terms), np.uint64, len(terms)) >> np.uint64(64 - digest_bits)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(terms), pa.string()), pa.array(terms, pa.binary()).cast(pa.string()), pa.array(ids.view(np.int64)), pa.array(with_term.values(), pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(packed)[np.argsort(at, kind="stable")]))],
+                ["lang", "term", "id", "docs", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict = {}
-        size = 0
+        held, docs, size = {}, {}, 0
         for b in batches:
             for lang, source, text in zip(b.column("lang").to_pylist(), b.column("source").to_pylist(), b.column("text").cast(pa.binary()), strict=True):
                 terms = text.as_py().translate(TERM_BYTES).split()
-                n, docs = held.setdefault((lang, source), (Counter(), Counter()))
+                n = held.setdefault((lang, source), Counter())
                 size -= len(n)
                 n.update(terms)
-                docs.update(set(terms))
                 size += len(n)
+                docs.setdefault(lang, Counter()).update(set(terms))
                 if size > HELD_TERMS:
-                    yield counts(held)
-                    held, size = {}, 0
-        yield counts(held)
+                    yield from counts(held, docs)
+                    held, docs, size = {}, {}, 0
+        yield from counts(held, docs)
 
-    return docs.mapInArrow(run, "lang string, source string, term string, id bigint, n bigint, docs bigint")
+    return docs.mapInArrow(run, "lang string, term string, id bigint, docs bigint, counts array<bigint>")
 
 
 def kept_terms(counted: DataFrame, least: int) -> DataFrame:
     """(lang, id, n, sources: list of (source, n)) of the terms in at least ``least`` documents of a language."""
-    by_source = counted.drop("term").repartition("lang", "id").groupBy("lang", "id", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    c = F.col
+    each = counted.drop("term").repartition("lang", "id").select("lang", "id", "docs", F.posexplode("counts").alias("at", "packed"))
+    by_source = each.groupBy("lang", "id", F.shiftright("packed", SOURCE_BIT).cast("int").alias("source")).agg(
+        F.sum(c("packed").bitwiseAND((1 << SOURCE_BIT) - 1)).alias("n"), F.sum(F.when(c("at") == 0, c("docs"))).alias("docs"))
     terms = by_source.groupBy("lang", "id").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"), F.collect_list(F.struct("source", "n")).alias("sources"))
-    return keep(terms.where(F.col("docs") >= least).drop("docs"), "terms")
+    return keep(terms.where(c("docs") >= least).drop("docs"), "terms")
 
 
-def term_tables(docs: DataFrame, least: int, digest_bits: int) -> tuple[DataFrame, DataFrame]:
+def term_tables(docs: DataFrame, numbers: dict[tuple[str, str], int], least: int, digest_bits: int) -> tuple[DataFrame, DataFrame]:
     """The kept terms, and (id, text) for them."""
-    counted = keep(count_terms(docs, digest_bits), "term-counts")
+    counted = keep(count_terms(docs, numbers, digest_bits), "term-counts")
     for attempt in range(1, 65):
         terms = kept_terms(counted, least)
-        ids = keep(terms.select("id").distinct(), "term-ids")
-        texts = keep(counted.select("id", "term").join(broadcast_if_small(ids), "id", "left_semi").groupBy("id").agg(F.min("term").alias("text"), F.max("term").alias("last")), "term-texts")
+        texts = counted.groupBy("id").agg(F.min("term").alias("text"), F.max("term").alias("last"))
+        texts = keep(texts.join(terms.select("id").hint("shuffle_hash"), "id", "left_semi"), "term-texts")
         collided = keep(texts.where("text <> last").select("id", F.lit(True).alias("again")), "collided")
         if collided.isEmpty():
             return terms, texts.drop("last")
         again = F.when(F.col("again"), F.xxhash64("term", F.lit(attempt))).otherwise(F.col("id")).alias("id")
-        counted = counted.join(broadcast_if_small(collided), "id", "left").select("lang", "source", "term", again, "n", "docs")
+        counted = counted.join(broadcast_if_small(collided), "id", "left").select("lang", "term", again, "docs", "counts")
     raise RuntimeError("terms still collide after 64 digests")
 
 
@@ -108,52 +117,46 @@ def share(count: np.ndarray | Column, total: np.ndarray | Column) -> np.ndarray
     return out + 1
 
 
-def pair_values(terms: DataFrame, groups: list) -> DataFrame:
-    """(lang, source, item, value): the distance from every source to each other one of its language.
+def pair_values(terms: DataFrame, sizes: dict[str, dict[int, int]]) -> DataFrame:
+    """(source, other, value): the distance from every source to each other one of its language.
 
-    ``groups`` holds (lang, source, size) with size as the divisor of its shares.
+    ``sizes`` holds the divisor of the shares of each source, by language.
     """
-    languages: dict[str, tuple[list[str], list[int]]] = {}
-    for lang, source, size in groups:
-        names, sizes = languages.setdefault(lang, ([], []))
-        names.append(source)
-        sizes.append(size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {lang: np.zeros((len(names), len(names)), np.int64) for lang, (names, _) in languages.items()}
+        sums = {lang: np.zeros((len(own), len(own)), np.int64) for lang, own in sizes.items()}
         for b in batches:
             for lang in pc.unique(b.column("lang")).to_pylist():
-                names, sizes = languages[lang]
                 rows = b.filter(pc.equal(b.column("lang"), lang)).column("sources")
-                flat, counts = rows.flatten(), np.zeros((len(rows), len(names)), np.int64)
-                counts[np.repeat(np.arange(len(rows)), pc.list_value_length(rows).to_numpy()),
-                       pc.index_in(flat.field("source"), pa.array(names, pa.string())).to_numpy()] = flat.field("n").to_numpy()
-                shares = share(counts + 1, np.array(sizes, np.int64))
-                for i in range(len(names)):
+                flat, counts = rows.flatten(), np.zeros((len(rows), len(sizes[lang])), np.int64)
+                columns = np.searchsorted(list(sizes[lang]), flat.field("source").to_numpy())
+                counts[np.repeat(np.arange(len(rows)), pc.list_value_length(rows).to_numpy()), columns] = flat.field("n").to_numpy()
+                shares = share(counts + 1, np.array(list(sizes[lang].values()), np.int64))
+                for i in range(shares.shape[1]):
                     sums[lang][i] += ((shares[:, i : i + 1] - shares) ** 2 // shares).sum(axis=0)
-        rows = [(lang, a, b, int(sums[lang][i, j])) for lang, (names, _) in languages.items() for i, a in enumerate(names) for j, b in enumerate(names) if i != j]
-        columns = list(zip(*rows, strict=True)) if rows else [()] * 4
-        yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.string()) for c in columns[:3]), pa.array(columns[3], pa.int64())], ["lang", "source", "item", "value"])
+        for lang, own in sizes.items():
+            source, other = np.meshgrid(list(own), list(own), indexing="ij")
+            apart = source != other
+            yield pa.RecordBatch.from_arrays([pa.array(source[apart], pa.int32()), pa.array(other[apart], pa.int32()), pa.array(sums[lang][apart])], ["source", "other", "value"])
 
-    parts = terms.select("lang", "sources").mapInArrow(run, "lang string, source string, item string, value bigint")
-    return parts.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
+    parts = terms.select("lang", "sources").mapInArrow(run, "source int, other int, value bigint")
+    return parts.groupBy("source", "other").agg(F.sum("value").alias("value"))
 
 
 def term_values(terms: DataFrame, texts: DataFrame, sizes: DataFrame, top: int) -> DataFrame:
-    """(lang, source, item, value, rank) of the ``top`` terms that each source uses more than its language.
+    """(source, item, value, rank) of the ``top`` terms that each source uses more than its language.
 
     Texts decide between equal values, so all terms as good as the last one
     get theirs before the final ranks.
     """
     c = F.col
-    each = terms.select("lang", "id", c("n").alias("in_lang"), F.inline("sources")).join(F.broadcast(sizes), ["lang", "source"])
-    each = each.select("lang", "source", "id", share(c("n") + 1, c("size")).alias("p"), share(c("in_lang") + 1, c("lang_size")).alias("q")).where("p > q")
+    each = terms.select("id", c("n").alias("in_lang"), F.inline("sources")).join(F.broadcast(sizes), "source")
+    each = each.select("source", "id", share(c("n") + 1, c("size")).alias("p"), share(c("in_lang") + 1, c("lang_size")).alias("q")).where("p > q")
     each = each.withColumn("value", F.call_function("div", (c("p") - c("q")) * (c("p") - c("q")), c("q")))
-    group = Window.partitionBy("lang", "source").orderBy(F.desc("value"))
-    best = keep(each.withColumn("rank", F.rank().over(group)).where(c("rank") <= top).select("lang", "source", "id", "value"), "top-terms")
-    wanted = keep(texts.join(broadcast_if_small(best.select("id").distinct()), "id", "left_semi"), "top-texts")
-    best = best.join(broadcast_if_small(wanted), "id").withColumn("rank", F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "text")))
-    return best.where(c("rank") <= top).select("lang", "source", c("text").alias("item"), "value", "rank")
+    best = each.withColumn("rank", F.rank().over(Window.partitionBy("source").orderBy(F.desc("value")))).where(c("rank") <= top)
+    best = keep(best.select("source", "id", "value"), "top-terms")
+    best = best.join(texts, "id").withColumn("rank", F.row_number().over(Window.partitionBy("source").orderBy(F.desc("value"), "text")))
+    return best.where(c("rank") <= top).select("source", c("text").alias("item"), "value", "rank")
 
 
 def source_divergence(docs: DataFrame, least: int = LEAST_DOCUMENTS, top: int = TOP_TERMS, digest_bits: int = 64) -> DataFrame:
@@ -163,20 +166,24 @@ def source_divergence(docs: DataFrame, least: int = LEAST_DOCUMENTS, top: int =
     (``item``), rows of part ``term`` the terms that set it apart; ``rank``
     counts from the largest value. ``digest_bits`` is for testing collisions.
     """
-    c = F.col
+    c, spark = F.col, docs.sparkSession
     docs = docs.select(*(F.coalesce(F.make_valid_utf8(c(k).cast("string")), F.lit("")).alias(k) for k in ("lang", "source", "text")))
-    terms, texts = term_tables(docs, least, digest_bits)
-    kept = terms.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("n").alias("in_lang"))
-    used = terms.select("lang", F.inline("sources")).groupBy("lang", "source").agg(F.sum("n").alias("n"))
-    none = lambda k: F.coalesce(k, F.lit(0))
-    sizes = docs.select("lang", "source").distinct().join(kept, "lang", "left").join(used, ["lang", "source"], "left").select(
-        "lang", "source", (none("n") + none("terms")).alias("size"), (none("in_lang") + none("terms")).alias("lang_size"))
-    sizes = keep(sizes, "source-sizes")
-    groups = [tuple(r) for r in sizes.select("lang", "source", "size").orderBy("lang", "source").collect()]
-    pairs = pair_values(terms, groups)
-    pairs = pairs.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")))
-    part = lambda name, rows: rows.select("lang", "source", F.lit(name).alias("part"), "item", "value", "rank")
-    return part("pair", pairs).union(part("term", term_values(terms, texts, sizes, top)))
+    names = sorted(tuple(r) for r in docs.select("lang", "source").distinct().collect())
+    terms, texts = term_tables(docs, {name: i for i, name in enumerate(names)}, least, digest_bits)
+    totals = terms.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("n").alias("n")).collect()
+    kept, in_lang = {r["lang"]: r["terms"] for r in totals}, {r["lang"]: r["terms"] + r["n"] for r in totals}
+    used = dict(map(tuple, terms.select(F.inline("sources")).groupBy("source").agg(F.sum("n")).collect()))
+    rows = [(i, lang, source, used.get(i, 0) + kept.get(lang, 0), in_lang.get(lang, 0)) for i, (lang, source) in enumerate(names)]
+    sizes: dict[str, dict[int, int]] = {}
+    for i, lang, _, size, _ in rows:
+        sizes.setdefault(lang, {})[i] = size
+    sources = spark.createDataFrame(rows, "source int, lang string, name string, size bigint, lang_size bigint")
+    named = F.broadcast(sources.select("source", "lang", "name"))
+
+    pairs = pair_values(terms, sizes).join(named.select(c("source").alias("other"), c("name").alias("item")), "other")
+    pairs = pairs.withColumn("rank", F.row_number().over(Window.partitionBy("source").orderBy(F.desc("value"), "item")))
+    part = lambda kind, found: found.join(named, "source").select("lang", c("name").alias("source"), F.lit(kind).alias("part"), "item", "value", "rank")
+    return part("pair", pairs).union(part("term", term_values(terms, texts, sources.select("source", "size", "lang_size"), top)))
 
 
 def document_sources(spark: SparkSession, folder: str) -> DataFrame:

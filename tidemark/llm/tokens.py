@@ -15,7 +15,10 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +31,12 @@ from tidemark.sources.sink import new_output_path
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
-#: Pieces of text whose ids each worker remembers.
-REMEMBERED = 2_000_000
+#: Words whose ids each worker remembers.
+REMEMBERED = 700_000
 #: A blank between two other characters always begins a new token.
 PIECES = re.compile(r"(?<=\S) (?=\S)")
-WIDE_BLANKS = re.compile(r" \s|\s |^ | $")
+#: Other blanks may be joined with the next ones.
+JOINED_BLANK = re.compile(r" (?=\s|\Z)")
 
 LAYOUT = {
     "compression": "zstd",
@@ -49,7 +53,7 @@ class Encoder:
     """Ids of texts under a byte-level vocabulary.
 
     Such a vocabulary never joins characters across a blank that starts a
-    word, so each word is encoded once and remembered.
+    word, so each word is encoded once, with the blank before it, and remembered.
     """
 
     def __init__(self, vocabulary: bytes, remembered: int = REMEMBERED):
@@ -57,26 +61,27 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_buffer(vocabulary)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
         self.remembered = remembered
 
+    def ids(self, texts: list[str]) -> Iterator[bytes]:
+        return (array("i", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [self.pieces(t) for t in texts]
-        new = list({p for pieces in split for p in pieces if p not in self.known})
+        split = [PIECES.split(t) if JOINED_BLANK.search(t) else t.split(" ") for t in texts]
+        firsts = self.ids([pieces.pop(0) for pieces in split])  # no blank before these
+        new = set(filterfalse(self.known.__contains__, chain.from_iterable(split)))
         if len(self.known) + len(new) > self.remembered:
-            self.known, new = {}, list({p for pieces in split for p in pieces})
-        for p, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[p] = np.array(e.ids, np.int32).tobytes()
-        known = self.known
-        return [np.frombuffer(b"".join([known[p] for p in pieces]), np.int32) for pieces in split]
+            self.known, new = {}, set(chain.from_iterable(split))
+        self.known.update(zip(new, self.ids([" " + w for w in new]), strict=True))
+        known = self.known.__getitem__
+        return [np.frombuffer(first + b"".join(map(known, pieces)), np.int32) for first, pieces in zip(firsts, split, strict=True)]
+
 
-    @staticmethod
-    def pieces(text: str) -> list[str]:
-        if not text:
-            return []
-        first, *rest = PIECES.split(text) if WIDE_BLANKS.search(text) else text.split(" ")
-        return [first, *(" " + p for p in rest)]
+@lru_cache(maxsize=1)
+def shared_encoder(vocabulary: bytes) -> Encoder:
+    """One encoder for all tasks of a Python worker, with the words it has seen."""
+    return Encoder(vocabulary)
 
 
 def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = END_ID) -> None:
@@ -89,7 +94,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = END_
         held = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, first = Encoder(held.value), TaskContext.get().partitionId(), 0
+        encoder, shard, first = shared_encoder(held.value), TaskContext.get().partitionId(), 0
         for b in batches:
             for at in range(0, b.num_rows, 500):
                 part = b.slice(at, 500)
