@@ -6,7 +6,8 @@ the places of the documents in the sequences. Stages are stored in between, so
 a failed run costs one stage.
 
 Rows with a null id take part like others. Null and empty texts have no known
-language and go in the first stage.
+language and go in the first stage. So do all documents if none has a label to
+learn a language from.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.llm import decontaminate, language, line_dedup, near_dedup, packing
 from tidemark.llm.common import keep, read
 
+#: From how many copies on a line under 20 bytes counts as repeated. Fewer are
+#: taken for chance, such as closing brackets or one-word answers, and stay.
+SHORT_LINE_COPIES = 10
 #: Percent of the word runs of two documents that are common in near duplicates.
 DOCUMENT_SIMILARITY = 80
 
@@ -25,7 +29,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return line_dedup.without_repeated_lines(docs)
+    return line_dedup.without_repeated_lines(docs, SHORT_LINE_COPIES)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
