@@ -190,7 +190,7 @@ def test_questions_with_other_values_are_found(spark):
     mixed = swapped.replace("gave 15", "gave 99")
     rows = [(1, around.format(QUESTION)), (2, around.format(swapped)), (3, around.format(mixed)), (4, around.format("")), (5, None), (6, ""),
             (None, QUESTION), (8, QUESTION.upper()[:60]), (9, "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16")]
-    docs = spark.createDataFrame([(*r, "x", 3) for r in rows], "doc_id bigint, text string, template string, at int")
+    docs = spark.createDataFrame([(*r, "x", 3) for r in rows], "doc_id bigint, text string, places string, id int")
     asked = spark.createDataFrame([(1, QUESTION), (1, QUESTION), (2, None), (3, "too short"), (4, "1 2 3 4 5 6 7 8 9 10 11 12 13 14")], "item_id bigint, text string")
     got = {(r["doc_id"], r["item_id"]) for r in decontaminate.leaked_questions(docs, asked).collect()}
     assert got == {(1, 1), (2, 1), (None, 1)}
@@ -222,6 +222,14 @@ def test_questions_in_other_capitals_and_blanks_are_found(spark):
     assert found_in(spark, texts, asked) == {(i, i % 2) for i in range(len(texts))}
 
 
+def test_questions_that_grew_or_shrank_are_found(spark):
+    changed = [QUESTION.replace("Anna gave", "Mary Ann gave"), QUESTION.replace("at the old", "at the very old"), QUESTION.replace("of apples ", "apples ")]
+    halves = ["bought 12 kg of apples and 7 pears at the old market", "So " + QUESTION[:40] + " and then nothing of the kind"]
+    asked = [QUESTION.replace("to her brother", "to her little brother and his friends")]
+    assert found_in(spark, [f"so it goes: {t}" for t in changed + halves], [QUESTION]) == {(0, 0), (1, 0), (2, 0)}
+    assert (0, 0) in found_in(spark, [QUESTION], asked)
+
+
 def test_the_right_rows_go_when_the_input_is_split_anew(spark, scratch_dir):
     path = f"{scratch_dir}/docs"
     spark.range(1000).selectExpr("id AS doc_id", "CAST(id AS string) AS text").repartition(40, "doc_id").write.parquet(path)

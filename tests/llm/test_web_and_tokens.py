@@ -39,20 +39,32 @@ def test_short_bodies_are_never_revisits(spark, scratch_dir):
     assert sorted(r["record_type"] for r in warc.read_pages(spark, f"{scratch_dir}/out").collect()) == ["response"] * 3 + ["revisit"]
 
 
-def test_missing_segments_are_noticed(spark, scratch_dir):
+@pytest.mark.parametrize("missing", [2, 3])
+def test_missing_segments_are_noticed(spark, scratch_dir, missing):
     page = {"body": b"x" * 100_000, "uri": "u", "record_id": "urn:page:1:0", "response_id": "urn:page:1:0"}
     records = [r.decode() for r in warc.page_records(page, 1 << 15)]
     assert len(records) == 4
-    lost = spark.createDataFrame([(r,) for i, r in enumerate(records) if i != 2], "record string").coalesce(1)
+    lost = spark.createDataFrame([(r,) for i, r in enumerate(records) if i != missing], "record string").coalesce(1)
     lost.write.option("lineSep", warc.BETWEEN).option("compression", "gzip").text(f"{scratch_dir}/lost")
     assert [r["complete"] for r in warc.read_pages(spark, f"{scratch_dir}/lost").collect()] == [False]
 
 
+def test_plain_records_without_their_end_are_noticed(spark, scratch_dir):
+    head = lambda kind, n, *more: warc.header([("WARC-Type", kind), ("WARC-Record-ID", f"<urn:{n}>"), ("WARC-Segment-Number", n), *more, ("Content-Length", 3)])
+    first = head("response", 1) + b"abc"
+    last = head("continuation", 2, ("WARC-Segment-Origin-ID", "<urn:1>"), ("WARC-Segment-Total-Length", 6)) + b"def"
+    for name, records in (("whole", [first, last]), ("cut", [first])):
+        lines = spark.createDataFrame([(r.decode(),) for r in records], "record string").coalesce(1)
+        lines.write.option("lineSep", warc.BETWEEN).option("compression", "gzip").text(f"{scratch_dir}/{name}")
+        assert [r["complete"] for r in warc.read_pages(spark, f"{scratch_dir}/{name}").collect()] == [name == "whole"]
+
+
 def test_chunked_coding_round_trip():
     for body in (b"", b"a", os.urandom(50_000)):
         assert warc.unchunked(warc.chunked(body, 999)) == body
     assert warc.unchunked(b"5\r\nabc") is None
     assert warc.unchunked(b"zz\r\nabc") is None
+    assert warc.unchunked(b"-6\r\nabc\r\n0\r\n\r\n") is None
 
 
 def test_no_pages(spark, scratch_dir):

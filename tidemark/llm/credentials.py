@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm.common import read
+from tidemark.llm.common import read, texts_of
 
 #: Kinds of span, in the order in which equal starts are listed.
 KINDS = ["assign", "access", "hex", "key", "endpoint"]
@@ -89,7 +89,7 @@ def scan_documents(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            rows = [scan(t.as_py() or "") for t in b.column("text")]
+            rows = [scan(t or "") for t in texts_of(b.column("text"))]
             columns = list(zip(*rows, strict=True)) if rows else [()] * len(names)
             yield pa.RecordBatch.from_arrays(
                 [b.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))], ["doc_id", *names])

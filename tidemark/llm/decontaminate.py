@@ -12,7 +12,8 @@ then compared word by word. Words agree if they are equal or fill slots of one
 type; runs of eight or more that agree are covered. A document holds a question
 if 13 words of it (or all of a shorter one) are covered and the slots are
 filled consistently: a value that the question repeats is replaced by one value
-throughout.
+throughout. A longer name or an added word moves the rest of a question along; what is
+covered at starts up to ``SHIFT`` words apart is added up.
 
 Everything runs as DataFrame operations. Null and empty texts hold nothing.
 Questions under eight words, or of numbers alone, cannot be told from chance
@@ -30,6 +31,8 @@ from tidemark.llm.common import BROADCAST_ROWS, broadcast_if_small, keep, read,
 WINDOW = 8
 MOST_SLOTS = 4
 LEAST_WORDS = 13
+#: Words that a copy may have gained or lost.
+SHIFT = 4
 #: A 1 in a run of at least WINDOW.
 COVERED = "|".join(f"(?<=1{{{k}}})1(?=1{{{WINDOW - 1 - k}}})" for k in range(WINDOW))
 
@@ -91,7 +94,7 @@ def leaked_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     item_id, words (of the question that are covered) and slots (values in
     them).
     """
-    c = F.col
+    c, docs = F.col, docs.select("doc_id", "text")
     questions = keep(coded(benchmark.where("item_id IS NOT NULL"), "item_id").distinct(), "questions")
     asked = windows(questions, "item_id").select("item_id", "template", c("n_words").alias("item_words"), c("at").alias("item_at")).distinct()
     asked = keep(asked, "question-windows")
@@ -100,21 +103,29 @@ def leaked_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     places = keep(hits.select("doc_id", place.alias("place")).distinct().groupBy(c("doc_id").alias("id")).agg(F.collect_list("place").alias("places")), "question-places")
 
     texts = coded(docs.join(broadcast_if_small(places), c("doc_id").eqNullSafe(c("id"))), "doc_id", "places")
-    copies = texts.select("doc_id", "codes", F.explode("places").alias("place")).select("doc_id", "place.item_id", "place.item_words", F.transform(
+    copies = texts.select("doc_id", "codes", F.explode("places").alias("place")).select("doc_id", "place.item_id", "place.item_words", "place.start", F.transform(
         F.sequence(c("place.start"), c("place.start") + c("place.item_words") - 1), lambda i: F.get("codes", i)).alias("found"))
     of_item = questions.select("item_id", F.size("codes").alias("item_words"), c("codes").alias("asked"))
     copies = copies.join(F.broadcast(of_item) if asked.count() <= BROADCAST_ROWS else of_item, ["item_id", "item_words"])
-    copies = copies.select("doc_id", "item_id", "item_words", F.arrays_zip("asked", "found").alias("both"))
-    agree = lambda p: (value(p["asked"]) == value(p["found"])) | ((slot(p["asked"]) > 0) & (slot(p["asked"]) == slot(p["found"])))
-    marks = F.array_join(F.transform("both", lambda p: F.when(agree(p), "1").otherwise("0")), "")
+    copies = copies.select("doc_id", "item_id", "item_words", "start", F.arrays_zip("asked", "found").alias("both"))
+    same = lambda p: value(p["asked"]) == value(p["found"])
+    typed = lambda p: (slot(p["asked"]) > 0) & (slot(p["asked"]) == slot(p["found"]))
+    marks = F.array_join(F.transform("both", lambda p: F.when(same(p), "1").when(typed(p), "3").otherwise("0")), "")
+    # Where a copy departs from the question, another value beside the gap belongs to the change.
+    marks = F.translate(F.regexp_replace(marks, "3(?=0)|(?<=0)3", "0"), "3", "1")
     copies = copies.withColumn("marks", F.regexp_replace(marks, COVERED, "2"))
     filled = F.filter("both", lambda p, i: (F.substring("marks", i + 1, F.lit(1)) == "2") & (slot(p["asked"]) > 0))
     pairs = F.array_distinct(F.transform(filled, lambda p: F.struct(p["asked"].alias("asked"), value(p["found"]).alias("found"))))
-    copies = copies.select("doc_id", "item_id", "item_words", F.length(F.replace("marks", F.lit("2"), F.lit(""))).alias("open"), pairs.alias("pairs"))
-    words = c("item_words") - c("open")
+    covered = F.filter(F.sequence(F.lit(1), c("item_words")), lambda i: F.substring("marks", i, F.lit(1)) == "2")
+    copies = copies.select("doc_id", "item_id", "item_words", "start", covered.alias("covered"), pairs.alias("pairs"))
     consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["asked"])))
-    found = copies.where((words >= F.least(F.lit(LEAST_WORDS), "item_words")) & consistent)
-    return found.groupBy("doc_id", "item_id").agg(F.max(words).alias("words"), F.max(F.size("pairs")).alias("slots"))
+    # Starts up to SHIFT apart have a stretch in common; each stretch is twice as long, so every start lies in two.
+    stretch = F.floor(c("start") / SHIFT)
+    near = copies.where((F.size("covered") > 0) & consistent).withColumn("stretch", F.explode(F.array(stretch, stretch - 1)))
+    whole = near.groupBy("doc_id", "item_id", "item_words", "stretch").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("words"), F.size(F.array_distinct(F.flatten(F.collect_set("pairs")))).alias("slots"))
+    found = whole.where(c("words") >= F.least(F.lit(LEAST_WORDS), "item_words"))
+    return found.groupBy("doc_id", "item_id").agg(F.max("words").alias("words"), F.max("slots").alias("slots"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import broadcast_if_small, keep, read
+from tidemark.llm.common import broadcast_if_small, keep, read, texts_of
 
 ORDER = 4
 BITS = 18
@@ -57,8 +57,8 @@ def count_runs(rows: DataFrame) -> DataFrame:
         counts = np.zeros((2, ORDER * PLACES), np.int64)
         offset = np.arange(ORDER)[:, None] * PLACES
         for b in batches:
-            for t, target in zip(b.column("text"), b.column("is_target").to_pylist(), strict=True):
-                places = (runs(t.as_py()) + offset).ravel()
+            for t, target in zip(texts_of(b.column("text")), b.column("is_target").to_pylist(), strict=True):
+                places = (runs(t) + offset).ravel()
                 for model in ((0, 1) if target else (1,)):
                     np.add.at(counts[model], places, 1)
         seen = np.flatnonzero(counts[1])
@@ -102,8 +102,8 @@ def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
         held = model.value
         for b in batches:
             sizes, means = [], []
-            for t in b.column("text"):
-                places = runs(t.as_py())
+            for t in texts_of(b.column("text")):
+                places = runs(t)
                 n = places.shape[1]
                 sizes.append(n)
                 means.append(losses(held, places).mean(axis=0, dtype=np.float64).tolist() if n else [None, None])

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import keep, read
+from tidemark.llm.common import keep, read, texts_of
 
 DIMENSIONS = 4096
 TRAIN_TEXTS = 1000
@@ -130,7 +130,7 @@ class LanguageModel:
 
 def fit(labelled: DataFrame) -> LanguageModel:
     """Learn from rows of (text, lang); rows without either are left out."""
-    rows = labelled.select("text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
+    rows = labelled.select(F.make_valid_utf8("text").alias("text"), "lang").where("lang IS NOT NULL AND text IS NOT NULL")
     distinct = rows.select("lang", F.xxhash64("text").alias("id")).distinct()
     sizes = {r["lang"]: r["n"] for r in distinct.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
@@ -138,13 +138,13 @@ def fit(labelled: DataFrame) -> LanguageModel:
     share = F.lit(None).cast("double")
     for lang, n in sizes.items():
         share = F.when(F.col("lang") == lang, F.lit(TRAIN_TEXTS / n)).otherwise(share)
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000
+    drawn = F.pmod(F.xxhash64("text"), F.lit(2**62)) < share * 2.0**62
     sample = keep(rows.where(drawn).distinct().repartition(8, F.xxhash64("text")), "language-sample")
 
     def texts_with(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, n = np.zeros(DIMENSIONS, np.int64), 0
         for b in batches:
-            for t in b.column("text").to_pylist():
+            for t in texts_of(b.column("text")):
                 if (g := gram_counts(t)) is not None:
                     seen += g > 0
                     n += 1
@@ -186,7 +186,7 @@ def predict_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            names, scores, accepted = model.predict(b.column("text").to_pylist())
+            names, scores, accepted = model.predict(texts_of(b.column("text")))
             yield pa.RecordBatch.from_arrays(
                 [b.column("doc_id"), b.column("held_out"), pa.array(names, pa.string()), pa.array(scores), pa.array(accepted)],
                 ["doc_id", "held_out", "lang_pred", "score", "accepted"])
@@ -201,7 +201,7 @@ def accepted_documents(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            yield b.filter(pa.array(model.predict(b.column("text").to_pylist())[2]))
+            yield b.filter(pa.array(model.predict(texts_of(b.column("text")))[2]))
 
     return docs.mapInArrow(run, docs.schema) if model.languages else docs.limit(0)
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import keep, read
+from tidemark.llm.common import broadcast_if_small, keep, read
 
 BLANKS = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
@@ -63,7 +63,7 @@ def measure(text: bytes) -> tuple[int, int, int, int, int]:
             repeats += 1
         elif line and not line.isspace():
             seen.add(line)
-    return (len(words), len(solid.decode()), len(solid) - len(solid.translate(None, SYMBOLS)),
+    return (len(words), len(solid.decode("utf-8", "replace")), len(solid) - len(solid.translate(None, SYMBOLS)),
             repeats, repeated_words(words))
 
 
@@ -87,15 +87,16 @@ def measure_documents(docs: DataFrame) -> DataFrame:
 def host_rates(measured: DataFrame) -> DataFrame:
     """Per host: documents, failures and the shrunk failure rate.
 
-    The prior Beta(a, b) has the mean and variance of the hosts' own rates
-    (method of moments); with equal rates or a single host its weight is the
-    upper limit of 1,000 documents.
+    The prior Beta(a, b) has the mean of the hosts' own rates, and their
+    variance less what chance adds to the rates of small hosts (method of
+    moments). If nothing is left, its weight is the upper limit of 1,000 documents.
     """
     hosts = measured.where("source IS NOT NULL").groupBy("source").agg(
         F.count(F.lit(1)).alias("host_docs"), F.sum(F.col("rule_failed").cast("bigint")).alias("host_failures"))
     rate = F.col("host_failures") / F.col("host_docs")
-    mean, var = hosts.agg(F.avg(rate), F.var_pop(rate)).first()
-    mean, var = mean or 0.0, var or 0.0
+    mean, var, chance = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("host_docs"))).first()
+    mean = mean or 0.0
+    var = (var or 0.0) - mean * (1 - mean) * (chance or 0.0)
     weight = min(1000.0, max(1.0, mean * (1 - mean) / var - 1)) if var > 0 else 1000.0
     return hosts.withColumn("host_rate", (F.col("host_failures") + mean * weight) / (F.col("host_docs") + weight))
 
@@ -107,7 +108,7 @@ def judge_documents(docs: DataFrame, max_host_rate: float = 0.5) -> DataFrame:
         "base_failed", (c("n_words") < MIN_WORDS) | (100 * c("n_repeat_words") > round(100 * MAX_REPEATED) * c("n_words")))
     measured = keep(measured.withColumn(
         "rule_failed", c("base_failed") | (c("n_symbols") > MAX_SYMBOLS * c("word_chars"))), "measured")
-    out = measured.join(host_rates(measured), "source", "left")
+    out = measured.join(broadcast_if_small(keep(host_rates(measured), "host-rates")), "source", "left")
     host_failed = F.coalesce(c("host_rate") > max_host_rate, F.lit(False))
     return out.select("doc_id", *COUNTS, "base_failed", (~c("base_failed") & ~host_failed).alias("kept"),
                       "source", "rule_failed", "host_docs", "host_rate")

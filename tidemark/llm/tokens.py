@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import read
+from tidemark.llm.common import read, texts_of
 from tidemark.sources.sink import new_output_path
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -98,7 +98,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = END_
         for b in batches:
             for at in range(0, b.num_rows, 500):
                 part = b.slice(at, 500)
-                ids = [np.append(i, np.int32(end_id)) for i in encoder.encode([t or "" for t in part.column("text").to_pylist()])]
+                ids = [np.append(i, np.int32(end_id)) for i in encoder.encode([t or "" for t in texts_of(part.column("text"))])]
                 sizes = np.array([len(i) for i in ids], np.int64)
                 ends = np.cumsum(sizes)
                 tokens = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(np.concatenate(ids), pa.int32()))

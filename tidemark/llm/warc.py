@@ -49,10 +49,10 @@ def unchunked(framed: bytes) -> bytes | None:
     """The body inside chunked framing; None if the framing is broken."""
     parts, at = [], 0
     while (end := framed.find(b"\r\n", at)) >= 0:
-        try:
-            size = int(framed[at:end].split(b";")[0], 16)
-        except ValueError:
+        digits = framed[at:end].split(b";")[0].strip()
+        if not re.fullmatch(rb"[0-9A-Fa-f]+", digits):
             return None
+        size = int(digits, 16)
         if size == 0:
             return b"".join(parts)
         chunk = framed[end + 2 : end + 2 + size]
@@ -131,7 +131,7 @@ def parse_record(record: bytes, head_end: int, length: int) -> dict:
     digest = fields.get("warc-payload-digest")
     return {"record_id": bare("warc-record-id"), "record_type": fields.get("warc-type"), "uri": fields.get("warc-target-uri"),
             "digest": digest and digest.rpartition(":")[2], "refers_to": bare("warc-refers-to"), "origin": bare("warc-segment-origin-id"),
-            "segment": number("warc-segment-number") or 1, "total_length": number("warc-segment-total-length"),
+            "segment": number("warc-segment-number") or 0, "total_length": number("warc-segment-total-length"),
             "body": record[head_end + 4 : head_end + 4 + length]}
 
 
@@ -151,7 +151,7 @@ def split_records(pieces: Iterator[tuple[str, bytes]]) -> Iterator[dict]:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of gzip archives under ``path``, one row for each segment."""
+    """The records of gzip archives under ``path``, one row for each segment (0 for a record in one piece)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = ((f, v) for b in batches for f, v in zip(b.column("file").to_pylist(), b.column("value").to_pylist(), strict=True))
@@ -179,7 +179,7 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """
     c = F.col
     whole = read_records(spark, path).groupBy(F.coalesce("origin", "record_id").alias("record_id")).agg(
-        *(F.max(F.when(c("segment") == 1, c(k))).alias(k) for k in ("record_type", "uri", "refers_to")),
+        *(F.max(F.when(c("segment") <= 1, c(k))).alias(k) for k in ("record_type", "uri", "refers_to")),
         F.max("total_length").alias("total_length"), F.collect_list(F.struct("segment", "body")).alias("segments"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +192,8 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
                 head, _, body = block.partition(b"\r\n\r\n")
                 if row["record_type"] != "revisit" and b"transfer-encoding: chunked" in head.lower():
                     body = unchunked(body)
-                fits = [s["segment"] for s in parts] == list(range(1, len(parts) + 1)) and total in (None, len(block))
+                numbers = [s["segment"] for s in parts]
+                fits = numbers == [0] or (numbers == list(range(1, len(parts) + 1)) and total == len(block))
                 out.append(row | {"payload_bytes": len(body or b""), "digest": base32_sha1(body or b""), "complete": fits and body is not None})
             yield pa.RecordBatch.from_pylist(out, schema)
 
