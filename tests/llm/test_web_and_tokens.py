@@ -87,7 +87,7 @@ def test_token_table_holds_every_text(spark, scratch_dir, vocabulary):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(vocabulary)
-    rows = [(i * 7 % 11, t, "x") for i, t in enumerate(TEXTS)]
+    rows = [(i * 7 % 13, t, "x") for i, t in enumerate(TEXTS)]
     spark.createDataFrame(rows, "doc_id bigint, text string, tie string").repartition(3).write.parquet(f"{scratch_dir}/documents.parquet")
     got = {r["doc_id"]: r for r in tokens.document_tokens(spark, scratch_dir, vocabulary).collect()}
     start = 0
