@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("reading_lines", "pair_lines", "token_lines", "text_lines")
+TABLES = ("reading_lines", "pair_lines", "token_lines", "text_lines", "events")
 
 
 def duck(tables_dir: str, sql: str):

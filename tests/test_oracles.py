@@ -45,6 +45,11 @@ CASES = [
     (M.value_spikes, MS.VALUE_SPIKES_SQL),
     (M.device_readings_joined, MS.DEVICE_READINGS_JOINED_SQL),
     (M.late_data_repair, MS.LATE_DATA_REPAIR_SQL),
+    (M.fast_clock_keys, MS.FAST_CLOCK_KEYS_SQL),
+    (M.time_weighted_hourly_average, MS.TIME_WEIGHTED_HOURLY_AVERAGE_SQL),
+    (M.window_revisions, MS.WINDOW_REVISIONS_SQL),
+    (M.quarantine_replay, MS.QUARANTINE_REPLAY_SQL),
+    (M.user_funnel, MS.USER_FUNNEL_SQL),
     (REP.render_windows, RS.WINDOW_TEXT_SQL),
     (REP.late_data_report, RS.LATE_DATA_TEXT_SQL),
     (P.parse_pairs, PS.PARSED_PAIRS_SQL),

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.jobs.common import publish
-from tidemark.jobs.readings import late_data_windows, readings_frame, seq_bucketing
-from tidemark.operators import devices, silence, spikes
+from tidemark.jobs.readings import ingest_readings, late_data_windows, readings_frame, seq_bucketing, watermarked_frame
+from tidemark.operators import clocks, devices, holding, revisions, silence, spikes
+from tidemark.operators.funnel import funnel
 from tidemark.operators.windows import WINDOW_COLUMNS
 from tidemark.sources.sink import new_output_path
+from tidemark.sources.tables import read_table
+from tidemark.streaming.quarantine import Quarantine
 from tidemark.streaming.repair import RepairedWindows
 
 
@@ -38,3 +41,36 @@ def late_data_repair(spark: SparkSession, tables: str, size: int = 10, delay: in
     repaired.store(results.where("kind = 'window'").select(*WINDOW_COLUMNS))
     repaired.repair(results.where("kind = 'late'"))
     return repaired.table()
+
+
+def fast_clock_keys(spark: SparkSession, tables: str, size: int = 10, delay: int = 3) -> DataFrame:
+    """Keys whose times run ahead so far that readings of other keys become late."""
+    found = clocks.fast_clock_keys(readings_frame(spark, tables), size, delay, seq_bucketing(spark, tables))
+    return publish(found, "fast_clock_keys")
+
+
+def time_weighted_hourly_average(spark: SparkSession, tables: str, longest_hold: int = 3600) -> DataFrame:
+    """Hourly averages of each key, every value weighted by the seconds it held."""
+    return publish(holding.hourly_average(readings_frame(spark, tables), longest_hold), "time_weighted_hourly_average")
+
+
+def window_revisions(spark: SparkSession, tables: str, size: int = 10, delay: int = 3, allowed_lateness: int = 60) -> DataFrame:
+    """Tumbling windows as first emitted, and corrected by each late reading that
+    is still accepted. Refused readings go to a table of their own."""
+    results, refused = revisions.window_revisions(watermarked_frame(spark, tables), size, delay, allowed_lateness)
+    publish(refused, "window_revisions_refused")
+    return publish(results.select(*revisions.REVISION_COLUMNS), "window_revisions")
+
+
+def quarantine_replay(spark: SparkSession, tables: str) -> DataFrame:
+    """Readings recovered from rejected lines by mending known, harmless faults."""
+    typed, rejects = ingest_readings(spark, tables)
+    quarantine = Quarantine(spark, new_output_path(spark, "quarantine_replay"), typed.table)
+    quarantine.store(rejects.table)
+    quarantine.replay()
+    return quarantine.recovered()
+
+
+def user_funnel(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each user gets from view over click to purchase within a day, and how fast."""
+    return publish(funnel(read_table(spark, tables, "events")), "user_funnel")

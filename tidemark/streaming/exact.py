@@ -42,6 +42,7 @@ OUTPUT_SCHEMA = (
 OUTPUT_COLUMNS = [
     "kind", "key", "window_start", "window_end", "count", "sum", "max", "events", "seq", "t", "value",
 ]
+LATE_SCHEMA = "seq BIGINT, key STRING, t BIGINT, value INT"
 FLUSH_BATCH = "flush"
 
 # Open sessions are carried without their event times: bounds, aggregates,
@@ -158,6 +159,7 @@ class EventTimeStream:
         self.open = VersionedTable(spark, f"{self.root}/state/open", state_schema)
         self.members = f"{self.root}/state/members"
         self.output = f"{self.root}/output"
+        self.late = f"{self.root}/late"
         self.checkpoint = f"{self.root}/checkpoint"
 
     # ---------------------------------------------------------------- batches
@@ -189,10 +191,9 @@ class EventTimeStream:
                 late = None
             else:
                 emitted, still_open, late = self._windows(marked, open_state, new_max)
-            out = _as_output(emitted)
+            _as_output(emitted).write.mode("overwrite").parquet(f"{self.output}/batch={batch_id:012d}")
             if self.emit_late and late is not None:
-                out = out.unionByName(_late_output(late))
-            out.write.mode("overwrite").parquet(f"{self.output}/batch={batch_id:012d}")
+                late.write.mode("overwrite").parquet(f"{self.late}/batch={batch_id:012d}")
             self.open.write(still_open, batch_id)
             # Written last: marks the batch's state complete.
             self.meta.write({"max_t": new_max}, batch_id)
@@ -317,6 +318,9 @@ class EventTimeStream:
 
     def results(self) -> DataFrame:
         """All rows emitted so far (windows and, if kept, late readings)."""
+        return self._emitted().unionByName(_late_output(self.late_readings()))
+
+    def _emitted(self) -> DataFrame:
         if not list_children(self.spark, self.output):
             return self.spark.createDataFrame([], OUTPUT_SCHEMA)
         return self.spark.read.schema(OUTPUT_SCHEMA + ", batch STRING").parquet(self.output).select(
@@ -324,4 +328,10 @@ class EventTimeStream:
         )
 
     def window_results(self) -> DataFrame:
-        return self.results().where(F.col("kind") == "window").select(*windows.WINDOW_COLUMNS)
+        return self._emitted().select(*windows.WINDOW_COLUMNS)
+
+    def late_readings(self) -> DataFrame:
+        """Late readings so far, from the output of their own (empty unless ``emit_late``)."""
+        if not list_children(self.spark, self.late):
+            return self.spark.createDataFrame([], LATE_SCHEMA)
+        return self.spark.read.schema(LATE_SCHEMA + ", batch STRING").parquet(self.late).drop("batch")
