@@ -7,14 +7,15 @@ their losses differ only by what the texts are like. A document's score is the
 mean over its characters of the target's loss less the background's: the lower,
 the more the document resembles the target (Moore and Lewis, 2010).
 
-The background is every document, the target those chosen by the caller. Every
-character of every document is counted; counts are summed per task, then over
-all tasks, in 2**BITS hashed places for each length of character run, so the
-model's size (8 MB) does not depend on the corpus.
-
-Null and empty texts have no tokens and a null score. Without a target both
-models are uniform where they know nothing, so scores only reflect the
-background. Repeated rows count, and are scored, one by one.
+The background is every document, the target those chosen by the caller. The
+counts are exact: every run of characters that occurs has a row of its own, and
+so has its loss. That table grows with the corpus, so no task holds it.
+Documents are scored in blocks, and each block gets the losses of its own runs only.
+
+Characters beyond 16 bits count as two. Null and empty texts have no tokens and
+a null score. Without a target both models are uniform where they know
+nothing, so scores only reflect the background. Repeated rows count, and are
+scored, one by one. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -23,96 +24,112 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import broadcast_if_small, keep, read, texts_of
+from tidemark.llm.common import broadcast_if_small, keep, read, release, texts_of
 
+#: Characters of a run, each 16 bits of a 64-bit number, the last character lowest.
 ORDER = 4
-BITS = 18
-PLACES = 1 << BITS
 #: Weight of the shorter context, in occurrences.
 SMOOTHING = 4.0
 CHARACTERS = 256
+#: Characters that a block of documents has on average.
+BLOCK = 8_000_000
 
 
 def runs(text: str | None) -> np.ndarray:
-    """Places of the runs of 1 to ORDER characters that end at each character."""
+    """The run of ORDER characters that ends at each character, blanks before the first one."""
     joined = " ".join((text or "").lower().split())
-    codes = np.frombuffer((" " * (ORDER - 1) + joined).encode("utf-32-le", "surrogatepass"), np.uint32)
-    n = len(codes) - ORDER + 1
-    if not joined:
-        return np.empty((ORDER, 0), np.int64)
-    out, value = np.empty((ORDER, n), np.int64), np.zeros(n, np.uint32)
+    codes = np.frombuffer((" " * (ORDER - 1) + joined).encode("utf-16-le", "surrogatepass"), np.uint16).astype(np.uint64)
+    n = len(codes) - ORDER + 1 if joined else 0
+    out = np.zeros(n, np.uint64)
     for k in range(ORDER):
-        value = (value ^ (value >> np.uint32(15))) * np.uint32(0x2C1B3C6D) + (codes[ORDER - 1 - k : ORDER - 1 - k + n] + np.uint32(1)) * np.uint32(0x9E3779B1)
-        out[k] = ((value ^ (value >> np.uint32(16))) * np.uint32(0x85EBCA6B)) >> np.uint32(32 - BITS)
-    return out
+        out = (out << np.uint64(16)) | codes[k : k + n]
+    return out.view(np.int64)
 
 
-def count_runs(rows: DataFrame) -> DataFrame:
-    """(place, target, background): occurrences of every run, by (text, is_target)."""
+def block_runs(docs: DataFrame) -> DataFrame:
+    """(block, run, target, background): how often each run occurs in the target
+    texts and in all texts of a block; ``docs`` has (block, text, is_target).
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, ORDER * PLACES), np.int64)
-        offset = np.arange(ORDER)[:, None] * PLACES
+    A run may have several rows in a block."""
+
+    def counted(block: int, found: dict[bool, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for target, parts in found.items():
+            run, n = np.unique(np.concatenate(parts), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(run), block)), pa.array(run), pa.array(n * target), pa.array(n)],
+                                             ["block", "run", "target", "background"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, found, size = None, {}, 0
         for b in batches:
-            for t, target in zip(texts_of(b.column("text")), b.column("is_target").to_pylist(), strict=True):
-                places = (runs(t) + offset).ravel()
-                for model in ((0, 1) if target else (1,)):
-                    np.add.at(counts[model], places, 1)
-        seen = np.flatnonzero(counts[1])
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[0, seen]), pa.array(counts[1, seen])], ["place", "target", "background"])
+            for block, text, target in zip(b.column("block").to_pylist(), texts_of(b.column("text")), b.column("is_target").to_pylist(), strict=True):
+                if block != now or size > BLOCK:
+                    yield from counted(now, found)
+                    now, found, size = block, {}, 0
+                found.setdefault(target, []).append(runs(text))
+                size += len(found[target][-1])
+        yield from counted(now, found)
+
+    return docs.select("block", "text", "is_target").mapInArrow(count, "block bigint, run bigint, target bigint, background bigint")
 
-    parts = rows.select("text", "is_target").mapInArrow(run, "place bigint, target bigint, background bigint")
-    return parts.groupBy("place").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
 
+def last(k: int, run: str = "run") -> Column:
+    """The last ``k`` characters of a run."""
+    return F.col(run) if k == ORDER else F.col(run).bitwiseAND(F.lit((1 << 16 * k) - 1))
 
-def losses(counts: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Loss of each character in nats under both models, one column for each.
 
-    ``counts`` has a column for each model too. Each length of context is
-    smoothed by the one below; the first row of ``counts`` past the places
-    holds the number of all characters.
+def run_losses(counts: DataFrame) -> DataFrame:
+    """(run, target_loss, background_loss) in nats of the last character of every
+    run in ``counts`` (run, target, background).
+
+    Each length of context is smoothed by the one below, the shortest by an
+    even distribution.
     """
-    p, context = np.float32(1 / CHARACTERS), counts[0, PLACES]
-    for k in range(ORDER):
-        seen = counts[k].take(places[k], axis=0)
-        p = (seen + np.float32(SMOOTHING) * p) / (np.maximum(context, seen) + np.float32(SMOOTHING))
-        context = np.zeros_like(seen)  # the run before this character is the next longer context
-        context[1:] = seen[:-1]
-    return -np.log(p)
+    c, models = F.col, ("target", "background")
+    totals = counts.agg(F.sum("target").alias("target"), F.sum("background").alias("background")).first()
+    scale = {"target": 1.0, "background": totals["target"] / totals["background"] if totals["target"] else 1.0}
+    shorter = None
+    for k in range(1, ORDER + 1):
+        level = counts.groupBy(last(k).alias("run")).agg(*((F.sum(m) * F.lit(scale[m])).alias(m) for m in models))
+        level = level.withColumn("context", F.shiftrightunsigned("run", 16))
+        contexts = level.groupBy("context").agg(*(F.sum(m).alias(f"{m}_context") for m in models))
+        level = level.join(contexts, "context")
+        if shorter is None:
+            level = level.select("*", *(F.lit(1 / CHARACTERS).alias(f"{m}_p") for m in models))
+        else:
+            level = level.withColumn("shorter", last(k - 1)).join(shorter, "shorter")
+        p = lambda m: (c(m) + SMOOTHING * c(f"{m}_p")) / (c(f"{m}_context") + SMOOTHING)
+        shorter = level.select(c("run").alias("shorter"), *(p(m).alias(f"{m}_p") for m in models))
+    return shorter.select(c("shorter").alias("run"), *((-F.log(f"{m}_p")).alias(f"{m}_loss") for m in models))
+
+
+def score_block(texts: pa.Table, losses: pa.Table) -> pa.Table:
+    """Scores of a block's documents from the losses of its runs."""
+    known, first = np.unique(losses["run"].to_numpy(), return_index=True)
+    loss = np.stack([losses[name].to_numpy()[first] for name in ("target_loss", "background_loss")])
+    found = [runs(t) for t in texts_of(texts["text"])]
+    means = [loss[:, np.searchsorted(known, r)].mean(axis=1).tolist() if len(r) else [None, None] for r in found]
+    target, background = (pa.array([m[k] for m in means], pa.float64()) for k in (0, 1))
+    return pa.table({"doc_id": texts["doc_id"], "n_tokens": pa.array(map(len, found), pa.int64()), "target_loss": target, "background_loss": background})
 
 
 def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
     """Score every row of (doc_id, text); ``target`` holds the doc_id of target texts."""
     chosen = keep(target.select("doc_id").where("doc_id IS NOT NULL").distinct(), "target").withColumn("is_target", F.lit(True))
-    rows = docs.select("doc_id", "text").join(broadcast_if_small(chosen), "doc_id", "left").withColumn("is_target", F.coalesce("is_target", F.lit(False)))
-    found = count_runs(rows).toPandas()
-    counts = np.zeros((ORDER * PLACES, 2), np.float32)
-    counts[found["place"]] = found[["target", "background"]]
-    counts = counts.reshape(ORDER, PLACES, 2)
-    sums = counts[0].sum(axis=0, dtype=np.float64)
-    if sums.all():
-        counts[..., 1] *= sums[0] / sums[1]
-    counts = np.concatenate([counts, np.broadcast_to(counts[0].sum(axis=0), (ORDER, 1, 2))], axis=1)
-    model = docs.sparkSession.sparkContext.broadcast(counts)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = model.value
-        for b in batches:
-            sizes, means = [], []
-            for t in texts_of(b.column("text")):
-                places = runs(t)
-                n = places.shape[1]
-                sizes.append(n)
-                means.append(losses(held, places).mean(axis=0, dtype=np.float64).tolist() if n else [None, None])
-            target_loss, background_loss = (pa.array([m[k] for m in means], pa.float64()) for k in (0, 1))
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(sizes, pa.int64()), target_loss, background_loss],
-                                             ["doc_id", "n_tokens", "target_loss", "background_loss"])
-
-    scored = docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {dict(docs.dtypes)['doc_id']}, n_tokens bigint, target_loss double, background_loss double")
+    rows = docs.select("doc_id", "text").join(broadcast_if_small(chosen), "doc_id", "left")
+    rows = keep(rows.select("doc_id", "text", F.coalesce("is_target", F.lit(False)).alias("is_target"), F.monotonically_increasing_id().alias("row")), "rows")
+    size = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("text")).alias("chars")).first()
+    per_block = max(1, size["n"] * BLOCK // max(size["chars"] or 0, BLOCK))
+    rows = rows.withColumn("block", F.expr(f"row div {per_block}L"))
+    found = keep(block_runs(rows), "block-runs")
+    counts = keep(found.groupBy("run").agg(F.sum("target").alias("target"), F.sum("background").alias("background")), "runs")
+    losses = keep(run_losses(counts), "run-losses")
+    release(counts)
+    needed = found.select("block", "run").join(losses, "run")
+    scored = rows.select("block", "doc_id", "text").groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(
+        score_block, f"doc_id {dict(docs.dtypes)['doc_id']}, n_tokens bigint, target_loss double, background_loss double")
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
