@@ -1,4 +1,4 @@
-"""Exact session streams against the direct session model.
+"""Exact session streams and running totals against direct models.
 
 Input files are written by the test, one micro-batch each; the stream is
 stopped halfway and restarted from its checkpoint, then flushed.
@@ -8,9 +8,10 @@ import datetime as dt
 import os
 import random
 
-from helpers import BASE, readings_lines
+from helpers import BASE, readings_lines, rows
 from test_sessions_model import model_sessions
 
+from tidemark.streaming import keyed
 from tidemark.streaming.exact import EventTimeStream
 from tidemark.streaming.sources import ARRIVAL_LINES_SCHEMA, parquet_line_stream
 
@@ -43,3 +44,21 @@ def test_session_stream_matches_model_across_restart(spark, scratch_dir):
     got = sorted((r["key"], r["window_start"], r["window_end"], r["count"], r["sum"], r["max"],
                   tuple(r["events"])) for r in s.window_results().collect())
     assert got == model_sessions(readings, 7, 3)
+
+
+def test_running_totals_spread_a_hot_key(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(keyed, "MERGE_EVERY", 2)
+    monkeypatch.setattr(keyed, "bucket_rows_for", lambda rows, parallelism: 40)
+    rng = random.Random(3)
+    pairs = [(seq, "hot" if rng.random() < 0.9 else rng.choice("abé"), rng.randrange(-9, 10)) for seq in range(1, 1000)]
+    averages, step = keyed.RunningAverages(spark, scratch_dir), 200
+    for batch in (0, 1, 1, 2, 3, 4, 4):  # some are delivered again, as after a crash
+        part = [(seq, f"{key},{value}") for seq, key, value in pairs[batch * step : (batch + 1) * step]]
+        averages.process(spark.createDataFrame([*part, (10_000 + batch, None)], "seq BIGINT, line STRING"), batch)
+    averages.process(spark.createDataFrame([], "seq BIGINT, line STRING"), 5)
+    seen, want = {}, []
+    for seq, key, value in pairs:
+        n, total = seen.get(key, (0, 0))
+        seen[key] = n, total = n + 1, total + value
+        want.append((seq, key, value, n, total, total / n))
+    assert rows(averages.table()) == want
