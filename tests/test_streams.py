@@ -11,9 +11,9 @@ import random
 from helpers import BASE, readings_lines, rows
 from test_sessions_model import model_sessions
 
-from tidemark.streaming import keyed
+from tidemark.streaming import keyed, outputs
 from tidemark.streaming.exact import EventTimeStream
-from tidemark.streaming.sources import ARRIVAL_LINES_SCHEMA, parquet_line_stream
+from tidemark.streaming.sources import ARRIVAL_LINES_SCHEMA, TEXT_LINES_SCHEMA, parquet_line_stream
 
 
 def _write_chunk(spark, folder, index, rows):
@@ -62,3 +62,21 @@ def test_running_totals_spread_a_hot_key(spark, scratch_dir, monkeypatch):
         seen[key] = n, total = n + 1, total + value
         want.append((seq, key, value, n, total, total / n))
     assert rows(averages.table()) == want
+
+
+def test_rows_dropped_behind_the_watermark_are_counted(spark, scratch_dir):
+    # A micro-batch is held against the watermark that the one before it worked with.
+    for i, lines in enumerate((["a,100,1"], ["a,101,1"], ["a,5,1", "b,6,1", "a,102,1"])):
+        _write_chunk(spark, f"{scratch_dir}/in", i, list(enumerate(lines, 10 * i)))
+    stream = parquet_line_stream(spark, f"{scratch_dir}/in/*/*.parquet", ARRIVAL_LINES_SCHEMA, max_files_per_trigger=1)
+    query = keyed.to_table(outputs.native_tumbling_stream(stream), f"{scratch_dir}/out", f"{scratch_dir}/checkpoint")
+    query.awaitTermination()
+    assert outputs.late_rows_dropped(query) == 2
+
+
+def test_word_totals_hold_one_row_for_each_word(spark, scratch_dir):
+    totals = outputs.WordTotalsStream(spark, f"{scratch_dir}/totals")
+    for i, line in enumerate(["b a", "a, A!", None]):  # a restart after each file
+        spark.createDataFrame([(i, 1, line)], TEXT_LINES_SCHEMA).write.parquet(f"{scratch_dir}/in/{i}")
+        totals.start(parquet_line_stream(spark, f"{scratch_dir}/in/*/*.parquet", TEXT_LINES_SCHEMA)).awaitTermination()
+    assert rows(totals.totals()) == [("a", 3), ("b", 1)]

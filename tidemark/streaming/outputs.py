@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import parse, placement, routing, windows
+from tidemark.streaming.merge import MergeTarget
 from tidemark.streaming.state import list_children
 
 
@@ -119,17 +120,20 @@ class WordTotalsStream:
 
     Spark's streaming aggregation keeps the totals in its checkpointed state
     store; in update mode each micro-batch yields the words whose totals
-    changed, and they are written under the batch id. The current table is
-    the newest total per word.
+    changed, and they replace those words' rows in the table. A micro-batch
+    delivered again changes nothing.
     """
 
-    SCHEMA = "word STRING, count BIGINT"
-
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
+        self.root = root.rstrip("/")
+        self.target = MergeTarget(spark, f"{self.root}/totals", ["word"], "word STRING, count BIGINT")
 
     def process(self, changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(_batch_path(f"{self.root}/updates", batch_id))
+        changed = changed.persist()
+        try:
+            self.target.merge(changed, batch_id)
+        finally:
+            changed.unpersist()
 
     def start(self, text_lines: DataFrame, **trigger) -> StreamingQuery:
         trigger = trigger or {"availableNow": True}
@@ -140,12 +144,17 @@ class WordTotalsStream:
         )
 
     def totals(self) -> DataFrame:
-        path = f"{self.root}/updates"
-        if not list_children(self.spark, path):
-            return self.spark.createDataFrame([], self.SCHEMA)
-        updates = self.spark.read.schema(self.SCHEMA + ", batch STRING").parquet(path)
-        # Batch ids are zero-padded, so the largest string is the newest batch.
-        return updates.groupBy("word").agg(F.max_by("count", "batch").alias("count"))
+        """One row for each word seen so far."""
+        return self.target.table()
+
+
+def late_rows_dropped(query: StreamingQuery) -> int:
+    """How many late rows a query has dropped behind Spark's own watermark, over
+    the micro-batches that ``spark.sql.streaming.numRecentProgressUpdates`` keeps.
+
+    Spark counts rows as they reach its state: readings of one task with equal
+    key and window are one row by then."""
+    return sum(state["numRowsDroppedByWatermark"] for progress in query.recentProgress for state in progress["stateOperators"])
 
 
 def native_tumbling_stream(reading_lines: DataFrame, size: int = 10, delay: int = 3) -> DataFrame:
