@@ -336,3 +336,17 @@ def test_near_copies_are_packed_apart(spark, scratch_dir):
     assert got.count() == len(rows)
     assert got.where("length > 1").select("sequence").distinct().count() == 20
     assert got.where("length = 1").select("sequence").distinct().count() == 2
+
+
+def test_large_buckets_are_compared_in_blocks(spark):
+    rng = random.Random(8)
+    sets = {i: [rng.getrandbits(64) - 2**63 for _ in range(4)] for i in range(300)}
+    for i in range(0, 300, 3):
+        # -8 sets the sign bit and 60 others, 5 two bits.
+        sets[i + 1] = [*sets[i][:3], sets[i][3] ^ rng.choice([5, -8])]
+    rows = [(i // 200, 200 if i < 200 else 100, i, i % 7, 20, bits) for i, bits in sets.items()]
+    members = spark.createDataFrame(rows, "bucket bigint, size bigint, id bigint, grp bigint, n bigint, bits array<bigint>")
+    differ = lambda i, j: sum(((x ^ y) % 2**64).bit_count() for x, y in zip(sets[i], sets[j])) if i // 200 == j // 200 and i % 7 != j % 7 else 999
+    got = groups.close_pairs(members, 4, 80).collect()
+    want = {(i, j) for i in sets for j in range(i) if 180 * differ(i, j) <= 20 * 40}
+    assert {tuple(r) for r in got} == want and len(got) == len(want) > 30
