@@ -1,6 +1,7 @@
 """Duplicate detection, decontamination and packing on small tables."""
 
 import random
+import tracemalloc
 from collections import defaultdict
 
 import pytest
@@ -328,6 +329,18 @@ def test_packed_tables_hold_every_word(spark):
     assert packing.pack(docs.limit(0)).count() == 0
 
 
+def test_measuring_texts_holds_the_words_of_one_text_at_a_time():
+    text = b"a few words and more " * 2_000  # made up for the test
+    tracemalloc.start()
+    try:
+        lengths, clusters = packing.measure(text for _ in range(200))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert lengths == [10_001] * 200 and len(set(clusters)) == 1
+    assert peak < 3_000_000  # the words of one text take 0.5 MB
+
+
 def test_near_copies_are_packed_apart(spark, scratch_dir):
     words = [f"w{i}" for i in range(100)]
     rows = [(i % 7, " ".join([*words, f"x{i}"]), None) for i in range(20)] + [(None, "", None)] * 2

@@ -17,7 +17,7 @@ rows are copies of each other. An empty table gives an empty result.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 import pyarrow as pa
@@ -91,15 +91,24 @@ def best_fit(items: list[tuple[int, object, object]], capacity: int, per_source:
     return out
 
 
+def measure(texts: Iterable[bytes | None]) -> tuple[list[int], list[int]]:
+    """Length and cluster, a hash of its words, of each text. Only one text's words are held at a time."""
+    lengths, clusters = [], []
+    for text in texts:
+        words = (text or b"").split()
+        lengths.append(len(words) + 1)
+        clusters.append(xxhash.xxh3_64_intdigest(b" ".join(words)) - 2**63)
+    return lengths, clusters
+
+
 def measured(docs: DataFrame) -> DataFrame:
-    """doc_id, source, length and cluster, a hash of the text's words, of every row of (doc_id, source, text)."""
+    """doc_id, source, length and cluster of every row of (doc_id, source, text)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            words = [(t.as_py() or b"").split() for t in b.column("text").cast(pa.binary())]
-            clusters = [xxhash.xxh3_64_intdigest(b" ".join(w)) - 2**63 for w in words]
+            lengths, clusters = measure(t.as_py() for t in b.column("text").cast(pa.binary()))
             yield pa.RecordBatch.from_arrays(
-                [b.column("doc_id"), b.column("source"), pa.array([len(w) + 1 for w in words], pa.int64()), pa.array(clusters, pa.int64())],
+                [b.column("doc_id"), b.column("source"), pa.array(lengths, pa.int64()), pa.array(clusters, pa.int64())],
                 ["doc_id", "source", "length", "cluster"])
 
     return docs.select("doc_id", F.col("source").cast("string").alias("source"), "text").mapInArrow(
