@@ -193,3 +193,15 @@ def test_long_gap_sessions_on_sf_tables_match_model(spark, data_dir):
     for width in (600, 3600):
         got = _sessions_of(W.sessions_with_watermark(marked, 600, 3, slice_seconds=width))
         assert got == want, width
+
+
+def test_readings_after_the_end_of_their_sessions_are_not_resolved_one_by_one(spark, scratch_dir, monkeypatch):
+    """One clock far ahead makes all later readings late; they are dropped without a pass in arrival order."""
+    from tidemark.operators import sessions
+    from tidemark.operators import windows as W
+
+    readings = [("a", 50, 1), ("ahead", 9_000, 2)] + [(k, t, 3) for t in range(100, 160, 4) for k in "ab"]
+    write_lines(spark, scratch_dir, "reading_lines", readings_lines(readings))
+    monkeypatch.setattr(sessions, "exact_sessions", None)
+    got = _sessions_of(W.sessions_with_watermark(R.watermarked_frame(spark, scratch_dir), 7, 3))
+    assert got == model_sessions(readings, 7, 3) and len(got) == 2

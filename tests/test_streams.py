@@ -80,3 +80,24 @@ def test_word_totals_hold_one_row_for_each_word(spark, scratch_dir):
         spark.createDataFrame([(i, 1, line)], TEXT_LINES_SCHEMA).write.parquet(f"{scratch_dir}/in/{i}")
         totals.start(parquet_line_stream(spark, f"{scratch_dir}/in/*/*.parquet", TEXT_LINES_SCHEMA)).awaitTermination()
     assert rows(totals.totals()) == [("a", 3), ("b", 1)]
+
+
+def test_session_stream_replays_only_readings_near_open_sessions(spark, scratch_dir, monkeypatch):
+    from tidemark.operators import windows
+
+    resolved, resolve = [], windows.resolve_sessions
+
+    def counted(rows, *args):
+        resolved.append(sorted(r["seq"] for r in rows.collect()))
+        return resolve(rows, *args)
+
+    monkeypatch.setattr(windows, "resolve_sessions", counted)
+    readings = [("a", 10, 1), ("b", 11, 2), ("a", 15, 3), ("a", 40, 4), ("b", 90, 5)]
+    lines = list(enumerate(readings_lines(readings)))
+    s = EventTimeStream(spark, os.path.join(scratch_dir, "near"), "session", gap=7, delay=3)
+    for batch_id, part in enumerate((lines[:2], lines[2:])):
+        s.process(spark.createDataFrame(part, "seq BIGINT, line STRING"), batch_id)
+    s.flush()
+    got = sorted((r["key"], r["window_start"], r["window_end"], r["count"], r["sum"], r["max"], tuple(r["events"]))
+                 for r in s.window_results().collect())
+    assert resolved == [[0, 1], [3, 4]] and got == model_sessions(readings, 7, 3)

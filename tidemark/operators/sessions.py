@@ -164,8 +164,9 @@ def exact_sessions(
     """Sessions under the shared watermark of the readings in ``rows``.
 
     ``rows`` holds ``seq, key, session_start, t, value, m`` for whole batch
-    sessions. Returns ``key, window_start, window_end, count, sum, max,
-    events``. ``groups`` is the number of Python calls each pass is spread
+    sessions, with or without the readings that are sure to be dropped. Returns
+    ``key, window_start, window_end, count, sum, max, events`` and ``sid``, the
+    ``seq`` of one of the session's readings. ``groups`` is the number of Python calls each pass is spread
     over; ``slice_seconds`` the event-time slice width (any width gives the
     same result).
     """
@@ -316,4 +317,4 @@ def exact_sessions(
         F.sum(F.col("value").cast("long")).alias("sum"),
         F.max("value").alias("max"),
         F.sort_array(F.collect_list(F.col("t").cast("long"))).alias("events"),
-    ).select("key", "window_start", "window_end", "count", "sum", "max", "events")
+    ).select("key", "window_start", "window_end", "count", "sum", "max", "events", "sid")

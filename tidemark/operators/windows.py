@@ -246,40 +246,61 @@ def sessions_with_watermark(
 
     ``df`` holds readings with ``seq, key, t, value`` and ``m`` (see
     :mod:`tidemark.operators.watermark`). Every exact session lies inside one
-    batch session of its key, and a batch session none of whose readings is
-    behind the watermark (``t > m - delay`` for all) comes out unchanged: all
-    sessions it touches are open and none of its readings can be dropped. So
-    batch sessions are computed in parallel first. Those holding a reading
-    behind the watermark, of whatever size, are resolved by
+    batch session of its key, so batch sessions are computed in parallel first.
+    """
+    _check_positive(gap=gap, rows_per_call=rows_per_call)
+    if delay < 0:
+        raise ValueError("delay must be >= 0")
+    # Read more than once below: written to the session's checkpoint folder, so
+    # the watermark and sessions are not computed twice.
+    work_dir(df.sparkSession)
+    rows = session_starts(df, gap, slice_seconds=slice_seconds).checkpoint(eager=True)
+    return resolve_sessions(rows, gap, delay, slice_seconds, rows_per_call).drop("sid")
+
+
+def resolve_sessions(
+    rows: DataFrame,
+    gap: int,
+    delay: int,
+    slice_seconds: int = DEFAULT_SLICE_SECONDS,
+    rows_per_call: int = DEFAULT_ROWS_PER_CALL,
+) -> DataFrame:
+    """Exact sessions of whole batch sessions, with ``sid``: the ``seq`` of one of their readings.
+
+    ``rows`` has the columns of :func:`sessions_with_watermark` and ``session_start``.
+
+    A batch session none of whose readings is behind the watermark (``t > m - delay``
+    for all) comes out unchanged: all sessions it touches are open and none of
+    its readings can be dropped. A reading that arrives when the watermark has
+    passed the end of its whole batch session finds no open session and is
+    dropped at once. What is left of batch sessions with a reading behind the
+    watermark, of whatever size, is resolved by
     :func:`tidemark.operators.sessions.exact_sessions`, which splits them over
     event-time slices so no task holds a whole session. One Python call takes
     about ``rows_per_call`` of their rows.
     """
     from tidemark.operators.sessions import exact_sessions
 
-    _check_positive(gap=gap, rows_per_call=rows_per_call)
-    if delay < 0:
-        raise ValueError("delay must be >= 0")
-    behind = F.col("m").isNotNull() & (F.col("t") <= F.col("m") - F.lit(int(delay)))
-    rows = session_starts(df.withColumn("_behind", behind), gap, slice_seconds=slice_seconds)
-    # The branches below read these rows; write them once to the session's
-    # checkpoint folder so the watermark and sessions are not computed twice.
-    work_dir(df.sparkSession)
-    rows = rows.checkpoint(eager=True)
-    touched = rows.where("_behind").select("key", "session_start").distinct().checkpoint(eager=True)
-    whole = rows.join(touched, on=["key", "session_start"], how="left_anti")
-    clean = summarize(whole, ["key", "session_start"]).select(
-        "key",
-        F.col("session_start").alias("window_start"),
-        (F.element_at("events", -1) + F.lit(int(gap))).alias("window_end"),
-        "count",
-        "sum",
-        "max",
-        "events",
-    )
-    pending = rows.join(touched, on=["key", "session_start"], how="left_semi").select(
-        "seq", "key", "t", "value", "m", "session_start"
-    )
-    base_groups = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    groups = max(base_groups, -(-pending.count() // int(rows_per_call)))
+    work_dir(rows.sparkSession)
+    session, limit = ["key", "session_start"], F.col("m") - F.lit(int(delay))
+    behind = F.coalesce(F.col("t") <= limit, F.lit(False))
+    touched = rows.groupBy(*session).agg(
+        (F.max("t") + F.lit(int(gap))).alias("_end"), F.max(behind).alias("_behind")
+    ).where("_behind").drop("_behind")
+    rows = rows.select("seq", "key", "t", "value", "m", "session_start").join(touched, session, "left")
+    rows = rows.where(F.coalesce(F.col("_end") > limit, F.lit(True))).checkpoint(eager=True)
+    clean = rows.where("_end IS NULL").groupBy(*session).agg(
+        (F.max("t") + F.lit(int(gap))).alias("window_end"),
+        F.count(F.lit(1)).alias("count"),
+        F.sum(F.col("value").cast("long")).alias("sum"),
+        F.max("value").alias("max"),
+        F.sort_array(F.collect_list(F.col("t").cast("long"))).alias("events"),
+        F.min("seq").alias("sid"),
+    ).withColumnRenamed("session_start", "window_start")
+    pending = rows.where("_end IS NOT NULL").drop("_end")
+    n = pending.count()
+    if not n:
+        return clean
+    base_groups = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    groups = max(base_groups, -(-n // int(rows_per_call)))
     return clean.unionByName(exact_sessions(pending, int(gap), int(delay), slice_seconds, groups))

@@ -9,10 +9,11 @@ every micro-batch is handled by :meth:`EventTimeStream.process`:
    two-level running maximum, seeded with the largest time of all earlier
    batches (carried state);
 2. tumbling / sliding: late (row, window) pairs go to the late output, the
-   rest are folded into the carried table of open windows; sessions: each
-   key's readings are replayed against its carried open sessions, which
-   hold bounds, aggregates and ids only; the readings that joined them are
-   appended to a members table per micro-batch;
+   rest are folded into the carried table of open windows; sessions: readings
+   that may join a carried open session are replayed against it, key by key,
+   and all others are resolved like a table's. Open sessions hold bounds,
+   aggregates and ids only; the readings that joined them are appended to a
+   members table per micro-batch;
 3. windows (sessions) whose end is at or below ``max_t - delay`` can never
    change again and are emitted (a session with its event times gathered
    from the members table); the others become the next state.
@@ -187,7 +188,8 @@ class EventTimeStream:
             if prev_max is not None:
                 marked = marked.withColumn("m", F.greatest("m", F.lit(int(prev_max))))
             if self.kind == "session":
-                emitted, still_open = self._sessions(marked, open_state, new_max, batch_id)
+                slices = windows.plan_slice_seconds(readings)
+                emitted, still_open = self._sessions(marked, open_state, new_max, batch_id, slices)
                 late = None
             else:
                 emitted, still_open, late = self._windows(marked, open_state, new_max)
@@ -235,7 +237,7 @@ class EventTimeStream:
             return F.lit(False)
         return end <= F.lit(int(new_max) - int(self.delay))
 
-    def _sessions(self, marked: DataFrame, open_state: DataFrame, new_max, batch_id: int):
+    def _sessions(self, marked: DataFrame, open_state: DataFrame, new_max, batch_id: int, slices: int):
         gap, delay = int(self.gap), int(self.delay)
         limit = None if new_max is None else int(new_max) - delay
 
@@ -261,20 +263,36 @@ class EventTimeStream:
             out += [(key, None, None, None, None, None, sid, None, None, None, True, t) for sid, t in members]
             return pd.DataFrame(out, columns=[*SESSION_STATE_COLUMNS, "is_open", "member", "t"])
 
-        rows = marked.select("seq", "key", "t", "value", "m")
+        rows = windows.session_starts(marked.select("seq", "key", "t", "value", "m"), gap, slice_seconds=slices).persist()
+        self._cached.append(rows)
+        # Only readings whose batch session touches a carried session can join it.
+        spans = rows.groupBy("key", "session_start").agg((F.max("t") + F.lit(gap)).alias("session_end"))
+        carried = open_state.select("key", "window_start", "window_end")
+        near = spans.join(carried, "key").where("session_start <= window_end AND window_start <= session_end")
+        near = near.select("key", "session_start").distinct().persist()
+        self._cached.append(near)
         result = (
-            rows.groupBy("key")
+            rows.join(near, ["key", "session_start"], "left_semi").groupBy("key")
             .cogroup(open_state.groupBy("key"))
             .applyInPandas(replay, _REPLAY_SCHEMA)
             .persist()
         )
         self._cached.append(result)
-        result.where("member").select("key", "sid", "t").write.mode("overwrite").parquet(
+        fresh = windows.resolve_sessions(
+            rows.join(near, ["key", "session_start"], "left_anti"), gap, delay, slices
+        ).withColumn("is_open", F.lit(True) if limit is None else F.col("window_end") > F.lit(limit)).persist()
+        self._cached.append(fresh)
+        opened = fresh.where("is_open")
+        members = result.where("member").select("key", "sid", "t")
+        members.unionByName(opened.select("key", "sid", F.explode("events").alias("t"))).write.mode("overwrite").parquet(
             f"{self.members}/batch={batch_id}"
         )
         sessions = result.where(~F.col("member"))
-        still_open = sessions.where(F.col("is_open")).select(*SESSION_STATE_COLUMNS)
-        return self._with_events(sessions.where(~F.col("is_open"))), still_open
+        still_open = sessions.where(F.col("is_open")).select(*SESSION_STATE_COLUMNS).unionByName(
+            opened.withColumns({"sids": F.array("sid"), "since": F.lit(batch_id).cast("long")}).select(*SESSION_STATE_COLUMNS)
+        )
+        closed = self._with_events(sessions.where(~F.col("is_open")))
+        return closed.unionByName(fresh.where("NOT is_open").select(*windows.WINDOW_COLUMNS)), still_open
 
     def _with_events(self, sessions: DataFrame) -> DataFrame:
         """Window rows of finished sessions, their event times gathered from
