@@ -7,11 +7,18 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.sources.sink import PREVIEW_ROWS, SinkResult, write_table
+from tidemark.sources.sink import PREVIEW_ROWS, SinkResult, new_output_path, write_table
 
 log = logging.getLogger("tidemark")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once, for the results that share it."""
+    path = new_output_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def publish(df: DataFrame, name: str, out: str | None = None) -> DataFrame:
     """Write a job's result rows to a table, report the row count and return
     the table read back."""

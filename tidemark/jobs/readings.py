@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import floor_to, hour_of
-from tidemark.jobs.common import publish, publish_result, publish_split
+from tidemark.jobs.common import publish, publish_result, publish_split, stored
 from tidemark.operators import parse, windows
 from tidemark.operators.watermark import closed_before, lag_behind, with_own_max, with_shared_max
 from tidemark.plans.prefix import Bucketing, plan_buckets, running_aggregates
@@ -142,9 +142,15 @@ def session_slices(spark: SparkSession, tables: str) -> int:
     return windows.plan_slice_seconds(readings_frame(spark, tables))
 
 
-def session_windows_frame(spark: SparkSession, tables: str, gap: int = 7, delay: int = 3) -> DataFrame:
+def session_windows_frame(
+    spark: SparkSession, tables: str, gap: int = 7, delay: int = 3, readings: DataFrame | None = None
+) -> DataFrame:
+    """Sessions of the table's readings; ``readings`` are these, if a caller has stored them already."""
+    if readings is None:
+        readings = stored(readings_frame(spark, tables), "readings")
     return windows.sessions_with_watermark(
-        watermarked_frame(spark, tables), gap, delay, slice_seconds=session_slices(spark, tables)
+        with_shared_max(readings, bucketing=seq_bucketing(spark, tables)), gap, delay,
+        slice_seconds=windows.plan_slice_seconds(readings),
     )
 
 
@@ -204,7 +210,8 @@ def late_sessions_by_key(spark: SparkSession, tables: str, gap: int = 7, delay:
     sessions is spread over several tasks.
     """
     work_dir(spark)
-    sess = session_windows_frame(spark, tables, gap, delay)
+    readings = stored(readings_frame(spark, tables), "readings")
+    sess = session_windows_frame(spark, tables, gap, delay, readings)
     sess = sess.select("key", "window_start", "window_end", "count").checkpoint(eager=True)
     # Buckets of session start time sized by density (the busiest key-hour),
     # not by the min-max span, which a few readings with broken clocks
@@ -220,7 +227,7 @@ def late_sessions_by_key(spark: SparkSession, tables: str, gap: int = 7, delay:
         F.sum("count").alias("kept"),
         F.count(F.when(overlap, 1)).alias("overlapping_sessions"),
     )
-    totals = readings_frame(spark, tables).groupBy("key").agg(F.count(F.lit(1)).alias("readings"))
+    totals = readings.groupBy("key").agg(F.count(F.lit(1)).alias("readings"))
     out = totals.join(per_key, "key", "left").select(
         "key",
         "readings",
