@@ -14,10 +14,10 @@ from tidemark.jobs import pairs as P
 from tidemark.jobs import readings as R
 from tidemark.jobs import tokens as T
 from tidemark.jobs import words as W
-from tidemark.jobs.common import publish
+from tidemark.jobs.common import publish, stored
 from tidemark.operators import placement, render, routing, running
 from tidemark.operators import windows as win
-from tidemark.operators.watermark import closed_before
+from tidemark.operators.watermark import closed_before, with_shared_max
 from tidemark.plans.prefix import plan_buckets
 from tidemark.sources.sink import new_output_path, write_table
 from tidemark.sources.tables import read_table
@@ -113,20 +113,14 @@ def run_scenario(
     return publish(scenario_lines(spark, tables, req), f"scenario_{req.validated().name}")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once, for the results that share it."""
-    path = new_output_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def shared_results(spark: SparkSession, tables: str) -> dict[str, tuple[DataFrame, DataFrame | None]]:
     """The result rows of every job in streaming and in batch mode, with the
     default parameters; None where both modes give the same.
 
     Lines are parsed once, and all windows share one watermark.
     """
-    arrivals = stored(R.watermarked_frame(spark, tables), "readings")
+    readings = stored(R.readings_frame(spark, tables), "readings")
+    arrivals = stored(with_shared_max(readings, bucketing=R.seq_bucketing(spark, tables)), "arrivals")
     tokens = stored(T.tokens_frame(spark, tables), "tokens")
     words = stored(W.words_frame(spark, tables), "words")
     in_order = running.rolling_count(words, "word", ["doc_id", "line_no", "pos"], plan_buckets(words, "doc_id"))
