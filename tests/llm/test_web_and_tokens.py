@@ -3,6 +3,8 @@
 import base64
 import hashlib
 import os
+import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -112,3 +114,26 @@ def test_forgetful_encoder_gives_the_same_ids(vocabulary):
     few, many = tokens.Encoder(data, remembered=2), tokens.Encoder(data)
     for t in texts:
         assert few.encode([t])[0].tolist() == many.encode([t])[0].tolist()
+
+
+def test_remembered_words_leave_room_in_a_worker(vocabulary):
+    encoder = tokens.Encoder(open(vocabulary, "rb").read())
+    encoder.encode(["load what is needed"])
+    text = " ".join(f"w{i * 7919:x}" for i in range(50_000))
+    tracemalloc.start()
+    try:
+        encoder.encode([text])
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert held / 50_000 * tokens.REMEMBERED < 75_000_000
+
+
+def test_words_encoded_in_a_row_keep_their_ids(vocabulary):
+    rng = random.Random(4)
+    parts = ["word", "Été", "漢字", "12", "don't", "a\nb", "end.\n", "\u00a0x", "y\u2003", "<|endoftext|>", "\u0120", "$", "\x1c", "\t"]
+    texts = [" ".join("".join(rng.choices(parts, k=rng.randint(1, 3))) for _ in range(rng.randint(1, 40))) for _ in range(300)]
+    encoder = tokens.Encoder(open(vocabulary, "rb").read())
+    for at in range(0, 300, 10):  # some lists have no text with two blanks in a row
+        some = texts[at : at + 10]
+        assert [i.tolist() for i in encoder.encode(some)] == [e.ids for e in encoder.tokenizer.encode_batch(some, add_special_tokens=False)]

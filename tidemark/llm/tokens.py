@@ -18,10 +18,10 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +31,12 @@ from tidemark.sources.sink import new_output_path
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
-#: Words whose ids each worker remembers.
-REMEMBERED = 700_000
+#: Words whose ids each worker remembers, about 0.15 KB each.
+REMEMBERED = 400_000
+#: New words encoded at once.
+WORDS_IN_A_ROW = 200
+#: How a byte-level vocabulary writes a blank.
+BLANK = "\u0120"
 #: A blank between two other characters always begins a new token.
 PIECES = re.compile(r"(?<=\S) (?=\S)")
 #: Other blanks may be joined with the next ones.
@@ -54,6 +58,7 @@ class Encoder:
 
     Such a vocabulary never joins characters across a blank that starts a
     word, so each word is encoded once, with the blank before it, and remembered.
+    The words of many texts are told apart at once, and only distinct ones looked up.
     """
 
     def __init__(self, vocabulary: bytes, remembered: int = REMEMBERED):
@@ -61,21 +66,44 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_buffer(vocabulary)
+        tokens = self.tokenizer.get_vocab()
+        self.after_blank = np.zeros(max(tokens.values()) + 1, bool)
+        self.after_blank[[i for t, i in tokens.items() if t.startswith(BLANK)]] = True
         self.known: dict[str, bytes] = {}
         self.remembered = remembered
 
     def ids(self, texts: list[str]) -> Iterator[bytes]:
         return (array("i", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of words. Those without white space are encoded many in a row and cut at their blanks."""
+        plain, other = [], []
+        for w in words:
+            (plain if w and w.isprintable() and " " not in w else other).append(w)
+        self.known.update(zip(other, self.ids([" " + w for w in other]), strict=True))
+        for at in range(0, len(plain), WORDS_IN_A_ROW):
+            row = plain[at : at + WORDS_IN_A_ROW]
+            (ids,) = self.ids([" " + " ".join(row)])
+            cuts = [*(4 * np.flatnonzero(self.after_blank[np.frombuffer(ids, np.int32)])).tolist(), len(ids)]
+            self.known.update(zip(row, (ids[i:j] for i, j in zip(cuts, cuts[1:])), strict=True))
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [PIECES.split(t) if JOINED_BLANK.search(t) else t.split(" ") for t in texts]
-        firsts = self.ids([pieces.pop(0) for pieces in split])  # no blank before these
-        new = set(filterfalse(self.known.__contains__, chain.from_iterable(split)))
+        if any(map(JOINED_BLANK.search, texts)):
+            split = pa.array([PIECES.split(t) if JOINED_BLANK.search(t) else t.split(" ") for t in texts], pa.list_(pa.string()))
+        else:
+            split = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        pieces, ends = split.values.dictionary_encode(), split.offsets.to_numpy()
+        words, which = pieces.dictionary.to_pylist(), pieces.indices.to_numpy().astype(np.int64)
+        firsts = list(self.ids([words[i] for i in which[ends[:-1]]]))  # no blank before these
+        which[ends[:-1]] = len(words) + np.arange(len(texts))
+        new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > self.remembered:
-            self.known, new = {}, set(chain.from_iterable(split))
-        self.known.update(zip(new, self.ids([" " + w for w in new]), strict=True))
-        known = self.known.__getitem__
-        return [np.frombuffer(first + b"".join(map(known, pieces)), np.int32) for first, pieces in zip(firsts, split, strict=True)]
+            self.known, new = {}, words
+        self.learn(new)
+        found = [*map(self.known.__getitem__, words), *firsts]
+        size = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        held = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(size)), np.frombuffer(b"".join(found), np.int32)).take(pa.array(which))
+        return np.split(held.values.to_numpy(), held.offsets.to_numpy()[ends[1:-1]])
 
 
 @lru_cache(maxsize=1)
