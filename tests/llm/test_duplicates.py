@@ -363,3 +363,36 @@ def test_large_buckets_are_compared_in_blocks(spark):
     got = groups.close_pairs(members, 4, 80).collect()
     want = {(i, j) for i in sets for j in range(i) if 180 * differ(i, j) <= 20 * 40}
     assert {tuple(r) for r in got} == want and len(got) == len(want) > 30
+
+
+def test_a_join_finds_all_close_pairs(spark):
+    rng = random.Random(9)
+    sets = {i: [rng.getrandbits(64) - 2**63 for _ in range(16)] for i in range(120)}
+    for i in range(0, 120, 3):
+        sets[i + 1] = [*sets[i][:15], sets[i][15] ^ rng.choice([5, -8])]
+    members = spark.createDataFrame([(i // 60, 60, i, i % 7, 20, bits) for i, bits in sets.items()], "bucket bigint, size bigint, id bigint, grp bigint, n bigint, bits array<bigint>")
+    close, joined = ({tuple(r) for r in find(members, 16, 80).collect()} for find in (groups.close_pairs, groups.joined_pairs))
+    assert len(close) > 10 and close <= joined and len(joined) < 2 * len(close)
+
+
+def test_large_groups_are_linked_by_pivots(spark):
+    """Any two members are linked with a chance of 30%, so one pivot at a time leaves most of them apart."""
+    compared = []
+
+    def confirm(pairs):
+        compared.append(pairs.count())
+        return pairs.where("pmod(xxhash64(a, b), 10) < 3")
+
+    sketch = lambda ids: ids.selectExpr("id", "1 AS n", "array(0L) AS bits")  # rules nothing out
+    got = groups.linked_groups(spark.range(600).selectExpr("1L AS bucket", "id"), sketch, confirm, 1, 80)
+    assert {r["component"] for r in got.collect()} == {0} and got.count() == 600
+    assert sum(compared) < 20 * 600
+
+
+def test_lines_are_compared_without_python(spark):
+    lines = spark.createDataFrame([(1, "a line of more than thirty characters", 8)], "id bigint, line string, width int")
+    pairs = spark.createDataFrame([(1, 1)], "a bigint, b bigint")
+    for found in (line_dedup.line_bands(lines), line_dedup.line_sketches(lines), line_dedup.similar_lines(pairs, lines), groups.joined_pairs(
+            lines.selectExpr("id AS bucket", "id", "id AS grp", "1L AS n", "array(0L) AS bits"), 1, 80)):
+        plan = found._jdf.queryExecution().toString()
+        assert "InArrow" not in plan and "Python" not in plan and "Pandas" not in plan
